@@ -42,7 +42,7 @@ def stage_lines(feed: DataFrame, business: list[str], load_ts, what: str) -> Dat
         guarded(F.col("stg_id"), guard).alias("stg_id"),
         *business,
         F.lit(load_ts).cast("timestamp_ntz").alias("load_date"),
-        "source_file",
+        "source_file", "line_no", "landed_at",
     )
 
 
@@ -81,7 +81,7 @@ def stage_agents(agent_lines: DataFrame, load_ts) -> DataFrame:
         guarded(F.col("stg_id"), guard).alias("stg_id"),
         *schemas.AGENT_COLUMNS,
         F.lit(load_ts).cast("timestamp_ntz").alias("load_date"),
-        "source_file",
+        "source_file", "line_no", "landed_at",
     )
 
 

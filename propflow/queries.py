@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from propflow import schemas
-from propflow.plans import checks, dimensions, facts, marts, staging
+from propflow.plans import checks, dimensions, facts, marts, reports, staging
 from propflow.plans.warehouse import (
     LoadFailed, Warehouse, daily_refresh as _daily_refresh, load_staging as _load_staging,
     load_warehouse as _load_warehouse, warehouse_for,
@@ -31,17 +31,20 @@ def _wh(spark: SparkSession, source_dir: str, need: str = "warehouse") -> Wareho
 
 def stage_listings(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every listing file line, unchanged, numbered in arrival order."""
-    return _wh(spark, source_dir, "staging").table("stg_listings")
+    return _wh(spark, source_dir, "staging").table("stg_listings").select(
+        *schemas.STG_LISTINGS.names[:-2])
 
 
 def stage_deals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every transaction file line, unchanged, numbered in arrival order."""
-    return _wh(spark, source_dir, "staging").table("stg_transactions")
+    return _wh(spark, source_dir, "staging").table("stg_transactions").select(
+        *schemas.STG_TRANSACTIONS.names[:-2])
 
 
 def stage_agents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Well-formed agent lines split into ten string fields."""
-    return _wh(spark, source_dir, "staging").table("stg_agents")
+    return _wh(spark, source_dir, "staging").table("stg_agents").select(
+        *schemas.STG_AGENTS.names[:-2])
 
 
 def agent_line_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -225,4 +228,155 @@ def publish_marts(spark: SparkSession, source_dir: str) -> DataFrame:
     return marts.publish_marts(spark, _wh(spark, source_dir))
 
 
-__all__ = [n for n in dir() if not n.startswith("_") and n not in ("LoadFailed",)]
+
+# ---------------------------------------------------------------- reports
+
+
+def _fact_dims(spark: SparkSession, source_dir: str):
+    wh = _wh(spark, source_dir)
+    return wh, wh.fact()
+
+
+def city_price_per_sqm_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly sale price per square metre per city, local currency."""
+    wh, fact = _fact_dims(spark, source_dir)
+    return reports.city_price_per_sqm_monthly(fact, wh.table("dim_location"))
+
+
+def median_price_per_sqm_by_city(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Exact median sale price per square metre per city and property type."""
+    wh, fact = _fact_dims(spark, source_dir)
+    return reports.median_price_per_sqm_by_city(fact, wh.table("dim_location"), wh.table("dim_property"))
+
+
+def approx_median_price_per_sqm(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate median sale price per square metre per city and property type."""
+    wh, fact = _fact_dims(spark, source_dir)
+    return reports.approx_median_price_per_sqm(fact, wh.table("dim_location"), wh.table("dim_property"))
+
+
+def sale_to_list_ratio(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sale price over asking price per country, property type and year."""
+    wh, fact = _fact_dims(spark, source_dir)
+    return reports.sale_to_list_ratio(fact, facts.first_listing_lines(wh.table("stg_listings")),
+                                      wh.table("dim_property"))
+
+
+def days_on_market_buckets(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distribution of time on market per transaction type."""
+    return reports.days_on_market_buckets(_wh(spark, source_dir).fact())
+
+
+def top_agents_by_country_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Top ten agents by commission per country and year."""
+    return reports.top_agents_by_country_year(_wh(spark, source_dir).fact())
+
+
+def agent_running_commission(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly and cumulative commission per agent."""
+    return reports.agent_running_commission(_wh(spark, source_dir).fact())
+
+
+def yoy_growth_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Year-over-year growth of deal value per country and transaction type."""
+    wh, fact = _fact_dims(spark, source_dir)
+    return reports.yoy_growth_by_country(fact, wh.table("dim_location"))
+
+
+def payment_method_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of deals and value by payment method within each country."""
+    wh, fact = _fact_dims(spark, source_dir)
+    return reports.payment_method_share(fact, wh.table("dim_location"))
+
+
+def buyer_nationality_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of deals by buyer nationality within each country."""
+    wh, fact = _fact_dims(spark, source_dir)
+    return reports.buyer_nationality_share(fact, wh.table("dim_location"))
+
+
+def property_turnover(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Deal activity and turnover rank per property."""
+    return reports.property_turnover(_wh(spark, source_dir).fact())
+
+
+def agent_hire_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Productivity of agents grouped by hire year."""
+    wh, fact = _fact_dims(spark, source_dir)
+    return reports.agent_hire_cohorts(wh.table("dim_agent"), fact)
+
+
+def dashboard_slicer_cube(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Deal totals by region, year and property type with every subtotal."""
+    wh, fact = _fact_dims(spark, source_dir)
+    return reports.dashboard_slicer_cube(fact, wh.table("dim_location"), wh.table("dim_date"),
+                                         wh.table("dim_property"))
+
+
+def usd_sales_by_country_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly deal value in US dollars per country and transaction type."""
+    wh, fact = _fact_dims(spark, source_dir)
+    return reports.usd_sales_by_country_month(fact, wh.table("dim_date"))
+
+
+def commission_mismatch_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Loaded deals whose commission does not match price times rate."""
+    return reports.commission_mismatch_audit(_wh(spark, source_dir).fact())
+
+
+def duplicate_listing_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Properties whose listing lines repeat, and how many versions differ."""
+    return reports.duplicate_listing_lines(_wh(spark, source_dir, "staging").table("stg_listings"))
+
+
+def conflicting_agent_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Agents with several dimension rows and the fields that disagree."""
+    return reports.conflicting_agent_rows(_wh(spark, source_dir).table("dim_agent"))
+
+
+def country_mismatch_deals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Transaction lines whose country differs from the listing's."""
+    wh = _wh(spark, source_dir, "staging")
+    return reports.country_mismatch_deals(facts.clean_deals(wh.table("stg_transactions")),
+                                          facts.first_listing_lines(wh.table("stg_listings")))
+
+
+def sales_before_listing(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Loaded deals dated before their property's listing date."""
+    return reports.sales_before_listing(_wh(spark, source_dir).fact())
+
+
+def resent_deal_versions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Transactions delivered more than once."""
+    return reports.resent_deal_versions(read_feed(spark, source_dir, "deal_feed"),
+                                        _wh(spark, source_dir).fact())
+
+
+def price_outlier_flags(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales far outside the usual price per square metre of their segment."""
+    wh, fact = _fact_dims(spark, source_dir)
+    return reports.price_outlier_flags(fact, wh.table("dim_property"))
+
+
+def late_arrivals_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How late transaction lines land after the deal date."""
+    stg = _wh(spark, source_dir, "staging").table("stg_transactions")
+    return reports.late_arrivals_report(facts.clean_deals(stg), stg.select("stg_id", "landed_at"))
+
+
+def unmapped_category_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Category values left outside the canonical lists after cleaning."""
+    wh = _wh(spark, source_dir)
+    return reports.unmapped_category_values(wh.table("dim_property"),
+                                            facts.clean_deals(wh.table("stg_transactions")))
+
+
+def approx_distinct_properties_per_agent(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate distinct properties per agent and year."""
+    return reports.approx_distinct_properties_per_agent(_wh(spark, source_dir).fact())
+
+
+def rental_yield_by_city(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Gross rental yield per city and property type."""
+    wh, fact = _fact_dims(spark, source_dir)
+    return reports.rental_yield_by_city(fact, wh.table("dim_location"), wh.table("dim_property"))

@@ -50,9 +50,13 @@ FEEDS = {
 }
 
 STAGE_TAIL = [("load_date", TS), ("source_file", S)]
-STG_LISTINGS = struct([("stg_id", L)] + [(c, S) for c in LISTING_COLUMNS] + STAGE_TAIL)
-STG_TRANSACTIONS = struct([("stg_id", L)] + [(c, S) for c in DEAL_COLUMNS] + STAGE_TAIL)
-STG_AGENTS = struct([("stg_id", L)] + [(c, S) for c in AGENT_COLUMNS] + STAGE_TAIL)
+# Staged tables also keep the feed line's position and landing time.
+STAGE_LINEAGE = [("line_no", L), ("landed_at", TS)]
+STG_LISTINGS = struct([("stg_id", L)] + [(c, S) for c in LISTING_COLUMNS] + STAGE_TAIL + STAGE_LINEAGE)
+STG_TRANSACTIONS = struct([("stg_id", L)] + [(c, S) for c in DEAL_COLUMNS] + STAGE_TAIL + STAGE_LINEAGE)
+STG_AGENTS = struct([("stg_id", L)] + [(c, S) for c in AGENT_COLUMNS] + STAGE_TAIL + STAGE_LINEAGE)
+STG_AGENT_QUARANTINE = struct([("source_file", S), ("line_no", L), ("line", S), ("field_count", I),
+                               ("reason", S)])
 STG_CURRENCY = struct([("base_currency", S), ("target_currency", S), ("rate_to_base", D),
                        ("fetch_date", DT), ("fetched_at", TS), ("source_file", S)])
 

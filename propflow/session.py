@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 # Settings the jobs rely on for scale.  They are applied only where the
@@ -31,6 +33,10 @@ def checkpoint_dir(spark: SparkSession) -> str:
     value = spark.conf.get("spark.checkpoint.dir", None)
     if not value:
         value = spark.sparkContext.getCheckpointDir()
+    if not value and spark.sparkContext.master.startswith("local"):
+        # A single-machine session has no shared folder; take a fresh one.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
+        value = spark.sparkContext.getCheckpointDir()
     if not value:
         raise ValueError(
             "spark.checkpoint.dir is not set; point it at a shared folder "
