@@ -82,11 +82,15 @@ def property_rejects(tagged: DataFrame) -> DataFrame:
             .select("stg_id", "property_id", "source_file", "reject_reason"))
 
 
-def clean_listing(df: DataFrame, run_ts, key_col: str = "_pid") -> DataFrame:
-    """Typed, cleaned property attributes of listing lines (strict)."""
+def clean_listing(df: DataFrame, run_ts, key_col: str = "_pid", keep=()) -> DataFrame:
+    """Typed, cleaned property attributes of listing lines (strict).
+
+    ``keep`` names extra columns passed through unchanged.
+    """
     ts = F.lit(run_ts).cast("timestamp_ntz")
     ptype = C.clean_property_type(F.col("property_type"))
     return df.select(
+        *keep,
         F.col(key_col).alias("property_id"),
         F.coalesce(ptype, C.fail("dim_property: property_type is NULL")).alias("property_type"),
         F.col("city"),
@@ -114,25 +118,17 @@ def build_dim_property(tagged: DataFrame, run_ts) -> DataFrame:
     return keyed.select(*schemas.DIM_PROPERTY_COLUMNS)
 
 
-def build_dim_agent(stg_agents: DataFrame, run_ts) -> DataFrame:
-    """Distinct raw agent rows, cleaned; an agent_id may have several rows."""
-    raw = (stg_agents.filter(~C.is_blank("agent_id"))
-           .select(*schemas.AGENT_COLUMNS).distinct())
-    ts = F.lit(run_ts).cast("timestamp_ntz")
-    aid = C.strict_whole_number("agent_id", "dim_agent.agent_id")
-    rows = raw.select(
-        aid.alias("agent_id"),
-        *[F.col(c).alias(f"_raw_{c}") for c in schemas.AGENT_COLUMNS],
-    )
-    order = [F.col("agent_id")] + [F.col(f"_raw_{c}").asc_nulls_first() for c in schemas.AGENT_COLUMNS]
-    keyed = assign_keys(rows, "agent_key", order, [range_bucket("agent_id")])
+def clean_agent(df: DataFrame, prefix: str = "", keep=()) -> DataFrame:
+    """Typed, cleaned agent attributes from raw agent fields (strict).
 
+    Raw fields are read from ``prefix + name`` columns.
+    """
     def r(c: str):
-        return F.col(f"_raw_{c}")
+        return F.col(f"{prefix}{c}")
 
-    return keyed.select(
-        "agent_key",
-        "agent_id",
+    return df.select(
+        *keep,
+        C.strict_whole_number(r("agent_id"), "dim_agent.agent_id").alias("agent_id"),
         F.coalesce(r("agent_name"), C.fail("dim_agent: agent_name is NULL")).alias("agent_name"),
         r("agency").alias("agency"),
         r("specialization").alias("specialization"),
@@ -143,11 +139,26 @@ def build_dim_agent(stg_agents: DataFrame, run_ts) -> DataFrame:
         C.parse_flag(r("active")).alias("active"),
         C.strict_whole_number(r("experience_years"), "dim_agent.experience_years", "smallint")
         .alias("experience_years"),
-        ts.alias("dwh_insert_date"),
-        ts.alias("dwh_update_date"),
     )
 
 
+def build_dim_agent(stg_agents: DataFrame, run_ts) -> DataFrame:
+    """Distinct raw agent rows, cleaned; an agent_id may have several rows."""
+    raw = (stg_agents.filter(~C.is_blank("agent_id"))
+           .select(*schemas.AGENT_COLUMNS).distinct())
+    ts = F.lit(run_ts).cast("timestamp_ntz")
+    aid = C.strict_whole_number("agent_id", "dim_agent.agent_id")
+    rows = raw.select(
+        aid.alias("agent_id"),
+        *[F.col(c).alias(f"_raw_{c}") for c in schemas.AGENT_COLUMNS],
+    )
+    order = [F.col("agent_id")] + [F.col(f"_raw_{c}").asc_nulls_first() for c in schemas.AGENT_COLUMNS]
+    keyed = assign_keys(rows, "agent_key", order, [range_bucket("agent_id")])
+    cleaned = clean_agent(keyed.drop("agent_id"), "_raw_", keep=["agent_key"])
+    return cleaned.select("agent_key", *schemas.DIM_AGENT_COLUMNS[1:-2],
+                          ts.alias("dwh_insert_date"), ts.alias("dwh_update_date"))
+
+
 def build_dim_location(stg_listings: DataFrame, run_ts) -> DataFrame:
     """Distinct (city, country_code) of all staged listings, keyed in sort order.
 

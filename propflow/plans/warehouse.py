@@ -229,6 +229,9 @@ def daily_refresh(spark: SparkSession, source_dir: str, wh: Warehouse) -> tuple[
             ok, error = False, f"publish_marts failed ({_error_text(exc)})"
     wh.log.append("daily_refresh", "all", start, now_ntz(), None,
                   "SUCCESS" if ok else "FAILED", error)
+    if ok:
+        wh.store.fs.create_text(wh.store.marker("loaded"), "ok")
+        _LOADED[wh.store.root] = (True, None)
     return list(range(first, _first_log_id(wh))), ok
 
 
@@ -271,13 +274,10 @@ def warehouse_for(spark: SparkSession, source_dir: str, need: str = "warehouse")
             _LOADED[root] = (True, None)
         else:
             ids, ok = daily_refresh(spark, source_dir, wh)
-            err = None
             if not ok:
                 failed = wh.log.rows(ids).filter(F.col("status") == "FAILED").collect()
                 err = "; ".join(f"{r['table_name']}: {r['error_message']}" for r in failed)
-            else:
-                wh.store.fs.create_text(marker, "ok")
-            _LOADED[root] = (ok, err)
+                _LOADED[root] = (False, err)
     ok, err = _LOADED[root]
     if not ok:
         staged = all(wh.store.exists(t) for t in STAGING_TABLES)

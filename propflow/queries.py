@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from propflow import schemas
-from propflow.plans import checks, dimensions, facts, marts, reports, staging
+from propflow.plans import checks, dimensions, facts, history, marts, reports, staging
 from propflow.plans.warehouse import (
     LoadFailed, Warehouse, daily_refresh as _daily_refresh, load_staging as _load_staging,
     load_warehouse as _load_warehouse, warehouse_for,
@@ -380,3 +380,31 @@ def rental_yield_by_city(spark: SparkSession, source_dir: str) -> DataFrame:
     """Gross rental yield per city and property type."""
     wh, fact = _fact_dims(spark, source_dir)
     return reports.rental_yield_by_city(fact, wh.table("dim_location"), wh.table("dim_property"))
+
+
+# -------------------------------------------------------------- histories
+
+
+def upsert_dim_property_scd1(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The Type 1 property dimension after applying each day's listing lines."""
+    return history.property_scd1(_wh(spark, source_dir, "staging").table("stg_listings"))
+
+
+def upsert_dim_agent_scd1(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The Type 1 agent dimension (one row per agent) after every roster."""
+    return history.agent_scd1(_wh(spark, source_dir, "staging").table("stg_agents"))
+
+
+def listing_inventory_by_status(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current stock of properties per city and status."""
+    return history.inventory_by_status(upsert_dim_property_scd1(spark, source_dir))
+
+
+def listing_status_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Status versions of each property over time (Type 2)."""
+    return history.listing_status_history(_wh(spark, source_dir, "staging").table("stg_listings"))
+
+
+def agent_roster_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which cleaned agent field changed between roster days, from what to what."""
+    return history.agent_roster_changes(_wh(spark, source_dir, "staging").table("stg_agents"))
