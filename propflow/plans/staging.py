@@ -30,13 +30,13 @@ def _arrival_buckets() -> list:
     return [F.col("landed_at"), F.col("source_file"), range_bucket("line_no", LINES_PER_BUCKET)]
 
 
-def stage_lines(feed: DataFrame, business: list[str], load_ts, what: str) -> DataFrame:
-    """Number feed lines in arrival order and add ``load_date``.
+def stage_lines(feed: DataFrame, business: list[str], load_ts, what: str, start: int = 1) -> DataFrame:
+    """Number feed lines in arrival order from ``start`` and add ``load_date``.
 
     Business columns keep their values exactly.  A field longer than
     MAX_FIELD_WIDTH fails the write of the staged table.
     """
-    numbered = assign_keys(feed, "stg_id", _arrival_order(business), _arrival_buckets())
+    numbered = assign_keys(feed, "stg_id", _arrival_order(business), _arrival_buckets(), start=start)
     guard = guard_length(business, MAX_FIELD_WIDTH, what)
     return numbered.select(
         guarded(F.col("stg_id"), guard).alias("stg_id"),

@@ -408,3 +408,17 @@ def listing_status_history(spark: SparkSession, source_dir: str) -> DataFrame:
 def agent_roster_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Which cleaned agent field changed between roster days, from what to what."""
     return history.agent_roster_changes(_wh(spark, source_dir, "staging").table("stg_agents"))
+
+
+def incremental_deal_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The fact built by incremental runs over newly landed files (several runs)."""
+    from propflow.plans.incremental import IncrementalLoad
+
+    wh = _wh(spark, source_dir, "staging")
+    load = IncrementalLoad(spark, f"{wh.store.root}/incremental", source_dir)
+    load.catch_up(files_per_run=1500)
+    unconverted = {"currency_key": F.lit(None).cast("long"),
+                   "sale_price_usd": F.lit(None).cast("double"),
+                   "price_per_sqm_usd": F.lit(None).cast("double")}
+    return load.fact().select(*[unconverted[c].alias(c) if c in unconverted else F.col(c)
+                                for c in schemas.FACT_COLUMNS])
