@@ -422,3 +422,14 @@ def incremental_deal_load(spark: SparkSession, source_dir: str) -> DataFrame:
                    "price_per_sqm_usd": F.lit(None).cast("double")}
     return load.fact().select(*[unconverted[c].alias(c) if c in unconverted else F.col(c)
                                 for c in schemas.FACT_COLUMNS])
+
+
+def sale_price_valuation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated sale price of every property still on the market, from a model of loaded sales."""
+    from propflow.plans import valuation
+
+    wh = _wh(spark, source_dir)
+    train = valuation.training_sales(wh.fact(), wh.table("dim_property"), wh.table("dim_location"))
+    model = valuation.fit(train)
+    listed = valuation.listed_properties(history.property_scd1(wh.table("stg_listings")))
+    return valuation.estimate(model, listed)
