@@ -205,7 +205,8 @@ def ratio_to_cents(num: Column | str, den: Column | str) -> Column:
     rounding exact: 1.005 rounds to 1.01.
     """
     num, den = _col(num), _col(den)
-    q = F.round(num.cast("decimal(24,6)") / den.cast("decimal(24,6)"), 2).cast("double")
+    # decimal(30,12) / decimal(24,6) keeps 14 decimals before the final rounding.
+    q = F.round(num.cast("decimal(30,12)") / den.cast("decimal(24,6)"), 2).cast("double")
     return F.when(den.isNull() | (den == 0), F.lit(0.0)).otherwise(q)
 
 

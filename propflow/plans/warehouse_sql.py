@@ -197,6 +197,39 @@ WITH stg_listings AS (
          t.buyer_nationality, t.country_code, t.currency_code, t.stg_id
   FROM deal_tagged t LEFT JOIN agent_keys ak ON t.agent_id = ak.agent_id
   WHERE t.reject_reason IS NULL
+), stg_currency AS (
+  SELECT base AS base_currency, e.key AS target_currency, e.value AS rate_to_base,
+         CASE WHEN regexp_full_match(date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN TRY_CAST(date AS DATE) END
+           AS fetch_date, fetched_at, source_file
+  FROM (SELECT *, unnest(map_entries(rates)) AS e FROM rate_feed)
+), counting_rates AS (
+  SELECT upper(trim(target_currency)) AS currency_code, fetch_date AS effective_date, fetched_at,
+         rate_to_base AS rate_to_usd
+  FROM stg_currency
+  WHERE upper(trim(base_currency)) = 'USD' AND fetch_date IS NOT NULL AND rate_to_base IS NOT NULL
+    AND NOT isnan(rate_to_base) AND rate_to_base > 0
+), best_rates AS (
+  SELECT currency_code, effective_date, rate_to_usd FROM (
+    SELECT *, row_number() OVER (PARTITION BY currency_code, effective_date
+                                 ORDER BY fetched_at DESC, rate_to_usd DESC) AS rn
+    FROM counting_rates) WHERE rn = 1
+), dim_currency AS (
+  SELECT row_number() OVER (ORDER BY b.currency_code, b.effective_date) AS currency_key, b.currency_code,
+         r.currency_name, r.country_name, b.rate_to_usd, b.effective_date
+  FROM best_rates b LEFT JOIN currency_ref r ON b.currency_code = r.currency_code
+), fact_usd AS (
+  SELECT f.* EXCLUDE (currency_key, sale_price_usd, price_per_sqm_usd),
+         c.currency_key, f.sale_price_local / c.rate_to_usd AS sale_price_usd,
+         CASE WHEN c.currency_key IS NULL THEN NULL
+              WHEN f.size_sqm IS NULL OR f.size_sqm = 0 THEN 0.0
+              ELSE sign(f.sale_price_local) * sign(f.size_sqm)
+                   * ((2 * abs(CAST(round(f.sale_price_local / c.rate_to_usd * 100000000) AS HUGEINT))
+                       + abs(CAST(round(f.size_sqm * 100) AS HUGEINT)) * 10000)
+                      // (2 * abs(CAST(round(f.size_sqm * 100) AS HUGEINT)) * 10000)) / 100.0
+              END AS price_per_sqm_usd
+  FROM (SELECT *, strptime(CAST(date_key AS VARCHAR), '%Y%m%d')::DATE AS tdate,
+               upper(trim(currency_code)) AS ucode FROM fact_sales) f
+  ASOF LEFT JOIN dim_currency c ON f.ucode = c.currency_code AND f.tdate >= c.effective_date
 )
 """
 
@@ -425,6 +458,272 @@ WHERE f.transaction_type = 'Sale' AND f.size_sqm > 0
 GROUP BY ALL
 """
 
+BUILD_DIM_CURRENCY_SQL = WAREHOUSE_CTES + """
+SELECT currency_key, currency_code, currency_name, country_name, rate_to_usd, effective_date FROM dim_currency
+"""
+
+CONVERT_FACT_TO_USD_SQL = WAREHOUSE_CTES + """
+SELECT fact_id, currency_key, sale_price_usd, price_per_sqm_usd FROM fact_usd
+"""
+
+USD_SALES_BY_COUNTRY_MONTH_SQL = WAREHOUSE_CTES + """
+SELECT f.country_code, d.year_number, d.month_number, f.transaction_type, count(*) AS deals,
+       count(f.sale_price_usd) AS deals_converted, sum(f.sale_price_usd) AS total_usd,
+       avg(CASE WHEN f.sale_price_usd IS NOT NULL AND f.size_sqm > 0 THEN f.price_per_sqm_usd END)
+         AS avg_usd_price_per_sqm
+FROM fact_usd f JOIN dim_date d ON f.date_key = d.date_key
+GROUP BY ALL
+"""
+
+RATE_GAP_REPORT_SQL = WAREHOUSE_CTES + """
+, rate_days AS (
+  SELECT DISTINCT currency_code, effective_date AS day FROM dim_currency
+  WHERE effective_date BETWEEN DATE '2020-01-01' AND DATE '2026-12-31'
+), bounds AS (
+  SELECT r.currency_code, d.day,
+         lag(d.day) OVER (PARTITION BY r.currency_code ORDER BY d.day) AS prev_day
+  FROM (SELECT DISTINCT currency_code FROM currency_ref) r
+  JOIN (SELECT currency_code, day FROM rate_days
+        UNION ALL SELECT currency_code, DATE '2027-01-01' FROM (SELECT DISTINCT currency_code FROM currency_ref)) d
+    ON r.currency_code = d.currency_code
+)
+SELECT currency_code, CAST(coalesce(prev_day + 1, DATE '2020-01-01') AS DATE) AS gap_start,
+       CAST(day - 1 AS DATE) AS gap_end,
+       CAST(date_diff('day', coalesce(prev_day + 1, DATE '2020-01-01'), day) AS INTEGER) AS days
+FROM bounds
+WHERE coalesce(prev_day + 1, DATE '2020-01-01') <= day - 1
+"""
+
+CITY_PRICE_PER_SQM_MONTHLY_SQL = WAREHOUSE_CTES + """
+SELECT l.city, l.country_code, CAST(f.date_key // 10000 AS SMALLINT) AS year_number,
+       CAST((f.date_key // 100) % 100 AS SMALLINT) AS month_number, count(*) AS sales,
+       avg(f.price_per_sqm_local) AS avg_price_per_sqm, sum(f.size_sqm) AS total_area,
+       sum(f.sale_price_local) / sum(CASE WHEN f.sale_price_local IS NOT NULL THEN f.size_sqm END) AS value_per_sqm
+FROM fact_sales f JOIN dim_location l ON f.location_key = l.location_key
+WHERE f.transaction_type = 'Sale' AND f.size_sqm > 0
+GROUP BY ALL
+"""
+
+SALE_TO_LIST_RATIO_SQL = WAREHOUSE_CTES + """
+SELECT f.country_code, p.property_type, CAST(f.date_key // 10000 AS SMALLINT) AS year_number,
+       count(*) AS sales, avg(f.sale_price_local / fl.list_price) AS avg_ratio,
+       count(*) FILTER (WHERE f.sale_price_local / fl.list_price < 1) AS below_list,
+       count(*) FILTER (WHERE f.sale_price_local / fl.list_price > 1) AS above_list
+FROM fact_sales f JOIN first_listing fl ON f.property_id = fl.property_id
+JOIN dim_property p ON f.property_key = p.property_key
+WHERE f.transaction_type = 'Sale' AND fl.list_price > 0
+GROUP BY ALL
+"""
+
+YOY_GROWTH_BY_COUNTRY_SQL = WAREHOUSE_CTES + """
+, per AS (
+  SELECT l.country_name, f.transaction_type, CAST(f.date_key // 10000 AS SMALLINT) AS year_number,
+         count(*) AS deals, sum(f.sale_price_local) AS total_value
+  FROM fact_sales f JOIN dim_location l ON f.location_key = l.location_key GROUP BY ALL
+)
+SELECT a.*, b.total_value AS prev_total_value,
+       CASE WHEN b.total_value <> 0 THEN (a.total_value - b.total_value) / b.total_value * 100 END AS growth_pct
+FROM per a LEFT JOIN per b ON a.country_name = b.country_name
+  AND a.transaction_type IS NOT DISTINCT FROM b.transaction_type AND a.year_number = b.year_number + 1
+"""
+
+AGENT_HIRE_COHORTS_SQL = WAREHOUSE_CTES + """
+, cohort AS (
+  SELECT agent_id, CAST(year(arg_min(hire_date, agent_key)) AS INTEGER) AS hire_year
+  FROM dim_agent GROUP BY agent_id
+), per_agent AS (
+  SELECT agent_id, count(*) AS deals, sum(commission_amount) AS comm FROM fact_sales GROUP BY agent_id
+)
+SELECT c.hire_year, count(DISTINCT c.agent_id) AS agents, count(p.deals) AS agents_with_deals,
+       coalesce(sum(p.deals), 0) AS deals, coalesce(sum(p.comm), 0.0) AS total_commission,
+       coalesce(sum(p.deals), 0) / count(DISTINCT c.agent_id) AS deals_per_agent
+FROM cohort c LEFT JOIN per_agent p ON c.agent_id = p.agent_id
+GROUP BY c.hire_year
+"""
+
+DASHBOARD_SLICER_CUBE_SQL = WAREHOUSE_CTES + f"""
+SELECT l.region, d.year_number, p.property_type,
+       CAST(GROUPING(l.region, d.year_number, p.property_type) AS INTEGER) AS grouping_id,
+       count(*) AS total_transactions, sum(f.sale_price_local) AS total_value,
+       avg(f.sale_price_local) AS avg_price, sum(f.commission_amount) AS total_commission,
+       {_avg_int('f.days_on_market')} AS avg_days_on_market
+FROM fact_sales f JOIN dim_location l ON f.location_key = l.location_key
+JOIN dim_date d ON f.date_key = d.date_key
+JOIN dim_property p ON f.property_key = p.property_key
+GROUP BY CUBE (l.region, d.year_number, p.property_type)
+"""
+
+COMMISSION_MISMATCH_AUDIT_SQL = WAREHOUSE_CTES + """
+, expected AS (
+  SELECT *, ((2 * abs(CAST(round(sale_price_local * 100) AS BIGINT) * CAST(round(commission_pct * 1000) AS BIGINT))
+              + 100000) // 200000) / 100.0 AS expected_commission
+  FROM fact_sales
+)
+SELECT fact_id, transaction_id, commission_amount, expected_commission,
+       commission_amount - expected_commission AS difference
+FROM expected
+WHERE commission_amount IS NULL OR abs(commission_amount - expected_commission) > 0.01
+"""
+
+DUPLICATE_LISTING_LINES_SQL = WAREHOUSE_CTES + f"""
+SELECT property_id, count(*) AS lines,
+       count(DISTINCT ({", ".join(schemas.LISTING_COLUMNS)})) AS distinct_versions,
+       count(DISTINCT source_file) AS files, count(*) - count(DISTINCT source_file) AS same_file_repeats
+FROM stg_listings WHERE NOT {_blank('property_id')}
+GROUP BY property_id HAVING count(*) > 1
+"""
+
+_AGENT_FIELDS = ["agent_name", "agency", "specialization", "country", "phone", "email", "hire_date",
+                 "active", "experience_years"]
+
+CONFLICTING_AGENT_ROWS_SQL = WAREHOUSE_CTES + f"""
+SELECT agent_id, count(*) AS versions, min(agent_key) AS min_agent_key, max(agent_key) AS max_agent_key,
+       list_filter([{", ".join(f"CASE WHEN count(DISTINCT ROW({f})) > 1 THEN '{f}' END" for f in _AGENT_FIELDS)}],
+                   lambda x: x IS NOT NULL) AS differing_fields
+FROM dim_agent GROUP BY agent_id HAVING count(*) > 1
+"""
+
+RESENT_DEAL_VERSIONS_SQL = WAREHOUSE_CTES + f"""
+, lines AS (
+  SELECT CAST(trim(transaction_id) AS BIGINT) AS tid, * FROM deal_feed WHERE transaction_id IS NOT NULL
+), per AS (
+  SELECT tid AS transaction_id, count(*) AS lines,
+         count(DISTINCT ({", ".join(schemas.DEAL_COLUMNS)})) AS distinct_versions,
+         min(landed_at) AS first_landed, max(landed_at) AS last_landed
+  FROM lines GROUP BY tid HAVING count(*) > 1
+)
+SELECT p.*, coalesce((SELECT count(*) FROM fact_sales f WHERE f.transaction_id = p.transaction_id), 0)
+         AS loaded_versions
+FROM per p
+"""
+
+PRICE_OUTLIER_FLAGS_SQL = WAREHOUSE_CTES + """
+, sales AS (
+  SELECT f.fact_id, f.country_code, p.property_type, f.price_per_sqm_local
+  FROM fact_sales f JOIN dim_property p ON f.property_key = p.property_key
+  WHERE f.transaction_type = 'Sale' AND f.size_sqm > 0 AND f.price_per_sqm_local IS NOT NULL
+), q AS (
+  SELECT country_code, property_type,
+         quantile_cont(price_per_sqm_local, 0.25) AS q1, quantile_cont(price_per_sqm_local, 0.75) AS q3
+  FROM sales GROUP BY ALL
+)
+SELECT s.fact_id, s.country_code, s.property_type, s.price_per_sqm_local,
+       q.q1 - 3 * (q.q3 - q.q1) AS low_fence, q.q3 + 3 * (q.q3 - q.q1) AS high_fence
+FROM sales s JOIN q ON s.country_code IS NOT DISTINCT FROM q.country_code
+  AND s.property_type IS NOT DISTINCT FROM q.property_type
+WHERE s.price_per_sqm_local < q.q1 - 3 * (q.q3 - q.q1) OR s.price_per_sqm_local > q.q3 + 3 * (q.q3 - q.q1)
+"""
+
+LATE_ARRIVALS_REPORT_SQL = WAREHOUSE_CTES + """
+SELECT strftime(d.transaction_date, '%Y-%m') AS year_month, d.country_code, count(*) AS lines,
+       count(*) FILTER (WHERE date_diff('day', d.transaction_date, CAST(s.landed_at AS DATE)) > 7) AS late_lines,
+       count(*) FILTER (WHERE date_diff('day', d.transaction_date, CAST(s.landed_at AS DATE)) > 30)
+         AS very_late_lines,
+       count(*) FILTER (WHERE date_diff('day', d.transaction_date, CAST(s.landed_at AS DATE)) < 0) AS early_lines,
+       CAST(max(date_diff('day', d.transaction_date, CAST(s.landed_at AS DATE))) AS INTEGER) AS max_delay_days
+FROM clean_deals d JOIN stg_transactions s ON d.stg_id = s.stg_id
+WHERE d.transaction_date IS NOT NULL
+GROUP BY ALL
+"""
+
+UNMAPPED_CATEGORY_VALUES_SQL = WAREHOUSE_CTES + """
+SELECT 'property_type' AS column_name, property_type AS value, count(*) AS rows FROM dim_property
+WHERE property_type IS NULL OR property_type NOT IN ('Apartment', 'Villa', 'Townhouse', 'Studio', 'Penthouse', 'Duplex')
+GROUP BY ALL
+UNION ALL
+SELECT 'status', status, count(*) FROM dim_property
+WHERE status IS NULL OR status NOT IN ('Available', 'Under Offer', 'Sold', 'Rented') GROUP BY ALL
+UNION ALL
+SELECT 'transaction_type', transaction_type, count(*) FROM clean_deals
+WHERE transaction_type IS NULL OR transaction_type NOT IN ('Sale', 'Rent') GROUP BY ALL
+UNION ALL
+SELECT 'payment_method', payment_method, count(*) FROM clean_deals
+WHERE payment_method IS NULL OR payment_method NOT IN ('Bank Transfer', 'Cash', 'Installment', 'Mortgage')
+GROUP BY ALL
+"""
+
+RENTAL_YIELD_BY_CITY_SQL = WAREHOUSE_CTES + """
+SELECT *, rent_per_sqm / sale_per_sqm * 100 AS gross_yield_pct FROM (
+  SELECT l.city, l.country_code, p.property_type,
+         count(*) FILTER (WHERE f.transaction_type = 'Rent') AS rents,
+         count(*) FILTER (WHERE f.transaction_type = 'Sale') AS sales,
+         sum(f.sale_price_local) FILTER (WHERE f.transaction_type = 'Rent')
+           / sum(f.size_sqm) FILTER (WHERE f.transaction_type = 'Rent') AS rent_per_sqm,
+         sum(f.sale_price_local) FILTER (WHERE f.transaction_type = 'Sale')
+           / sum(f.size_sqm) FILTER (WHERE f.transaction_type = 'Sale') AS sale_per_sqm
+  FROM fact_sales f JOIN dim_location l ON f.location_key = l.location_key
+  JOIN dim_property p ON f.property_key = p.property_key
+  WHERE f.size_sqm > 0 AND f.sale_price_local IS NOT NULL
+  GROUP BY ALL)
+WHERE rents > 0 AND sales > 0
+"""
+
+_profile_parts = []
+for _t, _cols in (("listing_feed", schemas.LISTING_COLUMNS), ("deal_feed", schemas.DEAL_COLUMNS)):
+    for _c in _cols:
+        _profile_parts.append(
+            f"SELECT '{_t}' AS table_name, '{_c}' AS column_name, count(*) AS rows, "
+            f"count(*) FILTER (WHERE {_c} IS NULL) AS nulls, "
+            f"count(*) FILTER (WHERE {_c} IS NOT NULL AND trim({_c}) = '') AS blanks, "
+            f"count(DISTINCT {_c}) AS distinct_values, CAST(max(length({_c})) AS INTEGER) AS max_length, "
+            f"count(*) FILTER (WHERE length({_c}) > 50) AS over_50 FROM {_t}")
+FIELD_PROFILE_SQL = "\nUNION ALL\n".join(_profile_parts)
+
+UPSERT_FACT_LATEST_VERSION_SQL = WAREHOUSE_CTES + f"""
+SELECT first_id AS fact_id, {", ".join(c for c in schemas.FACT_COLUMNS if c not in ("fact_id", "dwh_insert_date"))}
+FROM (SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY stg_id DESC) AS rn,
+             min(fact_id) OVER (PARTITION BY transaction_id) AS first_id
+      FROM fact_sales)
+WHERE rn = 1
+"""
+
+LISTING_STATUS_HISTORY_SQL = WAREHOUSE_CTES + f"""
+, lines AS (
+  SELECT stg_id, landed_at, TRY_CAST(trim(property_id) AS BIGINT) AS property_id,
+         {_map('status', _STATUS)} AS status
+  FROM stg_listings WHERE NOT {_blank('property_id')} AND status IS NOT NULL
+), starts AS (
+  SELECT *, CASE WHEN lag(status) OVER w IS NULL OR lag(status) OVER w <> status THEN 1 ELSE 0 END AS s
+  FROM lines WINDOW w AS (PARTITION BY property_id ORDER BY stg_id)
+), numbered AS (
+  SELECT *, sum(s) OVER (PARTITION BY property_id ORDER BY stg_id ROWS UNBOUNDED PRECEDING) AS version
+  FROM starts
+), versions AS (
+  SELECT property_id, CAST(version AS INTEGER) AS version, arg_min(status, stg_id) AS status,
+         min(landed_at) AS valid_from, count(*) AS lines
+  FROM numbered GROUP BY ALL
+)
+SELECT v.property_id, v.version, v.status, v.valid_from, n.valid_from AS valid_to,
+       n.valid_from IS NULL AS is_current, v.lines
+FROM versions v LEFT JOIN versions n ON v.property_id = n.property_id AND n.version = v.version + 1
+"""
+
+CHECK_WAREHOUSE_KEYS_SQL = WAREHOUSE_CTES + """
+SELECT 'pk_dim_date' AS check_name, 'dim_date' AS table_name, CAST(0 AS BIGINT) AS violations
+UNION ALL SELECT 'pk_dim_property', 'dim_property', 0
+UNION ALL SELECT 'pk_dim_agent', 'dim_agent', 0
+UNION ALL SELECT 'pk_dim_location', 'dim_location', 0
+UNION ALL SELECT 'pk_dim_currency', 'dim_currency', 0
+UNION ALL SELECT 'pk_fact_sales', 'fact_sales', 0
+UNION ALL SELECT 'fk_property_key', 'fact_sales',
+  (SELECT count(*) FROM fact_usd f WHERE property_key IS NOT NULL
+   AND property_key NOT IN (SELECT property_key FROM dim_property))
+UNION ALL SELECT 'fk_agent_key', 'fact_sales',
+  (SELECT count(*) FROM fact_usd WHERE agent_key IS NOT NULL AND agent_key NOT IN (SELECT agent_key FROM dim_agent))
+UNION ALL SELECT 'fk_date_key', 'fact_sales',
+  (SELECT count(*) FROM fact_usd WHERE date_key IS NOT NULL AND date_key NOT IN (SELECT date_key FROM dim_date))
+UNION ALL SELECT 'fk_listing_date_key', 'fact_sales',
+  (SELECT count(*) FROM fact_usd WHERE listing_date_key IS NOT NULL
+   AND listing_date_key NOT IN (SELECT date_key FROM dim_date))
+UNION ALL SELECT 'fk_location_key', 'fact_sales',
+  (SELECT count(*) FROM fact_usd WHERE location_key IS NOT NULL
+   AND location_key NOT IN (SELECT location_key FROM dim_location))
+UNION ALL SELECT 'fk_currency_key', 'fact_sales',
+  (SELECT count(*) FROM fact_usd WHERE currency_key IS NOT NULL
+   AND currency_key NOT IN (SELECT currency_key FROM dim_currency))
+"""
+
+
 ORACLES = {
     "stage_listings": STAGE_LISTINGS_SQL,
     "stage_deals": STAGE_DEALS_SQL,
@@ -454,4 +753,25 @@ ORACLES = {
     "sales_before_listing": SALES_BEFORE_LISTING_SQL,
     "country_mismatch_deals": COUNTRY_MISMATCH_DEALS_SQL,
     "median_price_per_sqm_by_city": MEDIAN_PRICE_PER_SQM_BY_CITY_SQL,
+    "build_dim_currency": BUILD_DIM_CURRENCY_SQL,
+    "convert_fact_to_usd": CONVERT_FACT_TO_USD_SQL,
+    "usd_sales_by_country_month": USD_SALES_BY_COUNTRY_MONTH_SQL,
+    "rate_gap_report": RATE_GAP_REPORT_SQL,
+    "city_price_per_sqm_monthly": CITY_PRICE_PER_SQM_MONTHLY_SQL,
+    "sale_to_list_ratio": SALE_TO_LIST_RATIO_SQL,
+    "yoy_growth_by_country": YOY_GROWTH_BY_COUNTRY_SQL,
+    "agent_hire_cohorts": AGENT_HIRE_COHORTS_SQL,
+    "dashboard_slicer_cube": DASHBOARD_SLICER_CUBE_SQL,
+    "commission_mismatch_audit": COMMISSION_MISMATCH_AUDIT_SQL,
+    "duplicate_listing_lines": DUPLICATE_LISTING_LINES_SQL,
+    "conflicting_agent_rows": CONFLICTING_AGENT_ROWS_SQL,
+    "resent_deal_versions": RESENT_DEAL_VERSIONS_SQL,
+    "price_outlier_flags": PRICE_OUTLIER_FLAGS_SQL,
+    "late_arrivals_report": LATE_ARRIVALS_REPORT_SQL,
+    "unmapped_category_values": UNMAPPED_CATEGORY_VALUES_SQL,
+    "rental_yield_by_city": RENTAL_YIELD_BY_CITY_SQL,
+    "field_profile": FIELD_PROFILE_SQL,
+    "upsert_fact_latest_version": UPSERT_FACT_LATEST_VERSION_SQL,
+    "listing_status_history": LISTING_STATUS_HISTORY_SQL,
+    "check_warehouse_keys": CHECK_WAREHOUSE_KEYS_SQL,
 }
