@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Default width of a numeric key range held by one bucket.
-DEFAULT_RANGE = 1 << 20
+DEFAULT_RANGE = 1 << 13
 
 
 def range_bucket(c: Column | str, width: int = DEFAULT_RANGE) -> Column:

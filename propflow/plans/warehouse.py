@@ -12,6 +12,7 @@ from __future__ import annotations
 import hashlib
 import traceback
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -130,11 +131,12 @@ def load_staging(spark: SparkSession, source_dir: str, wh: Warehouse, run_ts=Non
     def rates() -> int:
         return wh.store.replace("stg_currency", staging.stage_rates(read_feed(spark, source_dir, "rate_feed")))
 
-    ok = True
-    for table, work in [("stg_listings", listings), ("stg_transactions", deals),
-                        ("stg_agents", agents), ("stg_currency", rates)]:
-        _, success, _ = _logged(wh, "load_staging", table, work)
-        ok = ok and success
+    # The four tables are independent: their Spark jobs run concurrently.
+    steps = [("stg_listings", listings), ("stg_transactions", deals),
+             ("stg_agents", agents), ("stg_currency", rates)]
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        results = list(pool.map(lambda step: _logged(wh, "load_staging", step[0], step[1]), steps))
+    ok = all(success for _, success, _ in results)
     return list(range(first, _first_log_id(wh))), ok
 
 
@@ -190,8 +192,10 @@ def load_warehouse(spark: SparkSession, source_dir: str, wh: Warehouse, run_ts=N
         result = checks.check_warehouse_keys(
             wh.table("dim_date"), wh.table("dim_property"), wh.table("dim_agent"),
             wh.table("dim_location"), wh.table("dim_currency"), new_fact)
-        bad = [(r["check_name"], r["violations"]) for r in result.collect() if r["violations"]]
-        store.replace("key_checks", result)
+        # Twelve rows: collected once, then stored from the collected rows.
+        checked = result.collect()
+        bad = [(r["check_name"], r["violations"]) for r in checked if r["violations"]]
+        store.replace("key_checks", spark.createDataFrame(checked, result.schema))
         if bad:
             raise LoadFailed(f"fact_sales failed key checks: {bad}")
         store.commit("fact_rejects", rej_path, rej_rows)
