@@ -724,6 +724,109 @@ UNION ALL SELECT 'fk_currency_key', 'fact_sales',
 """
 
 
+def _property_attrs() -> str:
+    return f"""{_map('property_type', _PTYPE)} AS property_type, city, trim(country_code) AS country_code,
+         CAST(trim(size_sqm) AS DOUBLE) AS size_sqm,
+         TRY_CAST(trim(bedrooms) AS SMALLINT) AS bedrooms, TRY_CAST(trim(bathrooms) AS SMALLINT) AS bathrooms,
+         TRY_CAST(trim(floor_number) AS SMALLINT) AS floor_number,
+         TRY_CAST(trim(year_built) AS SMALLINT) AS year_built, amenities,
+         {_date_positional('listing_date')} AS listing_date, {_map('status', _STATUS)} AS status"""
+
+
+def _agent_attrs() -> str:
+    return f"""agent_name, agency, specialization, country,
+         CASE WHEN phone IS NULL OR trim(phone) = 'N/A' THEN '' ELSE phone END AS phone, email,
+         {_date_positional('hire_date')} AS hire_date,
+         coalesce(upper(trim(active)) IN ('Y', 'YES', '1', 'TRUE'), FALSE) AS active,
+         TRY_CAST(trim(experience_years) AS SMALLINT) AS experience_years"""
+
+
+_PROPERTY_ATTR_NAMES = ["property_type", "city", "country_code", "size_sqm", "bedrooms", "bathrooms",
+                        "floor_number", "year_built", "amenities", "listing_date", "status"]
+
+
+def _replay(rows_cte: str, key: str, surrogate: str, attrs: list[str]) -> str:
+    """CTEs replaying daily Type 1 batches of ``rows_cte`` (stg_id, day, key, attrs)."""
+    cols = ", ".join(attrs)
+    return f"""
+, daily AS (
+  SELECT {key}, day, {cols} FROM (
+    SELECT *, row_number() OVER (PARTITION BY {key}, day ORDER BY stg_id DESC) AS rn FROM {rows_cte})
+  WHERE rn = 1
+), changes AS (
+  SELECT *, lag(ROW({cols})) OVER (PARTITION BY {key} ORDER BY day) AS prev,
+         row_number() OVER (PARTITION BY {key} ORDER BY day DESC) AS last_rn
+  FROM daily
+), per_key AS (
+  SELECT {key}, min(day) AS first_day,
+         max(CASE WHEN prev IS NOT NULL AND prev IS DISTINCT FROM ROW({cols}) THEN day END) AS changed_day
+  FROM changes GROUP BY {key}
+), replayed AS (
+  SELECT row_number() OVER (ORDER BY p.first_day, p.{key}) AS {surrogate}, p.{key},
+         {", ".join(f"c.{a}" for a in attrs)},
+         CAST(p.first_day AS TIMESTAMP) AS dwh_insert_date,
+         CAST(coalesce(p.changed_day, p.first_day) AS TIMESTAMP) AS dwh_update_date
+  FROM per_key p JOIN changes c ON p.{key} = c.{key} AND c.last_rn = 1
+)
+"""
+
+
+_PROPERTY_REPLAY = WAREHOUSE_CTES + f"""
+, valid_listings AS (
+  SELECT stg_id, CAST(landed_at AS DATE) AS day, TRY_CAST(trim(property_id) AS BIGINT) AS property_id,
+         {_property_attrs()}
+  FROM stg_listings
+  WHERE NOT {_blank('property_id')} AND NOT {_blank('city')} AND NOT {_blank('size_sqm')}
+)""" + _replay("valid_listings", "property_id", "property_key", _PROPERTY_ATTR_NAMES)
+
+UPSERT_DIM_PROPERTY_SCD1_SQL = _PROPERTY_REPLAY + f"""
+SELECT property_key, property_id, {", ".join(_PROPERTY_ATTR_NAMES)}, dwh_insert_date, dwh_update_date,
+       TRUE AS is_active
+FROM replayed
+"""
+
+LISTING_INVENTORY_BY_STATUS_SQL = _PROPERTY_REPLAY + """
+SELECT country_code, city, status, count(*) AS properties, avg(size_sqm) AS avg_size_sqm,
+       min(listing_date) AS oldest_listing, max(listing_date) AS newest_listing
+FROM replayed GROUP BY ALL
+"""
+
+_AGENT_ROWS = WAREHOUSE_CTES + f"""
+, agent_rows AS (
+  SELECT stg_id, CAST(landed_at AS DATE) AS day, TRY_CAST(trim(agent_id) AS BIGINT) AS agent_id,
+         {_agent_attrs()}
+  FROM stg_agents WHERE NOT {_blank('agent_id')}
+)"""
+
+UPSERT_DIM_AGENT_SCD1_SQL = _AGENT_ROWS + _replay("agent_rows", "agent_id", "agent_key", _AGENT_FIELDS) + f"""
+SELECT agent_key, agent_id, {", ".join(_AGENT_FIELDS)}, dwh_insert_date, dwh_update_date FROM replayed
+"""
+
+
+def _as_text(c: str) -> str:
+    if c == "hire_date":
+        return f"strftime({c}, '%Y-%m-%d')"
+    if c == "active":
+        return f"CASE WHEN {c} THEN 'true' WHEN NOT {c} THEN 'false' END"
+    return f"CAST({c} AS VARCHAR)"
+
+
+AGENT_ROSTER_CHANGES_SQL = _AGENT_ROWS + f"""
+, daily AS (
+  SELECT agent_id, day, {", ".join(f"{_as_text(a)} AS {a}" for a in _AGENT_FIELDS)} FROM (
+    SELECT *, row_number() OVER (PARTITION BY agent_id, day ORDER BY stg_id DESC) AS rn FROM agent_rows)
+  WHERE rn = 1
+), paired AS (
+  SELECT *, {", ".join(f"lag({a}) OVER w AS prev_{a}" for a in _AGENT_FIELDS)},
+         row_number() OVER w AS n
+  FROM daily WINDOW w AS (PARTITION BY agent_id ORDER BY day)
+)
+{" UNION ALL ".join(
+    f"SELECT agent_id, day AS changed_on, '{a}' AS field_name, prev_{a} AS old_value, {a} AS new_value "
+    f"FROM paired WHERE n > 1 AND prev_{a} IS DISTINCT FROM {a}" for a in _AGENT_FIELDS)}
+"""
+
+
 ORACLES = {
     "stage_listings": STAGE_LISTINGS_SQL,
     "stage_deals": STAGE_DEALS_SQL,
@@ -774,4 +877,8 @@ ORACLES = {
     "upsert_fact_latest_version": UPSERT_FACT_LATEST_VERSION_SQL,
     "listing_status_history": LISTING_STATUS_HISTORY_SQL,
     "check_warehouse_keys": CHECK_WAREHOUSE_KEYS_SQL,
+    "upsert_dim_property_scd1": UPSERT_DIM_PROPERTY_SCD1_SQL,
+    "listing_inventory_by_status": LISTING_INVENTORY_BY_STATUS_SQL,
+    "upsert_dim_agent_scd1": UPSERT_DIM_AGENT_SCD1_SQL,
+    "agent_roster_changes": AGENT_ROSTER_CHANGES_SQL,
 }
