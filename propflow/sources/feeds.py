@@ -55,3 +55,20 @@ def read_delimited(spark: SparkSession, path: str, columns: Sequence[str], sep:
             F.when(too_long, F.raise_error(F.lit(f"a field is longer than {max_width} characters")))
             .otherwise(F.col("source_file")))
     return df
+
+
+def feed_from_delimited(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Shape rows from ``read_delimited`` like a feed table: columns, source_file, line_no, landed_at.
+
+    ``line_no`` counts the file's lines with the header as line 1.  Rows
+    are numbered in file order (block start, then position in the block)
+    with consecutive keys, and each file's numbers start from its first row.
+    """
+    from propflow.operators.keys import assign_keys
+
+    order = [F.col("source_file"), F.col("_block_start"), F.col("_row_in_file")]
+    numbered = assign_keys(df, "_n", order, [F.col("source_file"), F.col("_block_start")])
+    first = numbered.groupBy("source_file").agg(F.min("_n").alias("_first"))
+    j = numbered.join(first, "source_file")
+    return j.select(*columns, "source_file",
+                    (F.col("_n") - F.col("_first") + 2).alias("line_no"), "landed_at")
