@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 import statistics
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from propflow.operators.keys import assign_keys, range_bucket
@@ -56,13 +58,14 @@ def test_exact_percentiles_match_brute_force_including_a_hot_group(spark):
     rows += [("small", float(x)) for x in (5, 1, 3, 3)]
     rows += [("one", 9.5), ("nulls", None)]
     df = spark.createDataFrame(rows, "g string, v double")
-    got = {r.g: (r.q1, r.med, r.q3) for r in
-           exact_percentiles(df, ["g"], "v", {"q1": 0.25, "med": 0.5, "q3": 0.75}).collect()}
-    for g in ("hot", "small", "one"):
-        vals = [v for k, v in rows if k == g and v is not None]
-        want = (_brute_percentile(vals, 0.25), statistics.median(vals), _brute_percentile(vals, 0.75))
-        assert got[g] == want
-    assert "nulls" not in got
+    for limit in (0, 10_000):  # ranked path, then the built-in aggregate
+        got = {r.g: (r.q1, r.med, r.q3) for r in exact_percentiles(
+            df, ["g"], "v", {"q1": 0.25, "med": 0.5, "q3": 0.75}, small_group_rows=limit).collect()}
+        for g in ("hot", "small", "one"):
+            vals = [v for k, v in rows if k == g and v is not None]
+            want = (_brute_percentile(vals, 0.25), statistics.median(vals), _brute_percentile(vals, 0.75))
+            assert got[g] == pytest.approx(want, rel=1e-12)
+        assert "nulls" not in got
 
 
 def test_run_numbers_across_chunks_match_brute_force(spark):
