@@ -80,3 +80,17 @@ def check_foreign_key(child: DataFrame, column: str, parent: DataFrame, parent_k
     keys = parent.select(F.col(parent_key).alias(column)).distinct()
     missing = child.select(column).filter(F.col(column).isNotNull()).join(keys, column, "left_anti")
     return missing.agg(F.count(F.lit(1)).cast("long").alias("violations"))
+
+
+def conform(df: DataFrame, schema, what: str) -> DataFrame:
+    """Select ``schema``'s columns in order, cast to their types, NOT NULL enforced.
+
+    A NULL in a non-nullable column fails the write that evaluates it.
+    """
+    cols = []
+    for field in schema.fields:
+        c = F.col(field.name).cast(field.dataType)
+        if not field.nullable:
+            c = F.coalesce(c, F.raise_error(F.lit(f"{what}: {field.name} is NULL")))
+        cols.append(c.alias(field.name))
+    return df.select(*cols)

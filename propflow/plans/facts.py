@@ -57,16 +57,19 @@ def typed_deals(stg_deals: DataFrame) -> DataFrame:
     )
 
 
-def first_listing_lines(stg_listings: DataFrame) -> DataFrame:
+def first_listing_lines(stg_listings: DataFrame, dedupe: bool = True) -> DataFrame:
     """The first-arriving staged line of each numeric property_id.
 
     Columns: property_id, listing_stg_id, listing_city, listing_country,
     listing_size (lenient), listing_date (lenient), list_price (lenient).
+    With ``dedupe=False`` every line is kept, so a deal matches every
+    listing line of its property (one fact row per pair).
     """
     lines = (stg_listings.withColumn("_lpid", C.whole_number_or_null("property_id"))
              .filter(F.col("_lpid").isNotNull()))
-    first = first_per_key(lines, ["_lpid"], F.col("stg_id"),
-                          ["stg_id", "city", "country_code", "size_sqm", "listing_date", "price_local"])
+    values = ["stg_id", "city", "country_code", "size_sqm", "listing_date", "price_local"]
+    first = (first_per_key(lines, ["_lpid"], F.col("stg_id"), values) if dedupe
+             else lines.select("_lpid", *values))
     return first.select(
         F.col("_lpid").alias("property_id"),
         F.col("stg_id").alias("listing_stg_id"),
@@ -79,10 +82,10 @@ def first_listing_lines(stg_listings: DataFrame) -> DataFrame:
 
 
 def tag_deals(stg_deals: DataFrame, stg_listings: DataFrame, dim_property: DataFrame,
-              dim_location: DataFrame) -> DataFrame:
+              dim_location: DataFrame, dedupe: bool = True) -> DataFrame:
     """clean_deals rows with listing, property and location matches and ``reject_reason``."""
     deals = typed_deals(stg_deals)
-    listing_side = first_listing_lines(stg_listings).join(
+    listing_side = first_listing_lines(stg_listings, dedupe).join(
         dim_property.select("property_id", "property_key"), "property_id", "left")
     j = deals.join(listing_side.withColumn("_has_listing", F.lit(True)), "property_id", "left")
     loc = dim_location.select(F.col("city").alias("_lc"), F.col("country_code").alias("_lcc"),

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from propflow import schemas
+from propflow.operators.quality import conform
 from propflow.plans import checks, dimensions, facts, staging
 from propflow.session import checkpoint_dir, tune_session
 from propflow.sources.feeds import read_feed
@@ -62,10 +63,7 @@ class Warehouse:
 
     def table(self, name: str) -> DataFrame:
         if name == "fact_sales":
-            path = self.store.current_path(name)
-            if path is None:
-                raise FileNotFoundError("fact_sales has no committed version")
-            return self.spark.read.schema(FACT_SCHEMA).parquet(path)
+            return self.store.read(name, FACT_SCHEMA)
         return self.store.read(name)
 
     def fact(self) -> DataFrame:
@@ -154,7 +152,8 @@ def load_warehouse(spark: SparkSession, source_dir: str, wh: Warehouse, run_ts=N
     def dim_property() -> int:
         tagged = dimensions.tag_listing_lines(wh.table("stg_listings")).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            path, rows = store.write_version("dim_property", dimensions.build_dim_property(tagged, run_ts))
+            dim = conform(dimensions.build_dim_property(tagged, run_ts), schemas.DIM_PROPERTY, "dim_property")
+            path, rows = store.write_version("dim_property", dim)
             store.replace("property_rejects", dimensions.property_rejects(tagged))
             store.commit("dim_property", path, rows)
         finally:
@@ -162,14 +161,16 @@ def load_warehouse(spark: SparkSession, source_dir: str, wh: Warehouse, run_ts=N
         return rows
 
     def dim_agent() -> int:
-        return store.replace("dim_agent", dimensions.build_dim_agent(wh.table("stg_agents"), run_ts))
+        dim = dimensions.build_dim_agent(wh.table("stg_agents"), run_ts)
+        return store.replace("dim_agent", conform(dim, schemas.DIM_AGENT, "dim_agent"))
 
     def dim_location() -> int:
-        return store.replace("dim_location", dimensions.build_dim_location(wh.table("stg_listings"), run_ts))
+        dim = dimensions.build_dim_location(wh.table("stg_listings"), run_ts)
+        return store.replace("dim_location", conform(dim, schemas.DIM_LOCATION, "dim_location"))
 
     def dim_currency() -> int:
-        return store.replace("dim_currency",
-                             dimensions.build_dim_currency(wh.table("stg_currency"), currency_ref, run_ts))
+        dim = dimensions.build_dim_currency(wh.table("stg_currency"), currency_ref, run_ts)
+        return store.replace("dim_currency", conform(dim, schemas.DIM_CURRENCY, "dim_currency"))
 
     def fact_sales() -> int:
         tagged = facts.tag_deals(wh.table("stg_transactions"), wh.table("stg_listings"),

@@ -90,3 +90,32 @@ FACT_COLUMNS = [
     "price_per_sqm_local", "price_per_sqm_usd", "transaction_type", "payment_method",
     "buyer_nationality", "country_code", "currency_code", "dwh_insert_date",
 ]
+
+
+def _table(fields) -> T.StructType:
+    """Fields as (name, type, nullable)."""
+    return T.StructType([T.StructField(n, t, nullable) for n, t, nullable in fields])
+
+
+DIM_PROPERTY = _table([
+    ("property_key", L, False), ("property_id", L, False), ("property_type", S, False),
+    ("city", S, False), ("country_code", S, False), ("size_sqm", D, True), ("bedrooms", SH, True),
+    ("bathrooms", SH, True), ("floor_number", SH, True), ("year_built", SH, True),
+    ("amenities", S, True), ("listing_date", DT, True), ("status", S, True),
+    ("dwh_insert_date", TS, True), ("dwh_update_date", TS, True), ("is_active", B, True),
+])
+DIM_AGENT = _table([
+    ("agent_key", L, False), ("agent_id", L, False), ("agent_name", S, False), ("agency", S, True),
+    ("specialization", S, True), ("country", S, True), ("phone", S, True), ("email", S, True),
+    ("hire_date", DT, True), ("active", B, False), ("experience_years", SH, True),
+    ("dwh_insert_date", TS, True), ("dwh_update_date", TS, True),
+])
+DIM_LOCATION = _table([
+    ("location_key", L, False), ("city", S, False), ("country_code", S, False),
+    ("country_name", S, True), ("region", S, True), ("dwh_insert_date", TS, True),
+])
+DIM_CURRENCY = _table([
+    ("currency_key", L, False), ("currency_code", S, False), ("currency_name", S, True),
+    ("country_name", S, True), ("rate_to_usd", D, False), ("effective_date", DT, False),
+    ("dwh_insert_date", TS, True),
+])

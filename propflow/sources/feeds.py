@@ -72,3 +72,22 @@ def feed_from_delimited(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     j = numbered.join(first, "source_file")
     return j.select(*columns, "source_file",
                     (F.col("_n") - F.col("_first") + 2).alias("line_no"), "landed_at")
+
+
+def read_rates_json(spark: SparkSession, path: str) -> DataFrame:
+    """Landed exchange-rate fetches: JSON lines of base, date and a map of rates.
+
+    Gives the rate_feed shape, with ``source_file`` from the file name and
+    ``fetched_at`` from the file's modification time when the line has none.
+    """
+    schema = T.StructType([
+        T.StructField("base", T.StringType()), T.StructField("date", T.StringType()),
+        T.StructField("rates", T.MapType(T.StringType(), T.DoubleType())),
+        T.StructField("fetched_at", T.TimestampNTZType()),
+    ])
+    df = spark.read.schema(schema).json(path)
+    return df.select(
+        "base", "date", "rates",
+        F.coalesce(F.col("fetched_at"),
+                   F.col("_metadata.file_modification_time").cast("timestamp_ntz")).alias("fetched_at"),
+        F.col("_metadata.file_name").alias("source_file"))

@@ -93,21 +93,32 @@ class Store:
                 out.append(int(n[:-5]))
         return sorted(out)
 
-    def current_path(self, name: str) -> str | None:
+    def _current(self, name: str) -> dict | None:
         commits = self._commits(name)
         if not commits:
             return None
-        body = json.loads(self.fs.read_text(f"{self._table(name)}/_commits/{commits[-1]:010d}.json"))
-        return body["path"]
+        return json.loads(self.fs.read_text(f"{self._table(name)}/_commits/{commits[-1]:010d}.json"))
+
+    def current_paths(self, name: str) -> list[str]:
+        body = self._current(name)
+        if body is None:
+            return []
+        return body.get("paths") or [body["path"]]
+
+    def current_path(self, name: str) -> str | None:
+        """The folder of the current version (its first part for appended tables)."""
+        paths = self.current_paths(name)
+        return paths[0] if paths else None
 
     def exists(self, name: str) -> bool:
-        return self.current_path(name) is not None
+        return bool(self.current_paths(name))
 
-    def read(self, name: str) -> DataFrame:
-        path = self.current_path(name)
-        if path is None:
+    def read(self, name: str, schema=None) -> DataFrame:
+        paths = self.current_paths(name)
+        if not paths:
             raise FileNotFoundError(f"table {name} has no committed version under {self.root}")
-        return self.spark.read.parquet(path)
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(*paths)
 
     def write_version(self, name: str, df: DataFrame, partition_by: Sequence[str] = (),
                       sort_within: Sequence[str] = ()) -> tuple[str, int]:
@@ -125,11 +136,13 @@ class Store:
         writer.parquet(path)
         return path, int(obs.get["rows"])
 
-    def commit(self, name: str, path: str, rows: int) -> None:
-        """Make ``path`` the current version of ``name``."""
+    def commit(self, name: str, path: str, rows: int, appended_to: list[str] | None = None) -> None:
+        """Make ``path`` (after the parts in ``appended_to``) the current version of ``name``."""
         commits = self._commits(name)
         seq = (commits[-1] + 1) if commits else 1
-        body = json.dumps({"path": path, "rows": rows, "committed_at": now_ntz().isoformat()})
+        paths = list(appended_to or []) + [path]
+        body = json.dumps({"path": paths[0], "paths": paths, "rows": rows,
+                           "committed_at": now_ntz().isoformat()})
         while not self.fs.create_text(f"{self._table(name)}/_commits/{seq:010d}.json", body):
             seq += 1
 
@@ -140,9 +153,16 @@ class Store:
         self.commit(name, path, rows)
         return rows
 
-    def ensure_empty(self, name: str, schema) -> None:
-        """Create ``name`` as an empty table of ``schema`` when it is absent."""
-        if not self.exists(name):
+    def append(self, name: str, df: DataFrame) -> int:
+        """Add ``df``'s rows as a new part; earlier parts are kept, not rewritten."""
+        previous = self.current_paths(name)
+        path, rows = self.write_version(name, df)
+        self.commit(name, path, rows, appended_to=previous)
+        return rows
+
+    def ensure_empty(self, name: str, schema, recreate: bool = False) -> None:
+        """Create ``name`` as an empty table of ``schema`` when absent (or always, to recreate)."""
+        if recreate or not self.exists(name):
             self.replace(name, self.spark.createDataFrame([], schema))
 
     def marker(self, name: str) -> str:

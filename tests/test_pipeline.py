@@ -189,3 +189,25 @@ def test_queries_on_odd_tables_fail_only_where_the_rules_say(spark):
     assert Q.stage_listings(spark, odd).count() == spark.read.parquet(f"{odd}/listing_feed.parquet").count()
     with pytest.raises(LoadFailed):
         Q.build_fact_sales(spark, odd)
+
+
+def test_without_dedupe_a_deal_matches_every_listing_line(spark, tiny):
+    from propflow.plans import facts
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="run-"))
+    load_staging(spark, tiny, wh)
+    load_warehouse(spark, tiny, wh)
+    tagged = facts.tag_deals(wh.table("stg_transactions"), wh.table("stg_listings"),
+                             wh.table("dim_property"), wh.table("dim_location"), dedupe=False)
+    loaded = tagged.filter(F.col("reject_reason").isNull())
+    # property 1001 has two listing lines, so each of its two loaded deals counts twice
+    assert loaded.filter(F.col("property_id") == 1001).count() == 4
+
+
+def test_table_append_keeps_earlier_parts(spark):
+    from propflow.sources.tables import Store
+    store = Store(spark, tempfile.mkdtemp(prefix="run-"))
+    store.replace("t", spark.range(2))
+    store.append("t", spark.range(3))
+    assert store.read("t").count() == 5
+    store.ensure_empty("t", "id long", recreate=True)
+    assert store.read("t").count() == 0
