@@ -343,10 +343,16 @@ def unmapped_category_values(dim_property: DataFrame, clean_deals: DataFrame) ->
             .unionByName(unmapped(clean_deals, "payment_method")))
 
 
-def approx_distinct_properties_per_agent(fact: DataFrame) -> DataFrame:
+def approx_distinct_properties_per_agent(fact: DataFrame, lg_config_k: int = 16) -> DataFrame:
+    """Distinct properties per agent and year from mergeable HLL sketches.
+
+    The sketches keep exact coupon lists while a group is small and switch
+    to a 2^16-register HLL (about 0.4% relative error) once it is large, so
+    small groups come out exact and large ones stay far inside 5%.
+    """
     per = fact.groupBy("agent_id", _year(fact).alias("year_number")).agg(
         F.count(F.lit(1)).alias("deals"),
-        F.approx_count_distinct("property_id", 0.01).alias("_approx"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("property_id", lg_config_k)).alias("_approx"))
     return per.select("agent_id", "year_number", "deals",
                       F.least(F.col("_approx"), F.col("deals")).alias("approx_properties"))
 
