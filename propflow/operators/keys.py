@@ -36,7 +36,7 @@ def assign_keys(
     """Add ``key`` numbering rows ``start, start+1, ...`` in ``order``.
 
     ``order`` must be total up to rows that are interchangeable (identical
-    rows).  ``buckets`` are expressions that never decrease along ``order``;
+    rows).  ``buckets`` are non-NULL expressions that never decrease along ``order``;
     rows of one bucket are numbered in one task, so buckets should hold a
     bounded number of rows.  Without buckets, all rows form one bucket,
     which is only right for tables of bounded size (calendars, locations).
@@ -44,7 +44,11 @@ def assign_keys(
     order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
     bucket_exprs = list(buckets) if buckets else [F.lit(0)]
     names = [f"_kb{i}" for i in range(len(bucket_exprs))]
-    tagged = df.withColumns(dict(zip(names, bucket_exprs)))
+    # Buckets are never NULL (a NULL fails loudly), so the offset join is a
+    # plain equi-join on the window's own partitioning: no second shuffle.
+    tagged = df.withColumns({
+        n: F.coalesce(e, F.raise_error(F.lit("assign_keys: bucket value is NULL")))
+        for n, e in zip(names, bucket_exprs)})
 
     counts = tagged.groupBy(*names).agg(F.count(F.lit(1)).alias("_kn"))
     before = Window.orderBy(*[F.col(n).asc_nulls_first() for n in names]).rowsBetween(
@@ -56,12 +60,8 @@ def assign_keys(
 
     within = Window.partitionBy(*names).orderBy(*order_cols)
     numbered = tagged.withColumn("_krn", F.row_number().over(within))
-    cond = None
-    for n in names:
-        c = numbered[n].eqNullSafe(offsets[n])
-        cond = c if cond is None else cond & c
-    joined = numbered.join(offsets, cond, "inner")
+    joined = numbered.join(offsets, names, "inner")
     out = joined.withColumn(
         key, (F.col("_koff") + F.col("_krn") + F.lit(start - 1)).cast("long")
     )
-    return out.select(key, *[numbered[c] for c in df.columns])
+    return out.select(key, *df.columns)
