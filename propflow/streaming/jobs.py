@@ -6,7 +6,7 @@ aggregation state live in the checkpoint folder, so a stopped query
 resumes where it left off:
 
 * staging streams append each micro-batch through ``foreachBatch`` into a
-  folder named after the batch id, overwriting it on replay, so a batch
+  folder of its own and record it in a marker per batch id, so a batch
   that is re-run after a failure is never staged twice;
 * stateful streams keep their aggregates in Spark's state store (no
   watermark, so late lines still update their group) and merge each
@@ -16,6 +16,7 @@ resumes where it left off:
 from __future__ import annotations
 
 import json
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,7 +38,13 @@ def read_landing(spark: SparkSession, landing_dir: str, feed: str, files_per_bat
 
 
 class _BatchStager:
-    """foreachBatch sink: number a batch's lines after all earlier batches, write, record."""
+    """foreachBatch sink: number a batch's lines after all earlier batches, write, record.
+
+    Each attempt writes a folder of its own; a small marker file per batch
+    id names the attempt that completed and its row count.  A batch that
+    is replayed after a stop finds its marker and is skipped, and an
+    attempt cut short leaves a folder no marker names, which readers ignore.
+    """
 
     def __init__(self, spark: SparkSession, target: str, business: list[str]):
         self.spark = spark
@@ -45,15 +52,18 @@ class _BatchStager:
         self.business = business
         self.fs = _FS(spark)
 
-    def _earlier_rows(self, batch_id: int) -> int:
-        total = 0
+    def _markers(self) -> dict[int, dict]:
+        out = {}
         for name in self.fs.list_names(f"{self.target}/_batches"):
-            if name.endswith(".json") and int(name[:-5]) < batch_id:
-                total += json.loads(self.fs.read_text(f"{self.target}/_batches/{name}"))["rows"]
-        return total
+            if name.endswith(".json") and name[:-5].isdigit():
+                out[int(name[:-5])] = json.loads(self.fs.read_text(f"{self.target}/_batches/{name}"))
+        return out
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        offset = self._earlier_rows(batch_id)
+        done = self._markers()
+        if batch_id in done:
+            return
+        offset = sum(m["rows"] for b, m in done.items() if b < batch_id)
         order = ([F.col("landed_at"), F.col("source_file"), F.col("line_no")]
                  + [F.col(c).asc_nulls_first() for c in self.business])
         buckets = [F.col("landed_at"), F.col("source_file"), range_bucket("line_no", LINES_PER_BUCKET)]
@@ -63,13 +73,16 @@ class _BatchStager:
             guarded(F.col("stg_id"), guard).alias("stg_id"), *self.business,
             F.current_timestamp().cast("timestamp_ntz").alias("load_date"),
             "source_file", "line_no", "landed_at")
-        path = f"{self.target}/batch_id={batch_id}"
-        # Overwriting the batch's own folder makes a replayed batch idempotent.
-        rows.write.mode("overwrite").parquet(path)
+        path = f"{self.target}/batch-{batch_id:012d}-{uuid.uuid4().hex[:12]}"
+        rows.write.mode("errorifexists").parquet(path)
         count = self.spark.read.parquet(path).count()
-        marker = f"{self.target}/_batches/{batch_id:012d}.json"
-        if not self.fs.exists(marker):
-            self.fs.create_text(marker, json.dumps({"rows": count}))
+        self.fs.create_text(f"{self.target}/_batches/{batch_id:012d}.json",
+                            json.dumps({"rows": count, "path": path}))
+
+
+def staged_paths(spark: SparkSession, target: str) -> list[str]:
+    """The folders of the completed batches of a staging stream."""
+    return [m["path"] for _, m in sorted(_BatchStager(spark, target, [])._markers().items())]
 
 
 def stream_stage(spark: SparkSession, landing_dir: str, feed: str, target: str, checkpoint: str,
@@ -89,7 +102,8 @@ def stream_stage(spark: SparkSession, landing_dir: str, feed: str, target: str,
 
 def read_streamed_staging(spark: SparkSession, target: str, feed: str) -> DataFrame:
     business = schemas.LISTING_COLUMNS if feed == "listing_feed" else schemas.DEAL_COLUMNS
-    return spark.read.parquet(target).select("stg_id", *business, "load_date", "source_file")
+    return spark.read.parquet(*staged_paths(spark, target)).select(
+        "stg_id", *business, "load_date", "source_file")
 
 
 # ------------------------------------------------------------ stateful streams
