@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import traceback
+from pathlib import Path
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
@@ -244,8 +245,17 @@ def daily_refresh(spark: SparkSession, source_dir: str, wh: Warehouse) -> tuple[
 # A warehouse per feed folder, loaded once and then shared by every query.
 
 
+def _code_version() -> str:
+    """A digest of this library's source, so a changed library never reuses old tables."""
+    root = Path(__file__).resolve().parents[1]
+    digest = hashlib.sha1()
+    for path in sorted(root.rglob("*.py")):
+        digest.update(path.read_bytes())
+    return digest.hexdigest()[:12]
+
+
 def _fingerprint(spark: SparkSession, source_dir: str) -> str:
-    parts = [source_dir.rstrip("/")]
+    parts = [source_dir.rstrip("/"), _code_version()]
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     for name in schemas.FEEDS:

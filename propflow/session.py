@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -34,9 +35,11 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if not value:
         value = spark.sparkContext.getCheckpointDir()
     if not value and spark.sparkContext.master.startswith("local"):
-        # A single-machine session has no shared folder; take a fresh one.
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
-        value = spark.sparkContext.getCheckpointDir()
+        # A single-machine session has no shared folder: use one under the
+        # machine's temporary folder, shared by local sessions so a loaded
+        # warehouse (keyed by its input files) is reused between them.
+        value = os.path.join(tempfile.gettempdir(), "propflow-local")
+        os.makedirs(value, exist_ok=True)
     if not value:
         raise ValueError(
             "spark.checkpoint.dir is not set; point it at a shared folder "
