@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from propflow.operators.quality import check_foreign_key, check_primary_key
 
 
 def check_warehouse_keys(dim_date: DataFrame, dim_property: DataFrame, dim_agent: DataFrame,
@@ -13,32 +12,41 @@ def check_warehouse_keys(dim_date: DataFrame, dim_property: DataFrame, dim_agent
                          fact: DataFrame) -> DataFrame:
     """One row per check: primary-key uniqueness and the fact's six foreign keys.
 
-    NULL foreign keys are not violations (the currency key is NULL when no
-    rate applies).
+    All primary keys are counted in one aggregation over the union of the
+    tables' keys; all foreign keys in one pass over the fact, left-joined to
+    each dimension's distinct keys.  NULL foreign keys are not violations
+    (the currency key is NULL when no rate applies).
     """
-    def row(name: str, table: str, counted: DataFrame) -> DataFrame:
-        return counted.select(F.lit(name).alias("check_name"), F.lit(table).alias("table_name"),
-                              "violations")
-
-    parts = [
-        row("pk_dim_date", "dim_date", check_primary_key(dim_date, "date_key")),
-        row("pk_dim_property", "dim_property", check_primary_key(dim_property, "property_key")),
-        row("pk_dim_agent", "dim_agent", check_primary_key(dim_agent, "agent_key")),
-        row("pk_dim_location", "dim_location", check_primary_key(dim_location, "location_key")),
-        row("pk_dim_currency", "dim_currency", check_primary_key(dim_currency, "currency_key")),
-        row("pk_fact_sales", "fact_sales", check_primary_key(fact, "fact_id")),
-        row("fk_property_key", "fact_sales", check_foreign_key(fact, "property_key", dim_property, "property_key")),
-        row("fk_agent_key", "fact_sales", check_foreign_key(fact, "agent_key", dim_agent, "agent_key")),
-        row("fk_date_key", "fact_sales", check_foreign_key(fact, "date_key", dim_date, "date_key")),
-        row("fk_listing_date_key", "fact_sales",
-            check_foreign_key(fact, "listing_date_key", dim_date, "date_key")),
-        row("fk_location_key", "fact_sales", check_foreign_key(fact, "location_key", dim_location, "location_key")),
-        row("fk_currency_key", "fact_sales", check_foreign_key(fact, "currency_key", dim_currency, "currency_key")),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    tables = [("dim_date", dim_date, "date_key"), ("dim_property", dim_property, "property_key"),
+              ("dim_agent", dim_agent, "agent_key"), ("dim_location", dim_location, "location_key"),
+              ("dim_currency", dim_currency, "currency_key"), ("fact_sales", fact, "fact_id")]
+    keys = None
+    for name, df, key in tables:
+        part = df.select(F.lit(name).alias("table_name"), F.col(key).cast("long").alias("_k"))
+        keys = part if keys is None else keys.unionByName(part)
+    per_key = keys.groupBy("table_name", "_k").agg(F.count(F.lit(1)).alias("_n"))
+    bad = F.when(F.col("_k").isNull() | (F.col("_n") > 1), F.col("_n")).otherwise(F.lit(0))
+    pk = per_key.groupBy("table_name").agg(F.sum(bad).cast("long").alias("violations"))
+    names = [name for name, _, _ in tables]
+    pk_rows = (F.broadcast(fact.sparkSession.createDataFrame([(n,) for n in names], "table_name string"))
+               .join(pk, "table_name", "left")
+               .select(F.concat(F.lit("pk_"), F.col("table_name")).alias("check_name"), "table_name",
+                       F.coalesce("violations", F.lit(0)).cast("long").alias("violations")))
+
+    fks = [("property_key", dim_property, "property_key"), ("agent_key", dim_agent, "agent_key"),
+           ("date_key", dim_date, "date_key"), ("listing_date_key", dim_date, "date_key"),
+           ("location_key", dim_location, "location_key"), ("currency_key", dim_currency, "currency_key")]
+    rows = fact.select(*[c for c, _, _ in fks])
+    for col, parent, key in fks:
+        rows = rows.join(parent.select(F.col(key).alias(f"_p_{col}"), F.lit(True).alias(f"_m_{col}"))
+                         .dropDuplicates([f"_p_{col}"]),
+                         rows[col] == F.col(f"_p_{col}"), "left")
+    counts = rows.agg(*[F.count(F.when(F.col(c).isNotNull() & F.col(f"_m_{c}").isNull(), 1)).alias(c)
+                        for c, _, _ in fks])
+    fk_rows = counts.select(F.explode(F.array(*[
+        F.struct(F.lit(f"fk_{c}").alias("check_name"), F.lit("fact_sales").alias("table_name"),
+                 F.col(c).cast("long").alias("violations")) for c, _, _ in fks])).alias("_c")).select("_c.*")
+    return pk_rows.unionByName(fk_rows)
 
 
 def reconcile(flow: str, staged: DataFrame, loaded: DataFrame, rejected: DataFrame) -> DataFrame:
