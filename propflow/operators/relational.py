@@ -1,4 +1,4 @@
-"""Relational building blocks: first row per key, lookups, anti-joins.
+"""Relational building blocks: first row per key and dimension lookups.
 
 Hot keys are expected (one property or agent may own a large share of
 rows), so "first row per key" is an aggregation rather than a window: the
@@ -9,26 +9,11 @@ shuffle, so a hot key never lands whole in one task.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def first_ids_per_key(df: DataFrame, keys: Sequence[str], order_col: str,
-                      alias: str = "_first_id") -> DataFrame:
-    """One row per key with the smallest ``order_col`` (a unique row id)."""
-    return df.groupBy(*keys).agg(F.min(order_col).alias(alias))
-
-
-def last_per_key(df: DataFrame, keys: Sequence[str], order: Column,
-                 values: Sequence[str]) -> DataFrame:
-    """Values of the row with the greatest ``order`` per key (``max_by``)."""
-    packed = F.struct(*[F.col(v) for v in values])
-    agg = df.groupBy(*keys).agg(F.max_by(packed, order).alias("_last"))
-    return agg.select(*keys, *[F.col(f"_last.{v}").alias(v) for v in values])
-
-
 def first_per_key(df: DataFrame, keys: Sequence[str], order: Column,
                   values: Sequence[str]) -> DataFrame:
     """Values of the row with the smallest ``order`` per key (``min_by``)."""
@@ -45,13 +30,8 @@ def lowest_key_per_natural_key(dim: DataFrame, natural: Sequence[str], key: str)
     return dim.groupBy(*natural).agg(F.min(key).alias(key))
 
 
-class Split(NamedTuple):
-    matched: DataFrame
-    unmatched: DataFrame
-
-
 def lookup(df: DataFrame, dim: DataFrame, on: dict[str, str] | Sequence[str],
-           take: Sequence[str], key: str | None = None) -> DataFrame:
+           take: Sequence[str]) -> DataFrame:
     """Left-join ``take`` columns of ``dim`` on ``on`` (row column -> dim column).
 
     The dimension must be unique on its join columns (see
@@ -67,12 +47,3 @@ def lookup(df: DataFrame, dim: DataFrame, on: dict[str, str] | Sequence[str],
         cond = c if cond is None else cond & c
     out = df.join(renamed, cond, "left")
     return out.drop(*[f"_lk_{i}" for i in range(len(pairs))])
-
-
-def split_on_null(df: DataFrame, column: str) -> Split:
-    return Split(df.filter(F.col(column).isNotNull()), df.filter(F.col(column).isNull()))
-
-
-def orphans(child: DataFrame, parent: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Rows of ``child`` without a parent row (left anti-join)."""
-    return child.join(parent.select(*on).distinct(), list(on), "left_anti")

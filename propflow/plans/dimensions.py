@@ -8,7 +8,6 @@ stops the load when the dimension is written, not before.
 from __future__ import annotations
 
 import datetime as _dt
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -52,11 +51,6 @@ def build_dim_date(spark: SparkSession, start: _dt.date = CALENDAR_START,
     ).select(*schemas.DIM_DATE_COLUMNS)
 
 
-class PropertyBuild(NamedTuple):
-    dim: DataFrame
-    rejects: DataFrame
-
-
 def tag_listing_lines(stg_listings: DataFrame) -> DataFrame:
     """Every staged listing line with ``reject_reason`` (NULL when it is used).
 

@@ -19,12 +19,9 @@ from propflow import schemas
 from propflow.functions import cleanse as C
 from propflow.operators.keys import assign_keys, range_bucket
 from propflow.operators.quality import first_failure
-from propflow.operators.relational import first_per_key, lowest_key_per_natural_key
+from propflow.operators.relational import first_per_key, lookup, lowest_key_per_natural_key
 from propflow.plans.dimensions import CALENDAR_END, CALENDAR_START
 
-FACT_REASONS = ["missing_key", "orphan", "invalid", "no_property", "no_location"]
-
-
 CLEAN_DEAL_COLUMNS = [
     "stg_id", "transaction_id", "property_id", "agent_id", "transaction_type", "sale_price_local",
     "currency_code", "commission_pct", "commission_amount", "transaction_date",
@@ -88,10 +85,7 @@ def tag_deals(stg_deals: DataFrame, stg_listings: DataFrame, dim_property: DataF
     listing_side = first_listing_lines(stg_listings, dedupe).join(
         dim_property.select("property_id", "property_key"), "property_id", "left")
     j = deals.join(listing_side.withColumn("_has_listing", F.lit(True)), "property_id", "left")
-    loc = dim_location.select(F.col("city").alias("_lc"), F.col("country_code").alias("_lcc"),
-                              "location_key")
-    j = j.join(loc, (j["listing_city"] == loc["_lc"]) & (j["country_code"] == loc["_lcc"]), "left") \
-        .drop("_lc", "_lcc")
+    j = lookup(j, dim_location, {"listing_city": "city", "country_code": "country_code"}, ["location_key"])
     rules = [
         ("missing_key", F.col("transaction_id").isNotNull() & F.col("property_id").isNotNull()
          & ~F.col("_date_blank")),
@@ -117,7 +111,7 @@ def build_fact_sales(tagged: DataFrame, dim_agent: DataFrame, run_ts) -> DataFra
     """
     loaded = tagged.filter(F.col("reject_reason").isNull())
     agents = lowest_key_per_natural_key(dim_agent, ["agent_id"], "agent_key")
-    j = loaded.join(agents, "agent_id", "left")
+    j = lookup(loaded, agents, ["agent_id"], ["agent_key"])
     tdate = F.col("transaction_date")
     in_calendar = (tdate >= F.lit(CALENDAR_START)) & (tdate <= F.lit(CALENDAR_END))
     ldate = F.col("listing_date")
@@ -145,11 +139,6 @@ def build_fact_sales(tagged: DataFrame, dim_agent: DataFrame, run_ts) -> DataFra
     return keyed.select(*schemas.FACT_COLUMNS, "stg_id")
 
 
-def fact_partition_columns(fact: DataFrame) -> DataFrame:
-    """Adds the storage partition columns: transaction year and country code."""
-    return fact.withColumn("txn_year", (F.col("date_key") / 10000).cast("int"))
-
-
 def usd_rate_days(dim_currency: DataFrame) -> DataFrame:
     """The rate in force on each calendar day, per currency.
 

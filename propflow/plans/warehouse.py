@@ -28,8 +28,6 @@ from propflow.sources.feeds import read_feed
 from propflow.sources.tables import LoadLog, Store, now_ntz
 
 STAGING_TABLES = ["stg_listings", "stg_transactions", "stg_agents", "stg_currency"]
-WAREHOUSE_TABLES = ["dim_date", "dim_property", "dim_agent", "dim_location", "dim_currency",
-                    "fact_sales"]
 
 FACT_SCHEMA = T.StructType(
     [T.StructField(n, t, True) for n, t in [

@@ -99,3 +99,33 @@ def test_upsert_scd1_keeps_keys_and_moves_update_date_only_on_change(spark):
     assert (out[5].sk, out[5].dwh_insert_date) == (3, t1)
     again = upsert_scd1(spark.createDataFrame(list(out.values())), incoming, "nk", "sk", ["a"], t1)
     assert sorted(tuple(r) for r in again.collect()) == sorted(tuple(r) for r in out.values())
+
+
+def test_lookup_never_multiplies_rows_and_null_keys_never_match(spark):
+    from propflow.operators.relational import lookup, lowest_key_per_natural_key
+    dim = spark.createDataFrame([(1, "a"), (2, "a"), (3, "b"), (4, None)], "k long, nat string")
+    rows = spark.createDataFrame([("a",), ("b",), ("c",), (None,)], "nat string")
+    out = lookup(rows, lowest_key_per_natural_key(dim, ["nat"], "k"), ["nat"], ["k"]).collect()
+    assert sorted((r.nat or "", r.k or 0) for r in out) == [("", 0), ("a", 1), ("b", 3), ("c", 0)]
+
+
+def test_split_valid_and_require_present(spark):
+    from propflow.operators.quality import require_present, split_valid
+    df = spark.createDataFrame([("x", 1), (" ", 2), (None, 3), ("y", -1)], "s string, n int")
+    assert [r.n for r in require_present(df, not_blank=["s"]).collect()] == [1, -1]
+    checked = split_valid(df, [("blank", F.trim("s") != ""), ("negative", F.col("n") > 0)])
+    assert [r.n for r in checked.valid.collect()] == [1]
+    assert sorted((r.n, r.reject_reason) for r in checked.invalid.collect()) == [
+        (-1, "negative"), (2, "blank"), (3, "blank")]
+
+
+def test_conform_casts_and_enforces_not_null(spark):
+    from pyspark.errors import PySparkException
+    from pyspark.sql import types as T
+    from propflow.operators.quality import conform
+    schema = T.StructType([T.StructField("k", T.LongType(), False), T.StructField("v", T.ShortType(), True)])
+    ok = conform(spark.createDataFrame([(1, 7, "x")], "k int, v int, extra string"), schema, "t")
+    assert [(f.name, f.dataType) for f in ok.schema] == [(f.name, f.dataType) for f in schema]
+    assert ok.first() == (1, 7)
+    with pytest.raises(PySparkException):
+        conform(spark.createDataFrame([(None, 7)], "k int, v int"), schema, "t").collect()
