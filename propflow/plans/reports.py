@@ -372,3 +372,22 @@ def rental_yield_by_city(fact: DataFrame, dim_location: DataFrame, dim_property:
          / F.sum(F.when(t == "Sale", F.col("size_sqm")))).alias("sale_per_sqm"))
     return per.filter((F.col("rents") > 0) & (F.col("sales") > 0)).withColumn(
         "gross_yield_pct", F.col("rent_per_sqm") / F.col("sale_per_sqm") * 100)
+
+
+def reject_summary(rejects: DataFrame, staged: DataFrame, flow: str) -> DataFrame:
+    """Rejected lines per reason, landing month and feed country, for data-quality tracking.
+
+    ``rejects`` holds stg_id and reject_reason; ``staged`` the staged lines
+    (for their landing time and raw country code).  ``share`` is the reason's
+    part of all lines staged in that landing month.
+    """
+    month = F.date_format("landed_at", "yyyy-MM")
+    lines = staged.select("stg_id", month.alias("landed_month"),
+                          C.upper_code("country_code").alias("country_code"))
+    per_month = lines.groupBy("landed_month").agg(F.count(F.lit(1)).alias("_staged"))
+    j = rejects.select("stg_id", "reject_reason").join(lines, "stg_id")
+    per = j.groupBy("landed_month", "country_code", "reject_reason").agg(
+        F.count(F.lit(1)).alias("lines"))
+    return per.join(per_month, "landed_month").select(
+        F.lit(flow).alias("flow"), "landed_month", "country_code", "reject_reason", "lines",
+        (F.col("lines") / F.col("_staged")).alias("share"))

@@ -857,6 +857,27 @@ GROUP BY property_id
 """
 
 
+REJECT_SUMMARY_SQL = WAREHOUSE_CTES + """
+, rej AS (
+  SELECT 'listings' AS flow, l.stg_id, l.reject_reason, strftime(s.landed_at, '%Y-%m') AS landed_month,
+         upper(trim(s.country_code)) AS country_code
+  FROM listing_tagged l JOIN stg_listings s ON l.stg_id = s.stg_id WHERE l.reject_reason IS NOT NULL
+  UNION ALL
+  SELECT 'deals', d.stg_id, d.reject_reason, strftime(s.landed_at, '%Y-%m'), upper(trim(s.country_code))
+  FROM deal_tagged d JOIN stg_transactions s ON d.stg_id = s.stg_id WHERE d.reject_reason IS NOT NULL
+), staged AS (
+  SELECT 'listings' AS flow, strftime(landed_at, '%Y-%m') AS landed_month, count(*) AS n
+  FROM stg_listings GROUP BY ALL
+  UNION ALL
+  SELECT 'deals', strftime(landed_at, '%Y-%m'), count(*) FROM stg_transactions GROUP BY ALL
+)
+SELECT r.flow, r.landed_month, r.country_code, r.reject_reason, count(*) AS lines,
+       count(*) / any_value(s.n) AS share
+FROM rej r JOIN staged s ON r.flow = s.flow AND r.landed_month = s.landed_month
+GROUP BY r.flow, r.landed_month, r.country_code, r.reject_reason
+"""
+
+
 ORACLES = {
     "stage_listings": STAGE_LISTINGS_SQL,
     "stage_deals": STAGE_DEALS_SQL,
@@ -911,6 +932,7 @@ ORACLES = {
     "listing_inventory_by_status": LISTING_INVENTORY_BY_STATUS_SQL,
     "upsert_dim_agent_scd1": UPSERT_DIM_AGENT_SCD1_SQL,
     "agent_roster_changes": AGENT_ROSTER_CHANGES_SQL,
+    "reject_summary": REJECT_SUMMARY_SQL,
 }
 
 # Final results of the streaming queries, once every landed file is read.

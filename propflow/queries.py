@@ -433,3 +433,11 @@ def sale_price_valuation(spark: SparkSession, source_dir: str) -> DataFrame:
     model = valuation.fit(train)
     listed = valuation.listed_properties(history.property_scd1(wh.table("stg_listings")))
     return valuation.estimate(model, listed)
+
+
+def reject_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rejected listing and deal lines per reason, landing month and country."""
+    wh = _wh(spark, source_dir)
+    return (reports.reject_summary(wh.table("property_rejects"), wh.table("stg_listings"), "listings")
+            .unionByName(reports.reject_summary(wh.table("fact_rejects"), wh.table("stg_transactions"),
+                                                "deals")))
