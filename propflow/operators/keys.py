@@ -15,6 +15,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Default width of a numeric key range held by one bucket.
 DEFAULT_RANGE = 1 << 13
@@ -36,24 +37,30 @@ def assign_keys(
     """Add ``key`` numbering rows ``start, start+1, ...`` in ``order``.
 
     ``order`` must be total up to rows that are interchangeable (identical
-    rows).  ``buckets`` are non-NULL expressions that never decrease along ``order``;
+    rows).  ``buckets`` are expressions that never decrease along ``order``
+    (NULL counting as lowest);
     rows of one bucket are numbered in one task, so buckets should hold a
     bounded number of rows.  Without buckets, all rows form one bucket,
     which is only right for tables of bounded size (calendars, locations).
     """
     order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
     bucket_exprs = list(buckets) if buckets else [F.lit(0)]
-    names = [f"_kb{i}" for i in range(len(bucket_exprs))]
-    # Buckets are never NULL (a NULL fails loudly), so the offset join is a
-    # plain equi-join on the window's own partitioning: no second shuffle.
-    tagged = df.withColumns({
-        n: F.coalesce(e, F.raise_error(F.lit("assign_keys: bucket value is NULL")))
-        for n, e in zip(names, bucket_exprs)})
+    raw = [f"_kb{i}" for i in range(len(bucket_exprs))]
+    tagged = df.withColumns(dict(zip(raw, bucket_exprs)))
+    # Each bucket becomes a never-NULL pair (is-NULL flag, value or a typed
+    # default), so the offset join is a plain equi-join on the window's own
+    # partitioning (no second shuffle) and NULL buckets are kept, first.
+    names, bucket_order = [], []
+    pairs = {}
+    for n in raw:
+        pairs[f"{n}_null"] = F.col(n).isNull()
+        pairs[n] = F.coalesce(F.col(n), _default(tagged.schema[n].dataType))
+        names += [f"{n}_null", n]
+        bucket_order += [F.col(f"{n}_null").desc(), F.col(n).asc()]
+    tagged = tagged.withColumns(pairs)
 
     counts = tagged.groupBy(*names).agg(F.count(F.lit(1)).alias("_kn"))
-    before = Window.orderBy(*[F.col(n).asc_nulls_first() for n in names]).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
+    before = Window.orderBy(*bucket_order).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(
         *names, F.coalesce(F.sum("_kn").over(before), F.lit(0)).alias("_koff")
     )
@@ -65,3 +72,16 @@ def assign_keys(
         key, (F.col("_koff") + F.col("_krn") + F.lit(start - 1)).cast("long")
     )
     return out.select(key, *df.columns)
+
+
+def _default(dtype: T.DataType):
+    """A non-NULL stand-in of ``dtype`` for NULL bucket values."""
+    if isinstance(dtype, (T.IntegralType, T.FractionalType)):
+        return F.lit(0).cast(dtype)
+    if isinstance(dtype, T.StringType):
+        return F.lit("")
+    if isinstance(dtype, T.BooleanType):
+        return F.lit(False)
+    if isinstance(dtype, (T.DateType, T.TimestampType, T.TimestampNTZType)):
+        return F.lit("1970-01-01").cast(dtype)
+    raise TypeError(f"assign_keys: unsupported bucket type {dtype}")

@@ -9,8 +9,9 @@ resumes where it left off:
   folder of its own and record it in a marker per batch id, so a batch
   that is re-run after a failure is never staged twice;
 * stateful streams keep their aggregates in Spark's state store (no
-  watermark, so late lines still update their group) and merge each
-  batch's updated groups into a versioned result table.
+  watermark, so late lines still update their group) and append each
+  batch's updated groups to a result table that readers reduce to the
+  latest row per group.
 """
 
 from __future__ import annotations
@@ -110,22 +111,33 @@ def read_streamed_staging(spark: SparkSession, target: str, feed: str) -> DataFr
 
 
 class _MergeByKey:
-    """foreachBatch sink: merge a batch's updated groups into a versioned table."""
+    """foreachBatch sink: append a batch's updated groups; compact now and then.
 
-    def __init__(self, spark: SparkSession, root: str, name: str, keys: list[str]):
+    Each batch adds its updated rows, tagged with the batch id, as a new
+    part (cost proportional to the update, not to the state).  Readers keep
+    the row of the highest batch per key.  Every ``compact_every`` batches
+    the parts are reduced to one version.  A replayed batch writes the same
+    rows again with the same batch id, which the reduction absorbs.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, name: str, keys: list[str], compact_every: int = 50):
         self.store = Store(spark, root)
         self.name = name
         self.keys = keys
+        self.compact_every = compact_every
 
     def __call__(self, updates: DataFrame, batch_id: int) -> None:
-        if self.store.exists(self.name):
-            current = self.store.read(self.name)
-            kept = current.join(updates.select(*self.keys), [current[k].eqNullSafe(updates[k])
-                                                              for k in self.keys], "left_anti")
-            merged = kept.unionByName(updates)
-        else:
-            merged = updates
-        self.store.replace(self.name, merged)
+        self.store.append(self.name, updates.withColumn("_batch", F.lit(batch_id).cast("long")))
+        if batch_id and batch_id % self.compact_every == 0:
+            self.store.replace(self.name, latest_rows(self.store.read(self.name), self.keys))
+
+
+def latest_rows(parts: DataFrame, keys: list[str]) -> DataFrame:
+    """The row of the highest ``_batch`` per key."""
+    values = [c for c in parts.columns if c not in keys]
+    packed = F.struct(*[F.col(c) for c in values])
+    agg = parts.groupBy(*keys).agg(F.max_by(packed, F.col("_batch")).alias("_r"))
+    return agg.select(*keys, *[F.col(f"_r.{c}").alias(c) for c in values])
 
 
 def _start(df: DataFrame, sink, checkpoint: str, available_now: bool):
@@ -194,7 +206,8 @@ def run_stateful(spark: SparkSession, name: str, landing_dir: str, out_root: str
 
 
 def read_stateful(spark: SparkSession, name: str, out_root: str) -> DataFrame:
-    df = Store(spark, out_root).read(name)
+    keys = STATEFUL[name][2]
+    df = latest_rows(Store(spark, out_root).read(name), keys).drop("_batch")
     if name == "monthly_deal_totals":
         df = df.select("year_month", "country_code", "transaction_type", "lines", "total_value",
                        F.coalesce("_commission", F.lit(0.0)).alias("total_commission"), "late_lines")

@@ -25,6 +25,12 @@ def test_assign_keys_is_consecutive_in_order_across_buckets(spark):
     assert [k for _, k in got] == list(range(11, 11 + len(ids)))
 
 
+def test_assign_keys_keeps_null_buckets_first(spark):
+    df = spark.createDataFrame([(5,), (None,), (1,), (None,)], "id long")
+    keyed = assign_keys(df, "k", [F.col("id").asc_nulls_first()], [range_bucket("id", 2)])
+    assert sorted((r.k, r.id) for r in keyed.collect()) == [(1, None), (2, None), (3, 1), (4, 5)]
+
+
 def test_assign_keys_numbers_identical_rows_distinctly(spark):
     df = spark.createDataFrame([(1, "a"), (1, "a"), (0, "b")], "id long, v string")
     keyed = assign_keys(df, "k", [F.col("id"), F.col("v")])
