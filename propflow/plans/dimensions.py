@@ -186,7 +186,7 @@ def build_dim_currency(stg_currency: DataFrame, currency_ref: DataFrame, run_ts)
     """One USD rate per currency and effective date, latest fetch winning.
 
     Bounded by currencies x calendar days, so small; currency names come
-    from the reference list, which is broadcast (it lists ISO currencies).
+    from the currency list, which is broadcast (it lists ISO currencies).
     """
     rates = counting_rates(stg_currency)
     best = rates.groupBy("currency_code", "effective_date").agg(

@@ -66,7 +66,7 @@ class Warehouse:
         return self.store.read(name)
 
     def fact(self) -> DataFrame:
-        """The fact with its contract columns plus the ``stg_id`` lineage column."""
+        """The fact with its declared columns plus the ``stg_id`` lineage column."""
         return self.table("fact_sales").select(*schemas.FACT_COLUMNS, "stg_id")
 
 

@@ -848,7 +848,7 @@ GROUP BY r.flow, r.landed_month, r.country_code, r.reject_reason
 """
 
 
-ORACLES = {
+RESULT_SQL = {
     "stage_listings": STAGE_LISTINGS_SQL,
     "stage_deals": STAGE_DEALS_SQL,
     "stage_agents": STAGE_AGENTS_SQL,
