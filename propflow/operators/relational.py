@@ -47,3 +47,35 @@ def lookup(df: DataFrame, dim: DataFrame, on: dict[str, str] | Sequence[str],
         cond = c if cond is None else cond & c
     out = df.join(renamed, cond, "left")
     return out.drop(*[f"_lk_{i}" for i in range(len(pairs))])
+
+
+def hot_keys(df: DataFrame, key: str, min_share: float = 1e-3) -> list:
+    """Keys holding at least ``min_share`` of ``df``'s rows (so at most 1 / min_share keys)."""
+    counts = df.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    # One number, then only the keys above the share reach the driver.
+    total = counts.agg(F.sum("_n").alias("t")).first()["t"] or 0
+    limit = max(int(total * min_share), 1)
+    return [r[key] for r in counts.filter(F.col("_n") >= limit)
+            .orderBy(F.col("_n").desc()).limit(int(1 / min_share)).collect()]
+
+
+def split_hot_join(big: DataFrame, small: DataFrame, key: str, how: str = "left",
+                   min_share: float = 1e-3) -> DataFrame:
+    """Join ``big`` to ``small`` (unique on ``key``), sending hot keys through a broadcast.
+
+    Rows of keys that hold at least ``min_share`` of ``big`` are joined to
+    the matching ``small`` rows by broadcast (at most 1 / min_share rows,
+    since ``small`` is unique on the key); all other rows take the ordinary
+    shuffle join, so no single task receives a hot key's rows.
+    """
+    return join_with_hot_keys(big, small, key, hot_keys(big, key, min_share), how)
+
+
+def join_with_hot_keys(big: DataFrame, small: DataFrame, key: str, hot: list, how: str = "inner") -> DataFrame:
+    """``split_hot_join`` with the hot keys already known (for example stored by the load)."""
+    if not hot:
+        return big.join(small, key, how)
+    is_hot = F.col(key).isin(hot)
+    hot_part = big.filter(is_hot).join(F.broadcast(small.filter(is_hot)), key, how)
+    cold_part = big.filter(~is_hot | F.col(key).isNull()).join(small, key, how)
+    return hot_part.unionByName(cold_part)

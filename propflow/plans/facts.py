@@ -19,7 +19,9 @@ from propflow import schemas
 from propflow.functions import cleanse as C
 from propflow.operators.keys import assign_keys, range_bucket
 from propflow.operators.quality import first_failure
-from propflow.operators.relational import first_per_key, lookup, lowest_key_per_natural_key
+from propflow.operators.relational import (
+    first_per_key, lookup, lowest_key_per_natural_key, split_hot_join,
+)
 from propflow.plans.dimensions import CALENDAR_END, CALENDAR_START
 
 CLEAN_DEAL_COLUMNS = [
@@ -84,7 +86,12 @@ def tag_deals(stg_deals: DataFrame, stg_listings: DataFrame, dim_property: DataF
     deals = typed_deals(stg_deals)
     listing_side = first_listing_lines(stg_listings, dedupe).join(
         dim_property.select("property_id", "property_key"), "property_id", "left")
-    j = deals.join(listing_side.withColumn("_has_listing", F.lit(True)), "property_id", "left")
+    listing_side = listing_side.withColumn("_has_listing", F.lit(True))
+    if dedupe:
+        # One listing row per property: hot properties go through a broadcast.
+        j = split_hot_join(deals, listing_side, "property_id", "left")
+    else:
+        j = deals.join(listing_side, "property_id", "left")
     j = lookup(j, dim_location, {"listing_city": "city", "country_code": "country_code"}, ["location_key"])
     rules = [
         ("missing_key", F.col("transaction_id").isNotNull() & F.col("property_id").isNotNull()

@@ -4,8 +4,10 @@ Each mart is a star join of the fact to one to four dimensions followed by
 a grouped aggregate (or, for the dashboard, a wide select).  The location,
 date and agent dimensions are small enough for Spark to broadcast by its
 own size check; the property dimension grows with the data and is joined
-by shuffle.  All aggregates are partial-then-final, so hot groups are
-pre-aggregated in every task before the shuffle.
+by shuffle, except for the few properties the load found holding a large
+share of the fact, which are joined by broadcast.  All aggregates are
+partial-then-final, so hot groups are pre-aggregated in every task before
+the shuffle.
 """
 
 from __future__ import annotations
@@ -14,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from propflow.functions.aggregates import avg_int, count_where
+from propflow.operators.relational import join_with_hot_keys
 
 MART_NAMES = ["sales_by_location", "sales_by_property_type", "agent_performance",
               "monthly_trends", "buyer_analysis", "full_dashboard"]
@@ -33,10 +36,11 @@ def sales_by_location(fact: DataFrame, dim_location: DataFrame) -> DataFrame:
     )
 
 
-def sales_by_property_type(fact: DataFrame, dim_property: DataFrame, dim_location: DataFrame) -> DataFrame:
+def sales_by_property_type(fact: DataFrame, dim_property: DataFrame, dim_location: DataFrame,
+                           hot: list = ()) -> DataFrame:
     prop = dim_property.select("property_key", "property_type", F.col("bedrooms").alias("_bedrooms"))
     loc = dim_location.select("location_key", "country_name")
-    j = fact.join(prop, "property_key").join(loc, "location_key")
+    j = join_with_hot_keys(fact, prop, "property_key", list(hot)).join(loc, "location_key")
     return j.groupBy("property_type", "country_name", "transaction_type").agg(
         F.count(F.lit(1)).alias("total_transactions"),
         F.avg("sale_price_local").alias("avg_price"),
@@ -81,11 +85,12 @@ def monthly_trends(fact: DataFrame, dim_date: DataFrame, dim_location: DataFrame
     )
 
 
-def buyer_analysis(fact: DataFrame, dim_location: DataFrame, dim_property: DataFrame) -> DataFrame:
+def buyer_analysis(fact: DataFrame, dim_location: DataFrame, dim_property: DataFrame,
+                   hot: list = ()) -> DataFrame:
     known = fact.filter(F.col("buyer_nationality").isNotNull() & (F.trim("buyer_nationality") != ""))
     loc = dim_location.select("location_key", "country_name", "region")
     prop = dim_property.select("property_key", "property_type")
-    j = known.join(loc, "location_key").join(prop, "property_key")
+    j = join_with_hot_keys(known.join(loc, "location_key"), prop, "property_key", list(hot))
     return j.groupBy("buyer_nationality", "payment_method", "country_name", "region",
                      "property_type", "transaction_type").agg(
         F.count(F.lit(1)).alias("total_transactions"),
@@ -96,7 +101,7 @@ def buyer_analysis(fact: DataFrame, dim_location: DataFrame, dim_property: DataF
 
 
 def full_dashboard(fact: DataFrame, dim_property: DataFrame, dim_agent: DataFrame,
-                   dim_date: DataFrame, dim_location: DataFrame) -> DataFrame:
+                   dim_date: DataFrame, dim_location: DataFrame, hot: list = ()) -> DataFrame:
     prop = dim_property.select("property_key", F.col("property_id").alias("_pid"), "property_type",
                                "bedrooms", "bathrooms", F.col("size_sqm").alias("_size"),
                                "year_built", "status")
@@ -105,7 +110,7 @@ def full_dashboard(fact: DataFrame, dim_property: DataFrame, dim_agent: DataFram
                           "month_name", "quarter_name", "is_weekend")
     loc = dim_location.select("location_key", "city", F.col("country_code").alias("_cc"),
                               "country_name", "region")
-    j = (fact.join(prop, "property_key").join(agent, "agent_key")
+    j = (join_with_hot_keys(fact, prop, "property_key", list(hot)).join(agent, "agent_key")
          .join(cal, "date_key").join(loc, "location_key"))
     return j.select(
         "fact_id", "transaction_id", "transaction_type", "payment_method", "buyer_nationality",
@@ -123,13 +128,14 @@ def mart_frames(wh) -> dict[str, DataFrame]:
     fact = wh.fact()
     dp, da, dd, dl = (wh.table("dim_property"), wh.table("dim_agent"), wh.table("dim_date"),
                       wh.table("dim_location"))
+    hot = wh.hot_property_keys()
     return {
         "sales_by_location": sales_by_location(fact, dl),
-        "sales_by_property_type": sales_by_property_type(fact, dp, dl),
+        "sales_by_property_type": sales_by_property_type(fact, dp, dl, hot),
         "agent_performance": agent_performance(fact, da),
         "monthly_trends": monthly_trends(fact, dd, dl),
-        "buyer_analysis": buyer_analysis(fact, dl, dp),
-        "full_dashboard": full_dashboard(fact, dp, da, dd, dl),
+        "buyer_analysis": buyer_analysis(fact, dl, dp, hot),
+        "full_dashboard": full_dashboard(fact, dp, da, dd, dl, hot),
     }
 
 

@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 
 from propflow import schemas
 from propflow.operators.quality import conform
+from propflow.operators.relational import hot_keys
 from propflow.plans import checks, dimensions, facts, staging
 from propflow.session import checkpoint_dir, tune_session
 from propflow.sources.feeds import read_feed
@@ -65,6 +66,12 @@ class Warehouse:
             return self.store.read(name, FACT_SCHEMA)
         return self.store.read(name)
 
+    def hot_property_keys(self) -> list:
+        """Property keys holding a large share of the fact's rows (stored by the load)."""
+        if not self.store.exists("hot_property_keys"):
+            return []
+        return [r[0] for r in self.store.read("hot_property_keys").collect()]
+
     def fact(self) -> DataFrame:
         """The fact with its declared columns plus the ``stg_id`` lineage column."""
         return self.table("fact_sales").select(*schemas.FACT_COLUMNS, "stg_id")
@@ -200,6 +207,9 @@ def load_warehouse(spark: SparkSession, source_dir: str, wh: Warehouse, run_ts=N
             raise LoadFailed(f"fact_sales failed key checks: {bad}")
         store.commit("fact_rejects", rej_path, rej_rows)
         store.commit("fact_sales", path, rows)
+        # At most a thousand keys: the properties that marts join by broadcast.
+        hot = hot_keys(new_fact, "property_key")
+        store.replace("hot_property_keys", spark.createDataFrame([(k,) for k in hot], "property_key long"))
         return rows
 
     steps = [("dim_date", dim_date), ("dim_property", dim_property), ("dim_agent", dim_agent),

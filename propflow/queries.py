@@ -195,7 +195,8 @@ def sales_by_location(spark: SparkSession, source_dir: str) -> DataFrame:
 def sales_by_property_type(spark: SparkSession, source_dir: str) -> DataFrame:
     """Deals per property type, country and transaction type."""
     wh = _wh(spark, source_dir)
-    return marts.sales_by_property_type(wh.fact(), wh.table("dim_property"), wh.table("dim_location"))
+    return marts.sales_by_property_type(wh.fact(), wh.table("dim_property"), wh.table("dim_location"),
+                                        wh.hot_property_keys())
 
 
 def agent_performance(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -213,14 +214,15 @@ def monthly_trends(spark: SparkSession, source_dir: str) -> DataFrame:
 def buyer_analysis(spark: SparkSession, source_dir: str) -> DataFrame:
     """Deals by buyer nationality, payment method, location and property type."""
     wh = _wh(spark, source_dir)
-    return marts.buyer_analysis(wh.fact(), wh.table("dim_location"), wh.table("dim_property"))
+    return marts.buyer_analysis(wh.fact(), wh.table("dim_location"), wh.table("dim_property"),
+                                wh.hot_property_keys())
 
 
 def full_dashboard(spark: SparkSession, source_dir: str) -> DataFrame:
     """One wide row per fact for dashboards."""
     wh = _wh(spark, source_dir)
     return marts.full_dashboard(wh.fact(), wh.table("dim_property"), wh.table("dim_agent"),
-                                wh.table("dim_date"), wh.table("dim_location"))
+                                wh.table("dim_date"), wh.table("dim_location"), wh.hot_property_keys())
 
 
 def publish_marts(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -135,3 +135,14 @@ def test_conform_casts_and_enforces_not_null(spark):
     assert ok.first() == (1, 7)
     with pytest.raises(PySparkException):
         conform(spark.createDataFrame([(None, 7)], "k int, v int"), schema, "t").collect()
+
+
+def test_split_hot_join_equals_the_plain_join(spark):
+    from propflow.operators.relational import hot_keys, split_hot_join
+    rows = [(1, i) for i in range(3000)] + [(k, k) for k in range(2, 400)] + [(None, -1)]
+    big = spark.createDataFrame(rows, "k long, v long")
+    small = spark.createDataFrame([(k, f"s{k}") for k in range(1, 300)], "k long, s string")
+    assert hot_keys(big, "k", 0.01) == [1]
+    got = sorted(map(tuple, split_hot_join(big, small, "k", "left", 0.01).collect()), key=str)
+    want = sorted(map(tuple, big.join(small, "k", "left").collect()), key=str)
+    assert got == want
