@@ -107,6 +107,16 @@ def ensure_staging_tables(wh: Warehouse) -> None:
     wh.store.ensure_empty("stg_currency", schemas.STG_CURRENCY)
 
 
+def ensure_warehouse_tables(spark: SparkSession, wh: Warehouse) -> None:
+    """Create the dimension and fact tables, empty, where they are absent."""
+    wh.store.ensure_empty("dim_date", dimensions.build_dim_date(spark).schema)
+    wh.store.ensure_empty("dim_property", schemas.DIM_PROPERTY)
+    wh.store.ensure_empty("dim_agent", schemas.DIM_AGENT)
+    wh.store.ensure_empty("dim_location", schemas.DIM_LOCATION)
+    wh.store.ensure_empty("dim_currency", schemas.DIM_CURRENCY)
+    wh.store.ensure_empty("fact_sales", FACT_SCHEMA)
+
+
 def load_staging(spark: SparkSession, source_dir: str, wh: Warehouse, run_ts=None) -> tuple[list[int], bool]:
     """Refresh the four staging tables from the feeds as one logged run.
 
@@ -151,6 +161,7 @@ def load_warehouse(spark: SparkSession, source_dir: str, wh: Warehouse, run_ts=N
     first = _first_log_id(wh)
     store = wh.store
     currency_ref = read_feed(spark, source_dir, "currency_ref")
+    ensure_warehouse_tables(spark, wh)
 
     def dim_date() -> int:
         return store.replace("dim_date", dimensions.build_dim_date(spark))

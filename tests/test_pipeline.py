@@ -154,7 +154,7 @@ def test_unknown_agent_fails_the_fact_and_stops(spark, tiny):
     assert not ok and "fact_sales" in err
     statuses = [(r.table_name, r.status) for r in wh.log.rows(ids).collect()]
     assert statuses[-1] == ("fact_sales", "FAILED")
-    assert not wh.store.exists("fact_sales")
+    assert wh.table("fact_sales").count() == 0  # still the empty table made at the start
 
 
 def test_daily_refresh_twice_gives_the_same_tables(spark, tiny):
