@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import json
+import threading
 import uuid
 from collections.abc import Sequence
 
@@ -21,6 +22,9 @@ from pyspark.sql import functions as F
 from propflow import schemas
 
 
+_CREATE_LOCK = threading.Lock()
+
+
 class _FS:
     """Minimal access to the Hadoop FileSystem of a path."""
 
@@ -58,16 +62,24 @@ class _FS:
             stream.close()
 
     def create_text(self, path: str, text: str) -> bool:
-        """Create ``path`` with ``text``; False when it already exists."""
+        """Create ``path`` with ``text``; False when it already exists.
+
+        Creation is serialised inside the process: not every file system
+        makes create-if-absent atomic, and concurrent jobs of one run may
+        append log rows at the same moment.
+        """
         fs, p = self._path(path)
-        try:
-            stream = fs.create(p, False)
-        except Exception:  # the file exists (raced or replayed)
-            return False
-        try:
-            stream.write(bytearray(text.encode("utf-8")))
-        finally:
-            stream.close()
+        with _CREATE_LOCK:
+            if fs.exists(p):
+                return False
+            try:
+                stream = fs.create(p, False)
+            except Exception:  # created meanwhile by another process
+                return False
+            try:
+                stream.write(bytearray(text.encode("utf-8")))
+            finally:
+                stream.close()
         return True
 
 

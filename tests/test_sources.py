@@ -65,3 +65,13 @@ def test_store_switches_versions_only_on_commit(spark):
     b = log.append("job", "t", now_ntz(), None, None, "RUNNING")
     assert b == a + 1
     assert [r.status for r in log.rows([a, b]).collect()] == ["SUCCESS", "RUNNING"]
+
+
+def test_concurrent_log_appends_get_distinct_ids(spark):
+    from concurrent.futures import ThreadPoolExecutor
+    log = LoadLog(Store(spark, tempfile.mkdtemp(prefix="run-")))
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        ids = list(pool.map(lambda i: log.append("job", f"t{i}", now_ntz(), None, None, "RUNNING"),
+                            range(24)))
+    assert sorted(ids) == list(range(1, 25))
+    assert log.read().count() == 24
