@@ -97,7 +97,7 @@ def _logged(wh: Warehouse, package: str, table: str, work: Callable[[], int]) ->
 
 
 def _first_log_id(wh: Warehouse) -> int:
-    return wh.log._next_id()
+    return wh.log.next_id()
 
 
 def ensure_staging_tables(wh: Warehouse) -> None:

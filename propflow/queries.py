@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from propflow import schemas
 from propflow.plans import checks, dimensions, facts, history, marts, reports, staging
 from propflow.plans.warehouse import (
-    LoadFailed, Warehouse, daily_refresh as _daily_refresh, load_staging as _load_staging,
+    Warehouse, daily_refresh as _daily_refresh, load_staging as _load_staging,
     load_warehouse as _load_warehouse, warehouse_for,
 )
 from propflow.session import tune_session

@@ -194,7 +194,7 @@ class LoadLog:
         self.store = store
         self.folder = f"{store.root}/{name}"
 
-    def _next_id(self) -> int:
+    def next_id(self) -> int:
         ids = [int(n[4:-5]) for n in self.store.fs.list_names(self.folder)
                if n.startswith("log-") and n.endswith(".json") and n[4:-5].isdigit()]
         return (max(ids) + 1) if ids else 1
@@ -207,7 +207,7 @@ class LoadLog:
             "run_end": end.strftime(_TS_FORMAT) if end else None,
             "rows_loaded": rows, "status": status, "error_message": error,
         }
-        log_id = self._next_id()
+        log_id = self.next_id()
         while True:
             row["log_id"] = log_id
             if self.store.fs.create_text(f"{self.folder}/log-{log_id:012d}.json", json.dumps(row)):
