@@ -244,6 +244,8 @@ def daily_refresh(spark: SparkSession, source_dir: str, wh: Warehouse) -> tuple[
     first = _first_log_id(wh)
     _, ok = load_staging(spark, source_dir, wh)
     error = None if ok else "load_staging failed"
+    if ok:
+        wh.store.fs.create_text(wh.store.marker("staged"), "ok")
     if ok:
         _, ok, err = load_warehouse(spark, source_dir, wh)
         error = None if ok else f"load_warehouse failed ({err})"
@@ -294,28 +296,38 @@ def warehouse_root(spark: SparkSession, source_dir: str) -> str:
 
 
 def warehouse_for(spark: SparkSession, source_dir: str, need: str = "warehouse") -> Warehouse:
-    """The warehouse built from ``source_dir``, refreshed once if not yet loaded.
+    """The warehouse built from ``source_dir``, loaded once if not yet loaded.
 
-    ``need`` is 'staging' when only staging tables are read.  A failed load
+    ``need`` is 'staging' when only staging tables are read: then only the
+    staging load runs.  Otherwise the daily refresh runs.  A failed load
     raises ``LoadFailed`` with the logged error.
     """
     tune_session(spark)
     root = warehouse_root(spark, source_dir)
     wh = Warehouse(spark, root)
-    marker = wh.store.marker("loaded")
+    loaded = wh.store.marker("loaded")
+    staged = wh.store.marker("staged")
+    if need == "staging":
+        if root in _LOADED or wh.store.fs.exists(loaded) or wh.store.fs.exists(staged):
+            return wh
+        ids, ok = load_staging(spark, source_dir, wh)
+        if not ok:
+            raise LoadFailed(_failures(wh, ids))
+        wh.store.fs.create_text(staged, "ok")
+        return wh
     if root not in _LOADED:
-        if wh.store.fs.exists(marker):
+        if wh.store.fs.exists(loaded):
             _LOADED[root] = (True, None)
         else:
             ids, ok = daily_refresh(spark, source_dir, wh)
             if not ok:
-                failed = wh.log.rows(ids).filter(F.col("status") == "FAILED").collect()
-                err = "; ".join(f"{r['table_name']}: {r['error_message']}" for r in failed)
-                _LOADED[root] = (False, err)
+                _LOADED[root] = (False, _failures(wh, ids))
     ok, err = _LOADED[root]
     if not ok:
-        staged = all(wh.store.exists(t) for t in STAGING_TABLES)
-        if need == "staging" and staged:
-            return wh
         raise LoadFailed(err or "the load failed")
     return wh
+
+
+def _failures(wh: Warehouse, ids: list[int]) -> str:
+    failed = wh.log.rows(ids).filter(F.col("status") == "FAILED").collect()
+    return "; ".join(f"{r['table_name']}: {r['error_message']}" for r in failed) or "the load failed"
