@@ -391,3 +391,37 @@ def reject_summary(rejects: DataFrame, staged: DataFrame, flow: str) -> DataFram
     return per.join(per_month, "landed_month").select(
         F.lit(flow).alias("flow"), "landed_month", "country_code", "reject_reason", "lines",
         (F.col("lines") / F.col("_staged")).alias("share"))
+
+
+def agent_commission_rate_drift(fact: DataFrame) -> DataFrame:
+    """Each agent's mean commission rate per year and its change from the agent's previous year.
+
+    Per-agent windows run over at most one row per calendar year.
+    """
+    per = fact.groupBy("agent_id", _year(fact).alias("year_number")).agg(
+        F.count(F.lit(1)).alias("deals"), F.avg("commission_pct").alias("avg_commission_pct"))
+    w = Window.partitionBy("agent_id").orderBy("year_number")
+    prev = F.lag("avg_commission_pct").over(w)
+    return per.select("agent_id", "year_number", "deals", "avg_commission_pct",
+                      prev.alias("prev_avg_commission_pct"),
+                      (F.col("avg_commission_pct") - prev).alias("change_pct_points"))
+
+
+def listing_price_changes(stg_listings: DataFrame) -> DataFrame:
+    """Properties whose asking price changed across their listing lines.
+
+    First and last prices are taken by arrival id with min_by / max_by, so
+    a property listed in every file is reduced map-side, never in one task.
+    """
+    lines = stg_listings.filter(~C.is_blank("property_id")).select(
+        "stg_id", C.whole_number_or_null("property_id").alias("property_id"),
+        C.lenient_number("price_local").alias("price"))
+    lines = lines.filter(F.col("property_id").isNotNull() & F.col("price").isNotNull())
+    per = lines.groupBy("property_id").agg(
+        F.count(F.lit(1)).alias("priced_lines"),
+        F.countDistinct("price").alias("distinct_prices"),
+        F.min_by("price", "stg_id").alias("first_price"),
+        F.max_by("price", "stg_id").alias("last_price"))
+    change = F.when(F.col("first_price") != 0,
+                    (F.col("last_price") - F.col("first_price")) / F.abs(F.col("first_price")) * 100)
+    return per.filter(F.col("distinct_prices") > 1).withColumn("change_pct", change)

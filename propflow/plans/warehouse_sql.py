@@ -848,6 +848,28 @@ GROUP BY r.flow, r.landed_month, r.country_code, r.reject_reason
 """
 
 
+AGENT_COMMISSION_RATE_DRIFT_SQL = WAREHOUSE_CTES + """
+SELECT agent_id, year_number, deals, avg_commission_pct,
+       lag(avg_commission_pct) OVER w AS prev_avg_commission_pct,
+       avg_commission_pct - lag(avg_commission_pct) OVER w AS change_pct_points
+FROM (SELECT agent_id, CAST(date_key // 10000 AS SMALLINT) AS year_number, count(*) AS deals,
+             avg(commission_pct) AS avg_commission_pct
+      FROM fact_sales GROUP BY ALL)
+WINDOW w AS (PARTITION BY agent_id ORDER BY year_number)
+"""
+
+LISTING_PRICE_CHANGES_SQL = WAREHOUSE_CTES + f"""
+SELECT *, CASE WHEN first_price <> 0 THEN (last_price - first_price) / abs(first_price) * 100 END AS change_pct
+FROM (SELECT pid AS property_id, count(*) AS priced_lines, count(DISTINCT price) AS distinct_prices,
+             arg_min(price, stg_id) AS first_price, arg_max(price, stg_id) AS last_price
+      FROM (SELECT stg_id, {_whole('property_id')} AS pid, {_lenient('price_local')} AS price
+            FROM stg_listings WHERE NOT {_blank('property_id')})
+      WHERE pid IS NOT NULL AND price IS NOT NULL
+      GROUP BY pid)
+WHERE distinct_prices > 1
+"""
+
+
 RESULT_SQL = {
     "stage_listings": STAGE_LISTINGS_SQL,
     "stage_deals": STAGE_DEALS_SQL,
@@ -903,4 +925,6 @@ RESULT_SQL = {
     "upsert_dim_agent_scd1": UPSERT_DIM_AGENT_SCD1_SQL,
     "agent_roster_changes": AGENT_ROSTER_CHANGES_SQL,
     "reject_summary": REJECT_SUMMARY_SQL,
+    "agent_commission_rate_drift": AGENT_COMMISSION_RATE_DRIFT_SQL,
+    "listing_price_changes": LISTING_PRICE_CHANGES_SQL,
 }

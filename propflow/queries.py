@@ -443,3 +443,13 @@ def reject_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return (reports.reject_summary(wh.table("property_rejects"), wh.table("stg_listings"), "listings")
             .unionByName(reports.reject_summary(wh.table("fact_rejects"), wh.table("stg_transactions"),
                                                 "deals")))
+
+
+def agent_commission_rate_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean commission rate per agent and year, and its change from the previous year."""
+    return reports.agent_commission_rate_drift(_wh(spark, source_dir).fact())
+
+
+def listing_price_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Properties whose asking price changed between their listing lines."""
+    return reports.listing_price_changes(_wh(spark, source_dir, "staging").table("stg_listings"))

@@ -38,13 +38,26 @@ def _key(row):
     return tuple((x is None, str(type(x)), str(x)) for x in row)
 
 
+def _raw(v):
+    if isinstance(v, Decimal):
+        return float(v)
+    if isinstance(v, dt.datetime):
+        return v.replace(tzinfo=None)
+    if isinstance(v, (list, tuple)):
+        return tuple(_raw(x) for x in v)
+    return v
+
+
 def assert_same_rows(spark_rows: list[tuple], duck: list[tuple], label: str = "") -> None:
-    a = sorted((tuple(_norm(v) for v in r) for r in spark_rows), key=_key)
-    b = sorted((tuple(_norm(v) for v in r) for r in duck), key=_key)
+    """Same multiset of rows; floats equal to a relative 1e-9 (sorted on rounded values)."""
+    a = sorted((tuple(_raw(v) for v in r) for r in spark_rows), key=lambda r: _key(tuple(map(_norm, r))))
+    b = sorted((tuple(_raw(v) for v in r) for r in duck), key=lambda r: _key(tuple(map(_norm, r))))
     assert len(a) == len(b), f"{label}: {len(a)} rows in Spark, {len(b)} in DuckDB"
     for x, y in zip(a, b):
         for i, (u, w) in enumerate(zip(x, y)):
             if isinstance(u, float) and isinstance(w, float):
-                assert math.isclose(u, w, rel_tol=1e-9, abs_tol=1e-6), f"{label}: {x} != {y} at {i}"
+                if math.isnan(u) and math.isnan(w):
+                    continue
+                assert math.isclose(u, w, rel_tol=1e-9, abs_tol=1e-9), f"{label}: {x} != {y} at {i}"
             else:
                 assert u == w, f"{label}: {x} != {y} at column {i}"
