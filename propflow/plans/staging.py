@@ -60,7 +60,8 @@ def split_agent_lines(agent_lines: DataFrame) -> DataFrame:
     Adds ``text`` (the cleaned line), ``fields`` (split on every '|') and
     ``field_count``.
     """
-    text = F.regexp_replace(F.col("line"), "\r$", "")
+    line = F.col("line")
+    text = F.when(line.endswith("\r"), F.expr("substring(line, 1, length(line) - 1)")).otherwise(line)
     lines = (agent_lines.filter(F.col("line_no") != 1)
              .withColumn("text", text)
              .filter(F.col("text") != ""))

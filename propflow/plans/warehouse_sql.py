@@ -90,7 +90,8 @@ WITH stg_listings AS (
 ), stg_transactions AS (
   SELECT row_number() OVER (ORDER BY {_deal_order}) AS stg_id, * FROM deal_feed
 ), agent_text AS (
-  SELECT source_file, line_no, landed_at, regexp_replace(line, '\\r$', '') AS text
+  SELECT source_file, line_no, landed_at,
+         CASE WHEN ends_with(line, chr(13)) THEN left(line, length(line) - 1) ELSE line END AS text
   FROM agent_lines WHERE line_no <> 1
 ), agent_split AS (
   SELECT *, string_split(text, '|') AS fields, len(string_split(text, '|')) AS field_count

@@ -211,3 +211,12 @@ def test_table_append_keeps_earlier_parts(spark):
     assert store.read("t").count() == 5
     store.ensure_empty("t", "id long", recreate=True)
     assert store.read("t").count() == 0
+
+
+def test_only_one_trailing_carriage_return_is_removed(spark):
+    from propflow.plans.staging import split_agent_lines
+    lines = spark.createDataFrame(
+        [("a.txt", 2, "1|x\r\r", T0), ("a.txt", 3, "\r", T0), ("a.txt", 4, "2|y\r", T0)],
+        schemas.AGENT_LINES)
+    got = sorted((r.line_no, r.text) for r in split_agent_lines(lines).collect())
+    assert got == [(2, "1|x\r"), (4, "2|y")]
