@@ -453,3 +453,13 @@ def agent_commission_rate_drift(spark: SparkSession, source_dir: str) -> DataFra
 def listing_price_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Properties whose asking price changed between their listing lines."""
     return reports.listing_price_changes(_wh(spark, source_dir, "staging").table("stg_listings"))
+
+
+def valuation_accuracy_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Held-out error of the valuation model per country and property type."""
+    from propflow.plans import valuation
+
+    wh = _wh(spark, source_dir)
+    sales = valuation.training_sales(wh.fact(), wh.table("dim_property"), wh.table("dim_location"))
+    train, test = valuation.holdout_split(sales)
+    return valuation.accuracy_by_segment(valuation.fit(train), test)
