@@ -15,6 +15,7 @@ from propflow import schemas
 from propflow.functions import cleanse as C
 from propflow.functions.aggregates import avg_int, count_where, sum_or_zero
 from propflow.operators.ranking import exact_percentiles
+from propflow.operators.relational import split_hot_join
 
 
 def _year(df: DataFrame) -> F.Column:
@@ -79,7 +80,8 @@ def sale_to_list_ratio(fact: DataFrame, first_listings: DataFrame, dim_property:
     sales = fact.filter(F.col("transaction_type") == "Sale")
     lst = first_listings.select("property_id", "list_price")
     prop = dim_property.select("property_key", "property_type")
-    j = sales.join(lst, "property_id").join(prop, "property_key").filter(F.col("list_price") > 0)
+    j = (split_hot_join(sales, lst, "property_id", "inner").join(prop, "property_key")
+         .filter(F.col("list_price") > 0))
     ratio = F.col("sale_price_local") / F.col("list_price")
     j = j.withColumn("_ratio", ratio)
     return j.groupBy("country_code", "property_type", _year(j).alias("year_number")).agg(
@@ -276,7 +278,7 @@ def conflicting_agent_rows(dim_agent: DataFrame) -> DataFrame:
 
 def country_mismatch_deals(clean_deals: DataFrame, first_listings: DataFrame) -> DataFrame:
     lst = first_listings.select("property_id", "listing_country")
-    j = clean_deals.filter(F.col("property_id").isNotNull()).join(lst, "property_id")
+    j = split_hot_join(clean_deals.filter(F.col("property_id").isNotNull()), lst, "property_id", "inner")
     return j.filter(~F.col("country_code").eqNullSafe(F.col("listing_country"))).select(
         "stg_id", "transaction_id", F.col("country_code").alias("deal_country"), "listing_country")
 
