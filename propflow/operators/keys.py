@@ -2,11 +2,12 @@
 
 A plain ``row_number()`` over an unpartitioned window sends every row to
 one task.  ``assign_keys`` instead splits the total order into buckets
-that are contiguous ranges of it (for example ``id div 2**20`` or
+that are contiguous ranges of it (for example ``id div 2**16`` or
 ``(landed_at, source_file)``), numbers rows inside each bucket with a
 partitioned window, and adds the bucket's offset: the running count of all
-earlier buckets.  Only the per-bucket counts pass through one task, and
-the offset join is small enough for Spark to broadcast at run time.
+earlier buckets.  Only the per-bucket counts pass through one task (one row
+per 65,536 ids of a dense id range, or per file and line range for arrival
+order), and the offset join reuses the window's partitioning.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Default width of a numeric key range held by one bucket.
-DEFAULT_RANGE = 1 << 13
+DEFAULT_RANGE = 1 << 16
 
 
 def range_bucket(c: Column | str, width: int = DEFAULT_RANGE) -> Column:
