@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from propflow.llm.textcodes import run_codes, word_codes
 
 WINDOW_WORDS = 13
-CELL_BITS = 30
+CELL_BITS = 29
 SLICE_BITS = 22
 _ROWS = 2
 _SLICES = 1 << (CELL_BITS - SLICE_BITS)
@@ -135,12 +135,21 @@ def _candidates(length: int, sketch: Broadcast):
     return task
 
 
+def _compressed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts travel once, to meet their repeated windows: compressed one by one they take less room."""
+    coder = zstandard.ZstdCompressor(level=1)
+    for batch in batches:
+        packed = [coder.compress(t or b"") for t in batch.column("text").cast(pa.binary()).to_pylist()]
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(packed, pa.binary())], ["doc_id", "packed"])
+
+
 def _cut(length: int):
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
-            for text, repeated in zip(batch.column("text").cast(pa.binary()).to_pylist(), batch.column("repeated")):
-                words = _WORD.findall(text or b"")
+            for packed, repeated in zip(batch.column("packed").to_pylist(), batch.column("repeated")):
+                text = zstandard.decompress(packed)
+                words = _WORD.findall(text)
                 kept = words
                 if repeated.is_valid:
                     codes = run_codes(word_codes(text, lower=False), length).view(np.int64)
@@ -173,9 +182,10 @@ def drop_repeated_passages(docs: DataFrame, length: int = WINDOW_WORDS) -> DataF
     sketch = docs.sparkSession.sparkContext.broadcast([(r["slice"], bytes(r["repeated"])) for r in merged.collect()])
 
     candidates = known.mapInArrow(_candidates(length, sketch), "window long, doc_id long")
-    firsts = (candidates.groupBy("window").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-              .filter("first < last").select("window", "first"))
+    firsts = (candidates.groupBy("window").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("times"))
+              .filter("times > 1").select("window", "first"))
     repeated = (candidates.join(firsts, "window").filter("doc_id > first")
                 .groupBy("doc_id").agg(F.collect_set("window").alias("repeated")))
-    return docs.join(repeated, "doc_id", "left").mapInArrow(
+    packed = docs.mapInArrow(_compressed, "doc_id long, packed binary")
+    return packed.join(repeated, "doc_id", "left").mapInArrow(
         _cut(length), "doc_id long, n_words long, n_removed long, kept_text string")

@@ -38,7 +38,18 @@ def _uniform(keys: np.ndarray, *counters) -> np.ndarray:
     return ((keys >> _U(12)).astype(float) + 0.5) / 2.0**52
 
 
-def _draw(lattice: Lattice, limits: np.ndarray, kind: np.ndarray, keys: np.ndarray, draw: int):
+def _limits(lattice: Lattice) -> tuple[np.ndarray, np.ndarray]:
+    """The first edge of every node, and for each edge the summed chances of its node up to it."""
+    nodes = lattice.edge_node
+    chances = np.exp(lattice.edge_log)
+    sums = np.cumsum(chances)
+    first = np.searchsorted(nodes, np.arange(len(lattice.total)))
+    limits = sums - (sums - chances)[first[nodes]]
+    limits[np.diff(nodes, append=-1) != 0] = 1.0
+    return first, limits
+
+
+def _draw(lattice: Lattice, first: np.ndarray, limits: np.ndarray, kind: np.ndarray, keys: np.ndarray, draw: int):
     """A random segmentation of every pre-token: edges from its last piece to its first.
 
     Returns the edges and where each pre-token's begin.
@@ -46,7 +57,11 @@ def _draw(lattice: Lattice, limits: np.ndarray, kind: np.ndarray, keys: np.ndarr
     node, active, steps = lattice.ends[kind], np.arange(len(kind)), []
     counts = np.zeros(len(kind), np.int64)
     while len(active):
-        edge = np.searchsorted(limits, node + _uniform(keys[active], draw, len(steps)), side="right")
+        edge, point = first[node], _uniform(keys[active], draw, len(steps))
+        later = np.flatnonzero(point >= limits[edge])
+        while len(later):  # the longest piece comes first and is mostly the one
+            edge[later] += 1
+            later = later[point[later] >= limits[edge[later]]]
         steps.append((active, edge))
         counts[active] += 1
         node = lattice.edge_before[edge]
@@ -63,13 +78,16 @@ class _Sample:
 
     def __init__(self, edges, logs, bound, start, excluded, key, number):
         self.edges, self.logs, self.start, self.excluded = edges, logs, start, excluded
-        self.before = np.concatenate([[0.0], np.cumsum(logs)])
-        left = -np.expm1(logs[start:])  # the chance of deciding otherwise
+        self.log = float(logs.sum())
+        # Sets of a chance below exp(-80) can't hold the largest value: random numbers don't reach that far.
+        before = np.concatenate([[0.0], np.cumsum(logs)])
+        end = min(max(int(np.searchsorted(-before, 80.0)), start + 1), len(logs))
+        left = -np.expm1(logs[start:end])  # the chance of deciding otherwise
         if excluded:
             left[0] -= sum(excluded.values())
         with np.errstate(divide="ignore", invalid="ignore"):
-            mass = self.before[start:-1] + np.log(np.where(left > 1e-12, left, 0))
-            free = mass - np.log(-np.log(_uniform(np.full(len(left), key), number, np.arange(start, len(logs)))))
+            mass = before[start:end] + np.log(np.where(left > 1e-12, left, 0))
+            free = mass - np.log(-np.log(_uniform(np.full(len(left), key), number, np.arange(start, end))))
             self.values = -np.logaddexp(-bound, -free)
 
     def best(self):
@@ -113,7 +131,7 @@ def _search(lattice: Lattice, draws, first: int, last: int, key, samples: int):
             heapq.heappush(heap, (-found[k].best()[0], k))
     threshold = -heap[0][0]
     for sample in found:
-        log = float(sample.before[-1])
+        log = sample.log
         with np.errstate(over="ignore"):
             rate = np.exp(log - threshold) if np.isfinite(threshold) else np.inf
         yield sample.edges, log, (log - threshold if rate < 1e-9 else float(np.log(-np.expm1(-rate))))
@@ -139,14 +157,10 @@ def sample_pieces(docs: DataFrame, samples: int = 2, seed: int = 0, model_path:
             lattice = build_lattice(words, vocabulary)
             ids = batch.column("doc_id").to_pylist()
             rows = mix(np.array([(k or 0) & (1 << 64) - 1 for k in ids], _U) * _ROW + _U(seed))
-            chances = np.exp(lattice.edge_log)
-            sums = np.cumsum(chances)
-            begins = np.searchsorted(lattice.edge_node, lattice.edge_node)
-            limits = lattice.edge_node + np.minimum(sums - sums[begins] + chances[begins], 1)
-            limits[np.flatnonzero(np.diff(lattice.edge_node, append=-1))] = lattice.edge_node[np.diff(lattice.edge_node, append=-1) != 0] + 1.0
+            first_edges, limits = _limits(lattice)
             sizes = np.diff(words.texts)
             keys = mix(np.repeat(rows, sizes) + (np.arange(len(words.kind)) - np.repeat(words.texts[:-1], sizes)).astype(_U))
-            draws = [_draw(lattice, limits, words.kind, keys, d) for d in range(samples)]
+            draws = [_draw(lattice, first_edges, limits, words.kind, keys, d) for d in range(samples)]
             out = [(k, n, _in_order(lattice, edges), log, inclusion)
                    for k, key, first, last in zip(ids, rows, words.texts[:-1], words.texts[1:])
                    for n, (edges, log, inclusion) in enumerate(_search(lattice, draws, first, last, key, samples))]
