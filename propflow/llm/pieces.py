@@ -13,10 +13,12 @@ joining the pieces gives back the exact text.
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
 import sentencepiece
 
 from propflow.llm.textcodes import span_codes
@@ -75,6 +77,18 @@ def load_vocabulary(path: str) -> Vocabulary:
         return Vocabulary(texts, np.stack(rows), np.array(piece, np.int32), np.log(weights / weights.sum()))
 
 
+def portions(batches: Iterator[pa.RecordBatch], size: int = 2 << 20) -> Iterator[pa.RecordBatch]:
+    """Cut batches where their texts exceed ``size`` bytes, so that one lattice stays small."""
+    for batch in batches:
+        ends = np.cumsum([len(t or b"") for t in batch.column("text").cast(pa.binary()).to_pylist()])
+        start = 0
+        while start < batch.num_rows:
+            before = ends[start - 1] if start else 0
+            end = max(int(np.searchsorted(ends, before + size, side="right")), start + 1)
+            yield batch.slice(start, end - start)
+            start = end
+
+
 @dataclass
 class Pretokens:
     """The pre-tokens of some texts: ``kind`` numbers the distinct ones, whose bytes ``data`` holds."""

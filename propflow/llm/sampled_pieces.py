@@ -23,7 +23,7 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from propflow.llm.pieces import Lattice, build_lattice, default_model, load_vocabulary, pretokens
+from propflow.llm.pieces import Lattice, build_lattice, default_model, load_vocabulary, portions, pretokens
 from propflow.llm.tables import shared_file
 from propflow.llm.textcodes import mix
 
@@ -152,7 +152,7 @@ def sample_pieces(docs: DataFrame, samples: int = 2, seed: int = 0, model_path:
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = load_vocabulary(SparkFiles.get(file))
-        for batch in batches:
+        for batch in portions(batches):
             words = pretokens(batch.column("text").cast(pa.binary()).to_pylist())
             lattice = build_lattice(words, vocabulary)
             ids = batch.column("doc_id").to_pylist()

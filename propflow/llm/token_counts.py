@@ -15,7 +15,7 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from propflow.llm.pieces import build_lattice, default_model, load_vocabulary, pretokens
+from propflow.llm.pieces import build_lattice, default_model, load_vocabulary, portions, pretokens
 from propflow.llm.tables import shared_file
 
 
@@ -26,7 +26,7 @@ def token_counts(docs: DataFrame, model_path: str | None = None) -> DataFrame:
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = load_vocabulary(SparkFiles.get(file))
-        for batch in batches:
+        for batch in portions(batches):
             texts = batch.column("text").cast(pa.binary()).to_pylist()
             words = pretokens(texts)
             lattice = build_lattice(words, vocabulary, edges=False)
