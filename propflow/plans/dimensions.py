@@ -186,14 +186,14 @@ def build_dim_currency(stg_currency: DataFrame, currency_ref: DataFrame, run_ts)
     """One USD rate per currency and effective date, latest fetch winning.
 
     Bounded by currencies x calendar days, so small; currency names come
-    from the currency list, which is broadcast (it lists ISO currencies).
+    from the currency list.
     """
     rates = counting_rates(stg_currency)
     best = rates.groupBy("currency_code", "effective_date").agg(
         F.max_by("rate_to_usd", F.struct("fetched_at", "rate_to_usd")).alias("rate_to_usd"))
     ref = currency_ref.select(
         F.col("currency_code"), "currency_name", "country_name")
-    named = best.join(F.broadcast(ref), "currency_code", "left")
+    named = best.join(ref, "currency_code", "left")
     keyed = assign_keys(named, "currency_key", [F.col("currency_code"), F.col("effective_date")],
                         [F.col("currency_code")])
     return keyed.select(

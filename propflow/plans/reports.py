@@ -240,13 +240,13 @@ def usd_sales_by_country_month(fact: DataFrame, dim_date: DataFrame) -> DataFram
 
 
 def commission_mismatch_audit(fact: DataFrame) -> DataFrame:
-    expected = F.round(F.abs(F.col("sale_price_local").cast("decimal(24,6)")
-                             * F.col("commission_pct").cast("decimal(24,6)") / 100), 2).cast("double")
-    j = fact.withColumn("expected_commission", expected)
-    diff = F.col("commission_amount") - F.col("expected_commission")
-    return j.filter(F.col("commission_amount").isNull() | (F.abs(diff) > 0.01)).select(
-        "fact_id", "transaction_id", "commission_amount", "expected_commission",
-        diff.alias("difference"))
+    """Deals whose commission is missing or more than 0.01 off; compared as decimals, so 0.01 is not more."""
+    money = "decimal(24,6)"
+    expected = F.round(F.abs(F.col("sale_price_local").cast(money) * F.col("commission_pct").cast(money) / 100), 2)
+    diff = F.col("commission_amount").cast(money) - expected.cast(money)
+    return fact.filter(F.col("commission_amount").isNull() | (F.abs(diff) > F.lit("0.01").cast(money))).select(
+        "fact_id", "transaction_id", "commission_amount", expected.cast("double").alias("expected_commission"),
+        diff.cast("double").alias("difference"))
 
 
 def duplicate_listing_lines(stg_listings: DataFrame) -> DataFrame:

@@ -154,14 +154,9 @@ def load_staging(spark: SparkSession, source_dir: str, wh: Warehouse, run_ts=Non
     return list(range(first, _first_log_id(wh))), ok
 
 
-def load_warehouse(spark: SparkSession, source_dir: str, wh: Warehouse, run_ts=None) -> tuple[list[int], bool, str | None]:
-    """Load the dimensions, the converted fact and its checks; stop at the first failure."""
-    tune_session(spark)
-    run_ts = run_ts or now_ntz()
-    first = _first_log_id(wh)
+def _dimension_steps(spark: SparkSession, source_dir: str, wh: Warehouse, run_ts) -> dict[str, Callable[[], int]]:
+    """The work that builds and stores each dimension from the staging tables."""
     store = wh.store
-    currency_ref = read_feed(spark, source_dir, "currency_ref")
-    ensure_warehouse_tables(spark, wh)
 
     def dim_date() -> int:
         return store.replace("dim_date", dimensions.build_dim_date(spark))
@@ -186,9 +181,22 @@ def load_warehouse(spark: SparkSession, source_dir: str, wh: Warehouse, run_ts=N
         return store.replace("dim_location", conform(dim, schemas.DIM_LOCATION, "dim_location"))
 
     def dim_currency() -> int:
+        currency_ref = read_feed(spark, source_dir, "currency_ref")
         dim = dimensions.build_dim_currency(wh.table("stg_currency"), currency_ref, run_ts)
         return store.replace("dim_currency", conform(dim, schemas.DIM_CURRENCY, "dim_currency"))
 
+    return {"dim_date": dim_date, "dim_property": dim_property, "dim_agent": dim_agent,
+            "dim_location": dim_location, "dim_currency": dim_currency}
+
+
+def load_warehouse(spark: SparkSession, source_dir: str, wh: Warehouse, run_ts=None) -> tuple[list[int], bool, str | None]:
+    """Load the dimensions, the converted fact and its checks; stop at the first failure."""
+    tune_session(spark)
+    run_ts = run_ts or now_ntz()
+    first = _first_log_id(wh)
+    store = wh.store
+    ensure_warehouse_tables(spark, wh)
+
     def fact_sales() -> int:
         tagged = facts.tag_deals(wh.table("stg_transactions"), wh.table("stg_listings"),
                                  wh.table("dim_property"), wh.table("dim_location"))
@@ -223,8 +231,7 @@ def load_warehouse(spark: SparkSession, source_dir: str, wh: Warehouse, run_ts=N
         store.replace("hot_property_keys", spark.createDataFrame([(k,) for k in hot], "property_key long"))
         return rows
 
-    steps = [("dim_date", dim_date), ("dim_property", dim_property), ("dim_agent", dim_agent),
-             ("dim_location", dim_location), ("dim_currency", dim_currency), ("fact_sales", fact_sales)]
+    steps = [*_dimension_steps(spark, source_dir, wh, run_ts).items(), ("fact_sales", fact_sales)]
     for table, work in steps:
         _, success, err = _logged(wh, "load_warehouse", table, work)
         if not success:
@@ -308,8 +315,10 @@ def warehouse_for(spark: SparkSession, source_dir: str, need: str = "warehouse")
     loaded = wh.store.marker("loaded")
     staged = wh.store.marker("staged")
     if need == "staging":
-        if root in _LOADED or wh.store.fs.exists(loaded) or wh.store.fs.exists(staged):
+        if wh.store.fs.exists(loaded) or wh.store.fs.exists(staged):
             return wh
+        if root in _LOADED:  # a refresh that failed before all lines were staged
+            raise LoadFailed(_LOADED[root][1] or "the staging load failed")
         ids, ok = load_staging(spark, source_dir, wh)
         if not ok:
             raise LoadFailed(_failures(wh, ids))
@@ -331,3 +340,19 @@ def warehouse_for(spark: SparkSession, source_dir: str, need: str = "warehouse")
 def _failures(wh: Warehouse, ids: list[int]) -> str:
     failed = wh.log.rows(ids).filter(F.col("status") == "FAILED").collect()
     return "; ".join(f"{r['table_name']}: {r['error_message']}" for r in failed) or "the load failed"
+
+
+def dimension_for(spark: SparkSession, source_dir: str, name: str) -> Warehouse:
+    """The warehouse with dimension ``name`` loaded; other tables are not needed for it.
+
+    A loaded warehouse serves as it is.  Otherwise only this dimension is built, so a
+    failure of another table doesn't matter.
+    """
+    wh = warehouse_for(spark, source_dir, "staging")
+    built = wh.store.marker(f"built-{name}")
+    if not (wh.store.fs.exists(wh.store.marker("loaded")) or wh.store.fs.exists(built)):
+        _, ok, error = _logged(wh, "load_warehouse", name, _dimension_steps(spark, source_dir, wh, now_ntz())[name])
+        if not ok:
+            raise LoadFailed(f"{name}: {error}")
+        wh.store.fs.create_text(built, "ok")
+    return wh

@@ -563,7 +563,8 @@ COMMISSION_MISMATCH_AUDIT_SQL = WAREHOUSE_CTES + """
 SELECT fact_id, transaction_id, commission_amount, expected_commission,
        commission_amount - expected_commission AS difference
 FROM expected
-WHERE commission_amount IS NULL OR abs(commission_amount - expected_commission) > 0.01
+WHERE commission_amount IS NULL
+   OR abs(CAST(commission_amount AS DECIMAL(24,6)) - CAST(expected_commission AS DECIMAL(24,6))) > 0.01
 """
 
 DUPLICATE_LISTING_LINES_SQL = WAREHOUSE_CTES + f"""

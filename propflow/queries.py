@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from propflow import schemas
 from propflow.plans import checks, dimensions, facts, history, marts, reports, staging
 from propflow.plans.warehouse import (
-    Warehouse, daily_refresh as _daily_refresh, load_staging as _load_staging,
+    Warehouse, daily_refresh as _daily_refresh, dimension_for, load_staging as _load_staging,
     load_warehouse as _load_warehouse, warehouse_for,
 )
 from propflow.session import tune_session
@@ -81,32 +81,33 @@ def _root(spark: SparkSession, source_dir: str) -> str:
 
 def build_dim_property(spark: SparkSession, source_dir: str) -> DataFrame:
     """The property dimension from each property's first staged line."""
-    return _wh(spark, source_dir).table("dim_property").select(*schemas.DIM_PROPERTY_COLUMNS)
+    return dimension_for(spark, source_dir, "dim_property").table("dim_property").select(*schemas.DIM_PROPERTY_COLUMNS)
 
 
 def property_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
     """Staged listing lines the property dimension does not use, with the reason."""
-    return _wh(spark, source_dir).table("property_rejects")
+    lines = _wh(spark, source_dir, "staging").table("stg_listings")
+    return dimensions.property_rejects(dimensions.tag_listing_lines(lines))
 
 
 def build_dim_agent(spark: SparkSession, source_dir: str) -> DataFrame:
     """The agent dimension: distinct raw agent rows, cleaned."""
-    return _wh(spark, source_dir).table("dim_agent").select(*schemas.DIM_AGENT_COLUMNS)
+    return dimension_for(spark, source_dir, "dim_agent").table("dim_agent").select(*schemas.DIM_AGENT_COLUMNS)
 
 
 def build_dim_location(spark: SparkSession, source_dir: str) -> DataFrame:
     """The location dimension: distinct city and country pairs."""
-    return _wh(spark, source_dir).table("dim_location").select(*schemas.DIM_LOCATION_COLUMNS)
+    return dimension_for(spark, source_dir, "dim_location").table("dim_location").select(*schemas.DIM_LOCATION_COLUMNS)
 
 
 def build_dim_currency(spark: SparkSession, source_dir: str) -> DataFrame:
     """One USD rate per currency and effective date."""
-    return _wh(spark, source_dir).table("dim_currency").select(*schemas.DIM_CURRENCY_COLUMNS)
+    return dimension_for(spark, source_dir, "dim_currency").table("dim_currency").select(*schemas.DIM_CURRENCY_COLUMNS)
 
 
 def rate_gap_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Runs of calendar days on which a currency has no usable rate."""
-    wh = _wh(spark, source_dir)
+    wh = dimension_for(spark, source_dir, "dim_currency")
     return dimensions.rate_gaps(wh.table("dim_currency"), read_feed(spark, source_dir, "currency_ref"))
 
 
@@ -333,7 +334,7 @@ def duplicate_listing_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def conflicting_agent_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Agents with several dimension rows and the fields that disagree."""
-    return reports.conflicting_agent_rows(_wh(spark, source_dir).table("dim_agent"))
+    return reports.conflicting_agent_rows(dimension_for(spark, source_dir, "dim_agent").table("dim_agent"))
 
 
 def country_mismatch_deals(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -64,23 +64,27 @@ class _FS:
     def create_text(self, path: str, text: str) -> bool:
         """Create ``path`` with ``text``; False when it already exists.
 
-        Creation is serialised inside the process: not every file system
-        makes create-if-absent atomic, and concurrent jobs of one run may
-        append log rows at the same moment.
+        The text is written under another name first, so a stop in between leaves no
+        half-written file; any other failure is raised.  Creation is serialised inside the
+        process: not every file system makes create-if-absent atomic, and concurrent jobs
+        of one run may append log rows at the same moment.
         """
         fs, p = self._path(path)
         with _CREATE_LOCK:
             if fs.exists(p):
                 return False
-            try:
-                stream = fs.create(p, False)
-            except Exception:  # created meanwhile by another process
-                return False
+            draft = self._jvm.org.apache.hadoop.fs.Path(p.getParent(), f"_draft-{uuid.uuid4().hex}")
+            stream = fs.create(draft, False)
             try:
                 stream.write(bytearray(text.encode("utf-8")))
             finally:
                 stream.close()
-        return True
+            if fs.rename(draft, p):
+                return True
+            fs.delete(draft, False)
+            if fs.exists(p):  # created meanwhile by another process
+                return False
+            raise OSError(f"could not create {path}")
 
 
 def now_ntz() -> _dt.datetime:
@@ -105,14 +109,15 @@ class Store:
                 out.append(int(n[:-5]))
         return sorted(out)
 
-    def _current(self, name: str) -> dict | None:
-        commits = self._commits(name)
+    def _current(self, name: str, commits: list[int] | None = None) -> dict | None:
+        commits = self._commits(name) if commits is None else commits
         if not commits:
             return None
         return json.loads(self.fs.read_text(f"{self._table(name)}/_commits/{commits[-1]:010d}.json"))
 
-    def current_paths(self, name: str) -> list[str]:
-        body = self._current(name)
+    def current_paths(self, name: str, commits: list[int] | None = None) -> list[str]:
+        """The folders of the current version, or of the last of ``commits``."""
+        body = self._current(name, commits)
         if body is None:
             return []
         return body.get("paths") or [body["path"]]
@@ -148,15 +153,20 @@ class Store:
         writer.parquet(path)
         return path, int(obs.get["rows"])
 
-    def commit(self, name: str, path: str, rows: int, appended_to: list[str] | None = None) -> None:
-        """Make ``path`` (after the parts in ``appended_to``) the current version of ``name``."""
-        commits = self._commits(name)
-        seq = (commits[-1] + 1) if commits else 1
-        paths = list(appended_to or []) + [path]
-        body = json.dumps({"path": paths[0], "paths": paths, "rows": rows,
-                           "committed_at": now_ntz().isoformat()})
-        while not self.fs.create_text(f"{self._table(name)}/_commits/{seq:010d}.json", body):
-            seq += 1
+    def commit(self, name: str, path: str, rows: int, append: bool = False) -> None:
+        """Make ``path`` the current version of ``name``, or add it to the current one.
+
+        When another commit comes first, the current version is read again, so overlapping
+        appends all stay.
+        """
+        while True:
+            commits = self._commits(name)
+            paths = [*(self.current_paths(name, commits) if append else []), path]
+            body = json.dumps({"path": paths[0], "paths": paths, "rows": rows,
+                               "committed_at": now_ntz().isoformat()})
+            seq = (commits[-1] + 1) if commits else 1
+            if self.fs.create_text(f"{self._table(name)}/_commits/{seq:010d}.json", body):
+                return
 
     def replace(self, name: str, df: DataFrame, partition_by: Sequence[str] = (),
                 sort_within: Sequence[str] = ()) -> int:
@@ -167,9 +177,8 @@ class Store:
 
     def append(self, name: str, df: DataFrame) -> int:
         """Add ``df``'s rows as a new part; earlier parts are kept, not rewritten."""
-        previous = self.current_paths(name)
         path, rows = self.write_version(name, df)
-        self.commit(name, path, rows, appended_to=previous)
+        self.commit(name, path, rows, append=True)
         return rows
 
     def ensure_empty(self, name: str, schema, recreate: bool = False) -> None:

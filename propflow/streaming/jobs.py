@@ -77,8 +77,9 @@ class _BatchStager:
         path = f"{self.target}/batch-{batch_id:012d}-{uuid.uuid4().hex[:12]}"
         rows.write.mode("errorifexists").parquet(path)
         count = self.spark.read.parquet(path).count()
-        self.fs.create_text(f"{self.target}/_batches/{batch_id:012d}.json",
-                            json.dumps({"rows": count, "path": path}))
+        if not self.fs.create_text(f"{self.target}/_batches/{batch_id:012d}.json",
+                                   json.dumps({"rows": count, "path": path})):
+            raise RuntimeError(f"batch {batch_id} was completed by another run")
 
 
 def staged_paths(spark: SparkSession, target: str) -> list[str]:

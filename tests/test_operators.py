@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from propflow.operators.keys import assign_keys, range_bucket
 from propflow.operators.quality import check_foreign_key, check_primary_key, first_failure
 from propflow.operators.ranking import exact_percentiles
+from propflow.plans.reports import commission_mismatch_audit
 from propflow.operators.scd import upsert_scd1
 from propflow.operators.sequence import run_numbers
 
@@ -62,16 +63,24 @@ def test_exact_percentiles_match_brute_force_including_a_hot_group(spark):
     rng = random.Random(3)
     rows = [("hot", float(rng.randint(0, 500))) for _ in range(4000)]
     rows += [("small", float(x)) for x in (5, 1, 3, 3)]
-    rows += [("one", 9.5), ("nulls", None)]
+    rows += [("one", 9.5), ("nulls", None), (None, 2.0), (None, 4.0)] + [("same", 7.0)] * 3000
     df = spark.createDataFrame(rows, "g string, v double")
-    for limit in (0, 10_000):  # ranked path, then the built-in aggregate
-        got = {r.g: (r.q1, r.med, r.q3) for r in exact_percentiles(
-            df, ["g"], "v", {"q1": 0.25, "med": 0.5, "q3": 0.75}, small_group_rows=limit).collect()}
-        for g in ("hot", "small", "one"):
-            vals = [v for k, v in rows if k == g and v is not None]
-            want = (_brute_percentile(vals, 0.25), statistics.median(vals), _brute_percentile(vals, 0.75))
-            assert got[g] == pytest.approx(want, rel=1e-12)
-        assert "nulls" not in got
+    got = {r.g: (r.q1, r.med, r.q3) for r in exact_percentiles(
+        df, ["g"], "v", {"q1": 0.25, "med": 0.5, "q3": 0.75}).collect()}
+    for g in ("hot", "small", "one", "same", None):
+        vals = [v for k, v in rows if k == g and v is not None]
+        want = (_brute_percentile(vals, 0.25), statistics.median(vals), _brute_percentile(vals, 0.75))
+        assert got[g] == pytest.approx(want, rel=1e-12)
+    assert "nulls" not in got
+
+
+def test_commission_audit_reports_more_than_a_cent_only(spark):
+    rows = [(1, 1000.0, 2.5, 25.0), (2, 1000.0, 2.5, 25.01), (3, 1000.0, 2.5, 24.99), (4, 1000.0, 2.5, 25.02),
+            (5, 1000.0, 2.5, None), (6, 16.1, 10.0, 1.6)]
+    fact = spark.createDataFrame(rows, "fact_id long, sale_price_local double, commission_pct double, commission_amount double")
+    got = commission_mismatch_audit(fact.withColumn("transaction_id", F.col("fact_id"))).collect()
+    assert sorted((r.fact_id, r.expected_commission, r.difference) for r in got if r.fact_id != 5) == [(4, 25.0, 0.02)]
+    assert [r.difference for r in got if r.fact_id == 5] == [None]
 
 
 def test_run_numbers_across_chunks_match_brute_force(spark):

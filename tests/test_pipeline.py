@@ -220,3 +220,19 @@ def test_only_one_trailing_carriage_return_is_removed(spark):
         schemas.AGENT_LINES)
     got = sorted((r.line_no, r.text) for r in split_agent_lines(lines).collect())
     assert got == [(2, "1|x\r"), (4, "2|y")]
+
+
+def test_a_dimension_loads_without_the_others(spark, sf0001, monkeypatch, tmp_path):
+    """A failure in the property dimension doesn't stop queries that only need agents."""
+    from propflow import queries
+    from propflow.plans import dimensions, warehouse
+
+    def fail(*_):
+        raise ValueError("made to fail by the test")
+
+    monkeypatch.setattr(dimensions, "build_dim_property", fail)
+    monkeypatch.setattr(warehouse, "warehouse_root", lambda *_: str(tmp_path))
+    with pytest.raises(warehouse.LoadFailed):
+        queries.build_dim_property(spark, sf0001)
+    assert queries.build_dim_agent(spark, sf0001).count() > 0
+    assert queries.build_dim_currency(spark, sf0001).count() > 0

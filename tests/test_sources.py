@@ -75,3 +75,27 @@ def test_concurrent_log_appends_get_distinct_ids(spark):
                             range(24)))
     assert sorted(ids) == list(range(1, 25))
     assert log.read().count() == 24
+
+
+def test_overlapping_appends_keep_all_rows(spark, tmp_path):
+    store = Store(spark, str(tmp_path))
+    store.replace("t", spark.range(3))
+    first, rows = store.write_version("t", spark.range(10, 13))
+    store.append("t", spark.range(20, 23))  # commits while the first append is still writing
+    store.commit("t", first, rows, append=True)
+    assert sorted(r.id for r in store.read("t").collect()) == [0, 1, 2, 10, 11, 12, 20, 21, 22]
+
+
+def test_a_stop_while_committing_leaves_the_table_readable(spark, tmp_path):
+    store = Store(spark, str(tmp_path))
+    store.replace("t", spark.range(3))
+    (tmp_path / "t" / "_commits" / "_draft-stopped").write_text("")
+    assert store.read("t").count() == 3
+    store.replace("t", spark.range(4))
+    assert store.read("t").count() == 4
+
+
+def test_a_failing_file_system_is_reported(spark, tmp_path):
+    (tmp_path / "t").write_text("a file where the table's folder should be")
+    with pytest.raises(Exception):
+        Store(spark, str(tmp_path)).commit("t", "anywhere", 1)
