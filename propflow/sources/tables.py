@@ -143,9 +143,12 @@ class Store:
         path = f"{self._table(name)}/v-{uuid.uuid4().hex}"
         obs = Observation(f"rows_{name}_{uuid.uuid4().hex[:8]}")
         out = df.observe(obs, F.count(F.lit(1)).alias("rows"))
+        if partition_by:
+            # Brings each partition value together in few files; adaptive execution
+            # splits large values over several tasks.
+            out = out.hint("rebalance", *partition_by)
         if partition_by or sort_within:
-            # Sorting inside each task keeps one open file per partition value
-            # without funnelling a partition value into a single task.
+            # Sorting inside each task keeps one file open at a time.
             out = out.sortWithinPartitions(*partition_by, *sort_within)
         writer = out.write.mode("errorifexists")
         if partition_by:
