@@ -14,11 +14,15 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def mean_int(total: Column, n: Column) -> Column:
+    """``total`` div ``n``, truncated toward zero; NULL when ``n`` is 0."""
+    return F.when(n > 0, ((total - total % n) / n).cast("long")).cast("int")
+
+
 def avg_int(c: Column | str) -> Column:
     """Integer mean truncated toward zero: sum div count; NULL over no values."""
     c = _col(c)
-    total, n = F.sum(c), F.count(c)
-    return F.when(n > 0, ((total - total % n) / n).cast("long")).cast("int")
+    return mean_int(F.sum(c), F.count(c))
 
 
 def count_where(cond: Column) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from propflow import schemas
 from propflow.functions import cleanse as C
-from propflow.functions.aggregates import avg_int, count_where, sum_or_zero
+from propflow.functions.aggregates import count_where, mean_int, sum_or_zero
 from propflow.operators.ranking import exact_percentiles
 from propflow.operators.relational import split_hot_join
 
@@ -216,13 +216,20 @@ def dashboard_slicer_cube(fact: DataFrame, dim_location: DataFrame, dim_date: Da
     cal = dim_date.select("date_key", "year_number")
     prop = dim_property.select("property_key", "property_type")
     j = fact.join(loc, "location_key").join(cal, "date_key").join(prop, "property_key")
-    return j.cube("region", "year_number", "property_type").agg(
-        F.grouping_id("region", "year_number", "property_type").cast("int").alias("grouping_id"),
-        F.count(F.lit(1)).alias("total_transactions"),
-        F.sum("sale_price_local").alias("total_value"),
-        F.avg("sale_price_local").alias("avg_price"),
-        F.sum("commission_amount").alias("total_commission"),
-        avg_int("days_on_market").alias("avg_days_on_market"),
+    # A cube repeats its input once per subtotal, so it gets sums and counts, not deals.
+    keys = ["region", "year_number", "property_type"]
+    cells = j.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("deals"),
+        F.sum("sale_price_local").alias("value"), F.count("sale_price_local").alias("priced"),
+        F.sum("commission_amount").alias("commission"),
+        F.sum("days_on_market").alias("days"), F.count("days_on_market").alias("dated"))
+    return cells.cube(*keys).agg(
+        F.grouping_id(*keys).cast("int").alias("grouping_id"),
+        F.sum("deals").alias("total_transactions"),
+        F.sum("value").alias("total_value"),
+        (F.sum("value") / F.nullif(F.sum("priced"), F.lit(0))).alias("avg_price"),
+        F.sum("commission").alias("total_commission"),
+        mean_int(F.sum("days"), F.sum("dated")).alias("avg_days_on_market"),
     )
 
 
@@ -376,6 +383,31 @@ def rental_yield_by_city(fact: DataFrame, dim_location: DataFrame, dim_property:
         "gross_yield_pct", F.col("rent_per_sqm") / F.col("sale_per_sqm") * 100)
 
 
+def amenity_price_premium(deals: DataFrame, dim_property: DataFrame) -> DataFrame:
+    """Mean sale price per square metre with and without each amenity, per country and property type.
+
+    ``deals`` has one row per transaction.  Sales without an amenity are the group's total less
+    those with it, so no sale is paired with amenities it lacks; decimal sums keep that exact.
+    """
+    keys = ["country_code", "property_type"]
+    prop = dim_property.select("property_key", *keys, "amenities")
+    names = F.array_distinct(F.filter(F.transform(F.split("amenities", r"\|"), F.trim), lambda name: name != ""))
+    sales = (_sales_with_size(deals).filter(F.col("price_per_sqm_local").isNotNull())
+             .select("property_key", F.col("price_per_sqm_local").cast("decimal(20,2)").alias("price"))
+             .join(prop, "property_key").select(*keys, "price", names.alias("names")))
+    everything = sales.groupBy(*[F.col(k).alias(f"_{k}") for k in keys]).agg(
+        F.count(F.lit(1)).alias("_sales"), F.sum("price").alias("_value"))
+    found = sales.select(*keys, "price", F.explode("names").alias("amenity")).groupBy(*keys, "amenity").agg(
+        F.count(F.lit(1)).alias("sales_with"), F.sum("price").alias("_value_with"))
+    without = F.col("_sales") - F.col("sales_with")
+    avg_without = (F.col("_value") - F.col("_value_with")).cast("double") / F.nullif(without, F.lit(0))
+    out = (found.join(everything, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys])
+           .withColumn("avg_with", F.col("_value_with").cast("double") / F.col("sales_with"))
+           .withColumn("avg_without", avg_without))
+    return out.select(*keys, "amenity", "sales_with", without.alias("sales_without"), "avg_with", "avg_without",
+                      ((F.col("avg_with") / F.nullif("avg_without", F.lit(0.0)) - 1) * 100).alias("premium_pct"))
+
+
 def reject_summary(rejects: DataFrame, staged: DataFrame, flow: str) -> DataFrame:
     """Rejected lines per reason, landing month and feed country, for data-quality tracking.
 

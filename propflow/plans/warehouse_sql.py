@@ -829,6 +829,28 @@ AGENT_ROSTER_CHANGES_SQL = _AGENT_ROWS + f"""
 """
 
 
+AMENITY_PRICE_PREMIUM_SQL = WAREHOUSE_CTES + """
+, latest AS (
+  SELECT * FROM fact_sales QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY stg_id DESC) = 1
+), sales AS (
+  SELECT p.country_code, p.property_type, f.price_per_sqm_local AS price,
+         coalesce([trim(x) FOR x IN string_split(p.amenities, '|') IF trim(x) <> ''], []) AS names
+  FROM latest f JOIN dim_property p ON f.property_key = p.property_key
+  WHERE f.transaction_type = 'Sale' AND f.size_sqm > 0 AND f.price_per_sqm_local IS NOT NULL
+), found AS (
+  SELECT DISTINCT country_code, property_type, unnest(names) AS amenity FROM sales
+), sides AS (
+  SELECT a.country_code, a.property_type, a.amenity, list_contains(s.names, a.amenity) AS has, s.price
+  FROM found a JOIN sales s ON a.country_code IS NOT DISTINCT FROM s.country_code
+                           AND a.property_type IS NOT DISTINCT FROM s.property_type
+)
+SELECT country_code, property_type, amenity, count(*) FILTER (has) AS sales_with,
+       count(*) FILTER (NOT has) AS sales_without, avg(price) FILTER (has) AS avg_with,
+       avg(price) FILTER (NOT has) AS avg_without,
+       (avg(price) FILTER (has) / nullif(avg(price) FILTER (NOT has), 0) - 1) * 100 AS premium_pct
+FROM sides GROUP BY ALL
+"""
+
 REJECT_SUMMARY_SQL = WAREHOUSE_CTES + """
 , rej AS (
   SELECT 'listings' AS flow, l.stg_id, l.reject_reason, strftime(s.landed_at, '%Y-%m') AS landed_month,
@@ -926,6 +948,7 @@ RESULT_SQL = {
     "listing_inventory_by_status": LISTING_INVENTORY_BY_STATUS_SQL,
     "upsert_dim_agent_scd1": UPSERT_DIM_AGENT_SCD1_SQL,
     "agent_roster_changes": AGENT_ROSTER_CHANGES_SQL,
+    "amenity_price_premium": AMENITY_PRICE_PREMIUM_SQL,
     "reject_summary": REJECT_SUMMARY_SQL,
     "agent_commission_rate_drift": AGENT_COMMISSION_RATE_DRIFT_SQL,
     "listing_price_changes": LISTING_PRICE_CHANGES_SQL,

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from propflow import schemas
 from propflow.plans import checks, dimensions, facts, history, marts, reports, staging
 from propflow.plans.warehouse import (
-    Warehouse, daily_refresh as _daily_refresh, dimension_for, load_staging as _load_staging,
+    LoadFailed, Warehouse, daily_refresh as _daily_refresh, dimension_for, load_staging as _load_staging,
     load_warehouse as _load_warehouse, warehouse_for,
 )
 from propflow.session import tune_session
@@ -151,8 +151,14 @@ def upsert_fact_latest_version(spark: SparkSession, source_dir: str) -> DataFram
 
 
 def check_warehouse_keys(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Primary-key and foreign-key checks of the warehouse."""
-    wh = _wh(spark, source_dir)
+    """Primary-key and foreign-key checks of the warehouse, or of a fact that failed them."""
+    try:
+        wh = _wh(spark, source_dir)
+    except LoadFailed:
+        store = Warehouse(spark, _root(spark, source_dir)).store
+        if not store.exists("key_checks") or store.read("key_checks").filter("violations > 0").isEmpty():
+            raise  # the load failed for another reason
+        return store.read("key_checks")
     return checks.check_warehouse_keys(
         wh.table("dim_date"), wh.table("dim_property"), wh.table("dim_agent"),
         wh.table("dim_location"), wh.table("dim_currency"), wh.fact())
@@ -438,6 +444,12 @@ def sale_price_valuation(spark: SparkSession, source_dir: str) -> DataFrame:
     return valuation.estimate(model, listed)
 
 
+def amenity_price_premium(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How much more per square metre properties with an amenity sell for, per country and type."""
+    wh, fact = _fact_dims(spark, source_dir)
+    return reports.amenity_price_premium(facts.latest_versions(fact), wh.table("dim_property"))
+
+
 def reject_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rejected listing and deal lines per reason, landing month and country."""
     wh = _wh(spark, source_dir)
