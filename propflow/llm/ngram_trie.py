@@ -74,6 +74,19 @@ def map_arrays(path: str) -> dict[str, np.ndarray]:
             for name, (kind, at, size) in table.items()}
 
 
+def successor(symbols: np.ndarray, low: np.ndarray, end: np.ndarray, symbol: np.ndarray, steps: int) -> np.ndarray:
+    """Where each symbol stands in its own sorted stretch ``symbols[low:end]``, or -1.
+
+    A stretch holds fewer than ``2**steps`` symbols.
+    """
+    high, last = end, len(symbols) - 1
+    for _ in range(steps):
+        middle = (low + high) >> 1
+        less = (low < high) & (symbols[np.minimum(middle, last)] < symbol)
+        low, high = np.where(less, middle + 1, low), np.where(less, high, middle)
+    return np.where((low < end) & (symbols[np.minimum(low, last)] == symbol), low, -1)
+
+
 def _grams(codes: np.ndarray, counts: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
     """The n-grams of a smaller order: the last ``order`` symbols of the longest ones."""
     short, where = np.unique(codes & ((1 << SYMBOL_BITS * order) - 1), return_inverse=True)
@@ -128,12 +141,7 @@ class NgramTrie:
             low, end = self.begins[level - 1][node], self.begins[level - 1][node + 1]
         else:
             low, end = np.zeros(len(node), np.int64), np.full(len(node), len(symbols))
-        high = end
-        for _ in range(SYMBOL_BITS + 1):
-            middle = (low + high) >> 1
-            less = (low < high) & (symbols[np.minimum(middle, len(symbols) - 1)] < symbol)
-            low, high = np.where(less, middle + 1, low), np.where(less, high, middle)
-        return np.where((low < end) & (symbols[np.minimum(low, len(symbols) - 1)] == symbol), low, -1)
+        return successor(symbols, low, end, symbol, SYMBOL_BITS + 1)
 
     def logs(self, codes: np.ndarray) -> np.ndarray:
         """log10 P(last symbol | the ones before) for n-gram codes of ORDER symbols."""
