@@ -6,9 +6,10 @@ equal sets form one class, represented by its smallest doc_id, so a group of cop
 costs one entry.  Every class has a MinHash signature, read in TREES different orders
 of DEPTH values.  Sorting an order brings the longest common prefixes together; each
 class is compared with its next REACH neighbours for as long as they share at least
-SHALLOW values; of those that share the whole order, the nearest is enough.  Sparse
-regions are thus searched at a shallow depth and dense ones at a deeper one.  A pair of similarity
-0.8 shares SHALLOW values in at least one of the orders with probability 0.999997.
+SHALLOW values; of those that share the whole order, the nearest comes first.  That links
+most copies.  Regions (classes that share SHALLOW values of an order) in which it left pairs
+out are then searched in full, except for pairs that are already connected.  A pair of
+similarity 0.8 shares a region in at least one of the orders with probability 0.999997.
 
 Rows without words are linked with nothing.  Rows that repeat a doc_id count as one
 document, and a row without doc_id stays on its own.
@@ -30,9 +31,13 @@ from propflow.llm.textcodes import shingle_set, word_codes
 
 TREES, DEPTH, SHALLOW = 24, 8, 4
 REACH = 16
+CROWD = 1 << 20  # shingles, with ROW_COST more per document, on each side of a full comparison
+ROW_COST = 500
+_COMMON = 32  # shingles that more rows hold are counted by matrix products
 LIKELY = 0.6  # estimated similarity below which a pair is not fetched: 4.5 standard errors under 0.8
 _HASHES = TREES * DEPTH
 _ORDER_BYTES, _SKETCH_BYTES = 2 * DEPTH, _HASHES // 8
+_REGION_BYTES = 1 + 2 * SHALLOW
 _FACTORS = np.random.default_rng(20).integers(0, 1 << 63, _HASHES, np.uint64) * np.uint64(2) + np.uint64(1)
 _ONES = np.array([bin(b).count("1") for b in range(256)], np.uint16)
 
@@ -65,7 +70,10 @@ def _profiles(size: int):
 
 
 def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of neighbours in sorted (place, doc_id) rows; each batch overlaps the one before."""
+    """Pairs of neighbours in sorted (place, doc_id) rows, and the regions where pairs were left out.
+
+    Each batch overlaps the one before.
+    """
     held = None
     for batch in batches:
         if not batch.num_rows:
@@ -77,28 +85,37 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if held is not None:
             old, ids, rows = len(held[0]), np.concatenate([held[0], ids]), np.concatenate([held[1], rows])
         orders, sketches = np.ascontiguousarray(rows[:, : 1 + _ORDER_BYTES]), rows[:, 1 + _ORDER_BYTES :]
-        shallow, open_ = 1 + 2 * SHALLOW, np.arange(len(ids))
+        open_ = np.arange(len(ids))
         met = np.zeros(len(ids), bool)  # whether a neighbour that shares the whole order was found
-        found = []
+        found, crowded = [], np.zeros(len(ids), bool)
         for step in range(1, REACH + 1):
             open_ = open_[open_ + step < len(ids)]
             after = open_ + step
-            near = (orders[open_, :shallow] == orders[after, :shallow]).all(1)
+            near = (orders[open_, :_REGION_BYTES] == orders[after, :_REGION_BYTES]).all(1)
             open_, after = open_[near], after[near]
             if not len(open_):
                 break
             whole = (orders[open_] == orders[after]).all(1)
-            new = (after >= old) & ~(whole & met[open_])
+            passed = whole & met[open_]
+            crowded[open_[passed]] = True
+            new = (after >= old) & ~passed
             met[open_] |= whole
             left, right = open_[new], after[new]
             differing = _ONES[sketches[left] ^ sketches[right]].sum(1)
             alike = 1 - 2 * differing / _HASHES
             good = (alike >= LIKELY) & (ids[left] != ids[right])
             found.append((np.minimum(ids[left], ids[right])[good], np.maximum(ids[left], ids[right])[good], alike[good]))
+        crowded[open_] = True
         held = ids[-REACH:], rows[-REACH:]
         if found:
             a, b, alike = map(np.concatenate, zip(*found))
-            yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), pa.array(alike)], ["a", "b", "alike"])
+            regions = sorted({row.tobytes() for row in orders[crowded, :_REGION_BYTES]})
+            none = pa.nulls(len(regions), pa.int64())
+            yield pa.RecordBatch.from_arrays(
+                [pa.concat_arrays([pa.array(a), none]), pa.concat_arrays([pa.array(b), none]),
+                 pa.concat_arrays([pa.array(alike), pa.nulls(len(regions), pa.float64())]),
+                 pa.concat_arrays([pa.nulls(len(a), pa.binary()), pa.array(regions, pa.binary())])],
+                ["a", "b", "alike", "region"])
 
 
 def _shingle_arrays(size: int):
@@ -122,6 +139,93 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .select("a", "b"))
 
 
+def _common_shingles(sets: pa.ListArray, left: np.ndarray) -> np.ndarray:
+    """How many shingles each set of the left side shares with each one of the right side."""
+    sizes = sets.value_lengths().to_numpy()
+    row = np.repeat(np.arange(len(sets)), sizes)
+    _, kind, times = np.unique(sets.flatten().to_numpy(), return_inverse=True, return_counts=True)
+    place = np.where(left, np.cumsum(left), np.cumsum(~left)) - 1
+    common = np.zeros((left.sum(), (~left).sum()), np.float32)
+
+    rare = np.flatnonzero((times[kind] > 1) & (times[kind] <= _COMMON))
+    rare = rare[np.argsort(kind[rare], kind="stable")]
+    for step in range(1, _COMMON):
+        one, two = rare[:-step], rare[step:]
+        same = (kind[one] == kind[two]) & (left[row[one]] != left[row[two]])
+        one, two = row[one[same]], row[two[same]]
+        np.add.at(common, (place[np.where(left[one], one, two)], place[np.where(left[one], two, one)]), 1)
+
+    number = np.cumsum(times > _COMMON) - 1
+    often = np.flatnonzero(times[kind] > _COMMON)
+    often = often[np.argsort(kind[often], kind="stable")]
+    column = number[kind[often]]
+    for at in range(0, number[-1] + 1 if len(number) else 0, 2048):
+        part = slice(*np.searchsorted(column, [at, at + 2048]))
+        held = np.zeros((len(sets), 2048), np.float32)
+        held[row[often[part]], column[part] - at] = 1
+        common += held[left] @ held[~left].T
+    return common
+
+
+def _crowd_links(percent: int):
+    """Links that connect all similar documents of the two sides of a table, at most one per row."""
+    def task(table: pa.Table) -> pa.Table:
+        table = table.combine_chunks()
+        ids, left = table.column("doc_id").to_numpy(), table.column("left").to_numpy()
+        sets = table.column("shingles").combine_chunks()
+        sets = sets.chunk(0) if isinstance(sets, pa.ChunkedArray) else sets
+        sizes = sets.value_lengths().to_numpy()
+        common = _common_shingles(sets, left).astype(np.int64)
+        one, two = np.nonzero(100 * common >= percent * (sizes[left][:, None] + sizes[~left] - common))
+        one, two = np.flatnonzero(left)[one], np.flatnonzero(~left)[two]
+        lowest, before = ids.copy(), None
+        while before is None or (lowest != before).any():
+            before = lowest.copy()
+            np.minimum.at(lowest, one, lowest[two])
+            np.minimum.at(lowest, two, lowest[one])
+        linked = lowest != ids
+        return pa.table({"a": lowest[linked], "b": ids[linked]})
+
+    return task
+
+
+def _search_crowds(docs: DataFrame, classes: DataFrame, regions: DataFrame, links: DataFrame,
+                   size: int, percent: int) -> DataFrame | None:
+    """Links between all similar classes of the regions that ``links`` leave unconnected.
+
+    Every class outside a region's largest component meets all of the region.  Both sides
+    are dealt out to parts of about CROWD shingles, so a large region takes many tasks.
+    """
+    trees = F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree")
+    region = F.concat(F.unhex(F.lpad(F.hex("tree"), 2, "0")),
+                      F.expr(f"substring(signature, tree * {_ORDER_BYTES} + 1, {_REGION_BYTES - 1})"))
+    members = stored(classes.select("doc_id", "n_shingles", "signature", trees)
+                     .select("doc_id", (F.col("n_shingles") + ROW_COST).alias("cost"), region.alias("region"))
+                     .join(regions, "region", "left_semi")
+                     .join(components(links), F.col("doc_id") == F.col("node"), "left")
+                     .select("region", "doc_id", "cost", F.coalesce("component", "doc_id").alias("root")), "members")
+    crowds = stored(members.groupBy("region", "root").agg(F.sum("cost").alias("cost"))
+                    .groupBy("region").agg(F.max(F.struct("cost", "root")).alias("main"), F.sum("cost").alias("cost"))
+                    .filter(F.col("cost") > F.col("main.cost"))
+                    .select("region", F.col("main.root").alias("main"), F.ceil(F.col("cost") / CROWD).alias("parts"),
+                            F.ceil((F.col("cost") - F.col("main.cost")) / CROWD).alias("other_parts")), "crowds")
+    if crowds.isEmpty():
+        return None
+    members = members.join(crowds, "region")
+
+    def side(rows: DataFrame, left: bool, own: str, other: str) -> DataFrame:
+        part = F.pmod(F.xxhash64("doc_id"), F.col(own)).alias(own)
+        return rows.select("region", "doc_id", F.lit(left).alias("left"), part,
+                           F.explode(F.sequence(F.lit(0).cast("long"), F.col(other) - 1)).alias(other))
+
+    sides = side(members.filter("root <> main"), True, "other_parts", "parts").unionByName(
+        side(members, False, "parts", "other_parts"))
+    sets = (docs.join(members.select("doc_id").distinct(), "doc_id", "left_semi")
+            .mapInArrow(_shingle_arrays(size), "doc_id long, shingles array<long>"))
+    return (sides.join(sets, "doc_id").groupBy("region", "parts", "other_parts")
+            .applyInArrow(_crowd_links(percent), "a long, b long"))
+
+
 def near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """One row per row of ``docs``: doc_id, n_shingles, component_id and kept.
 
@@ -131,17 +235,18 @@ def near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> D
     profiles = stored(docs.mapInArrow(_profiles(shingle_words),
                                       "doc_id long, n_shingles long, set_key binary, signature binary"), "profiles")
     classes = stored(profiles.filter("doc_id is not null and set_key is not null").groupBy("set_key")
-                     .agg(F.min(F.struct("doc_id", "signature")).alias("first"))
+                     .agg(F.min(F.struct("doc_id", "signature", "n_shingles")).alias("first"))
                      .select("set_key", "first.*"), "classes")
 
     orders = classes.select("doc_id", "signature", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree"))
     place = F.concat(F.unhex(F.lpad(F.hex("tree"), 2, "0")),
                      F.expr(f"substring(signature, tree * {_ORDER_BYTES} + 1, {_ORDER_BYTES})"),
                      F.expr(f"substring(signature, {2 * _HASHES + 1}, {_SKETCH_BYTES})"))
-    pairs = stored(orders.select(place.alias("place"), "doc_id").repartitionByRange("place", "doc_id")
+    found = stored(orders.select(place.alias("place"), "doc_id").repartitionByRange("place", "doc_id")
                    .sortWithinPartitions("place", "doc_id")
-                   .mapInArrow(_neighbours, "a long, b long, alike double")
-                   .groupBy("a", "b").agg(F.max("alike").alias("alike")), "pairs")
+                   .mapInArrow(_neighbours, "a long, b long, alike double, region binary")
+                   .groupBy("a", "b", "region").agg(F.max("alike").alias("alike")), "pairs")
+    pairs = found.filter("region is null").drop("region")
 
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     sets = stored(docs.join(wanted, "doc_id", "left_semi")
@@ -155,7 +260,11 @@ def near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> D
              .join(roots.select(F.col("node").alias("a"), F.col("component").alias("root_a")), "a", "left")
              .join(roots.select(F.col("node").alias("b"), F.col("component").alias("root_b")), "b", "left")
              .filter(F.coalesce("root_a", "a") != F.coalesce("root_b", "b")))
-    links = links.unionByName(_confirmed(apart, sets, percent))
+    links = stored(links.unionByName(_confirmed(apart, sets, percent)), "links")
+    crowded = _search_crowds(docs, classes, found.filter("region is not null").select("region"), links,
+                             shingle_words, percent)
+    if crowded is not None:
+        links = links.unionByName(crowded)
     # Documents of one doc_id that lie in several classes tie those classes together.
     members = (profiles.filter("doc_id is not null").join(classes.select("set_key", F.col("doc_id").alias("first_id")), "set_key"))
     links = links.unionByName(members.filter("doc_id <> first_id").select(F.col("doc_id").alias("a"), F.col("first_id").alias("b")))
