@@ -19,11 +19,10 @@ import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from propflow.llm.textcodes import LOWER
 
-SAMPLES = 60  # texts per language that a dictionary is made of
+SAMPLES = 60  # samples of full length that fill a language's dictionary
 SAMPLE_CHARS = 500
 PIECE = 2048
 NARROW = 0.005  # least share by which the best dictionary must beat the next
@@ -40,21 +39,50 @@ def letters_only(text: bytes) -> bytes:
     return b" ".join(text.translate(_LETTERS).split())
 
 
+def _first_samples(chars: int):
+    """Of each language, the distinct samples with the smallest places that hold ``chars`` characters."""
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kept: dict[str, dict[int, str]] = {}
+        last: dict[str, int] = {}  # the largest place still needed, where a language has enough
+        for batch in batches:
+            for lang, place, sample in zip(*(batch.column(k).to_pylist() for k in ("lang", "place", "sample"))):
+                if lang not in last or place < last[lang]:
+                    kept.setdefault(lang, {})[place] = sample
+            for lang, own in kept.items():
+                places = sorted(own)
+                ends = np.cumsum([len(own[p]) for p in places])
+                needed = int(np.searchsorted(ends, chars)) + 1
+                if needed <= len(places):
+                    last[lang] = places[needed - 1]
+                    kept[lang] = {p: own[p] for p in places[:needed]}
+        rows = [(lang, place, sample) for lang, own in kept.items() for place, sample in own.items()]
+        if rows:
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["lang", "place", "sample"])
+
+    return task
+
+
 def learn_dictionaries(labelled: DataFrame, samples: int = SAMPLES) -> dict[str, bytes]:
-    """A dictionary per language, from at most ``samples`` texts of each (text, lang).
+    """A dictionary per language, from ``samples * SAMPLE_CHARS`` characters of its (text, lang).
 
-    The sample is those texts with the smallest hashes, so it doesn't depend on the order
-    of rows; equal texts count once.  At most ``samples * SAMPLE_CHARS`` characters per
-    language reach the driver.
+    Each text gives up to SAMPLE_CHARS characters from anywhere in it; texts of any length
+    count, so a language of short ones has more of them in its dictionary.  The texts with
+    the smallest hashes are taken, whatever the order of rows; equal samples count once.
+    At most one sample per language more than the dictionary needs reaches the driver.
     """
-    start = F.substring(F.trim("text"), 1, SAMPLE_CHARS)
-    rows = (labelled.filter("lang is not null and text is not null").select("lang", start.alias("sample"))
-            .filter(F.length("sample") > SAMPLE_CHARS // 5).withColumn("place", F.xxhash64("sample")))
-    # Ranks count equal samples once, and each task passes on only its own best rows.
-    best = rows.withColumn("rank", F.dense_rank().over(Window.partitionBy("lang").orderBy("place")))
-    found = best.filter(F.col("rank") <= samples).select("lang", "place", "sample").distinct().orderBy("lang", "place").collect()
+    text, letter = F.trim("text"), r"\p{L}"
+    start = F.pmod(F.xxhash64("text"), F.greatest(F.length(text) - SAMPLE_CHARS, F.lit(0)) + 1) + 1
+    part = F.substr(text, start.cast("int"), F.lit(SAMPLE_CHARS))
+    # A part without letters teaches nothing: then the sample starts at the first letter.
+    sample = F.when(part.rlike(letter), part).otherwise(
+        F.regexp_extract("text", f"(?s){letter}.{{0,{SAMPLE_CHARS - 1}}}", 0))
+    first, schema = _first_samples(samples * SAMPLE_CHARS), "lang string, place long, sample string"
+    # Each task passes on only what a dictionary could need.
+    found = (labelled.filter("lang is not null and text is not null").select("lang", sample.alias("sample"))
+             .filter("sample <> ''").select("lang", F.xxhash64("sample").alias("place"), "sample")
+             .mapInArrow(first, schema).repartition("lang").mapInArrow(first, schema).collect())
     texts: dict[str, list[str]] = {}
-    for row in found:
+    for row in sorted(found):
         texts.setdefault(row["lang"], []).append(row["sample"])
     return {lang: letters_only(" ".join(t).encode()) for lang, t in texts.items()}
 
