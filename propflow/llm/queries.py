@@ -12,6 +12,7 @@ from propflow.llm.near_copies import near_copies
 from propflow.llm.quality import learn_quality, score_quality
 from propflow.llm.repeated_passages import drop_repeated_passages
 from propflow.llm.sampled_pieces import sample_pieces
+from propflow.llm.source_divergence import source_divergence
 from propflow.llm.tables import prepare
 from propflow.llm.text_scores import score_texts
 from propflow.llm.token_counts import token_counts
@@ -94,3 +95,8 @@ def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Language-model scores of every document, learned from four fifths of them."""
     return score_texts(_table(spark, folder, "documents"), ~_held_out(1)).select(
         "doc_id", _held_out(1).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def diverging_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the word use of each source lies from the others of its language, and the terms that tell it apart."""
+    return source_divergence(_table(spark, folder, "documents"))
