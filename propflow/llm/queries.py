@@ -12,6 +12,7 @@ from propflow.llm.near_copies import near_copies
 from propflow.llm.quality import learn_quality, score_quality
 from propflow.llm.repeated_passages import drop_repeated_passages
 from propflow.llm.sampled_pieces import sample_pieces
+from propflow.llm.shingle_join import join_by_shingles
 from propflow.llm.source_divergence import source_divergence
 from propflow.llm.tables import prepare
 from propflow.llm.text_scores import score_texts
@@ -100,3 +101,8 @@ def document_scores(spark: SparkSession, folder: str) -> DataFrame:
 def diverging_sources(spark: SparkSession, folder: str) -> DataFrame:
     """How far the word use of each source lies from the others of its language, and the terms that tell it apart."""
     return source_divergence(_table(spark, folder, "documents"))
+
+
+def similar_document_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share at least 85% of their runs of four words."""
+    return join_by_shingles(_table(spark, folder, "documents"), shingle_words=4, percent=85)
