@@ -35,7 +35,7 @@ from propflow.llm.textcodes import mix, shingle_set, word_codes
 _U = np.uint64
 _HALF = _U(32)
 _TWINS = 1 << 20  # sets that a task remembers to find equal ones
-_RARITY_BITS = 22
+HOT = 8  # documents of one batch that share a signature
 
 
 def size_bands(percent: int, largest: int = 1 << 40) -> np.ndarray:
@@ -98,9 +98,10 @@ def _profiles(size: int):
 
 
 def _signed(size: int, percent: int):
-    """The signatures of every set; documents that share one within a batch are paired at once.
+    """The signatures of every set.
 
-    Of those only the first goes on, so a signature that very many documents share stays small.
+    Where HOT or more documents of a batch share one, they are paired at once and only the first
+    goes on, so a signature that very many documents share stays small.
     """
     tops = size_bands(percent)
 
@@ -114,39 +115,51 @@ def _signed(size: int, percent: int):
             if not sum(map(len, keys)):
                 continue
             docs = np.repeat(np.arange(len(ids)), [len(k) for k in keys])
-            keys, first, place = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
+            keys = np.concatenate(keys)
+            _, first, place, times = np.unique(keys, return_index=True, return_inverse=True, return_counts=True)
+            hot = times[place] >= HOT
             hubs = docs[first][place]
-            pairs, times = np.unique(np.stack([hubs, docs], 1)[hubs != docs], axis=0, return_counts=True)
+            pairs, times = np.unique(np.stack([hubs, docs], 1)[hot & (hubs != docs)], axis=0, return_counts=True)
+            goes_on = ~hot | (hubs == docs)
+            count = int(goes_on.sum())
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate([keys.view(np.int64), ids[pairs[:, 1]]])),
-                 pa.array(ids[np.concatenate([docs[first], pairs[:, 1]])]),
-                 pa.concat_arrays([pa.nulls(len(keys), pa.int64()), pa.array(ids[pairs[:, 0]], pa.int64())]),
-                 pa.array(np.concatenate([np.ones(len(keys), np.int64), times]))], ["key", "doc_id", "hub", "times"])
+                [pa.array(np.concatenate([keys[goes_on].view(np.int64), ids[pairs[:, 1]]])),
+                 pa.array(ids[np.concatenate([docs[goes_on], pairs[:, 1]])]),
+                 pa.concat_arrays([pa.nulls(count, pa.int64()), pa.array(ids[pairs[:, 0]], pa.int64())]),
+                 pa.array(np.concatenate([np.ones(count, np.int32), times.astype(np.int32)])),
+                 pa.array(np.concatenate([hot[goes_on], np.ones(len(pairs), bool)]))], ["key", "doc_id", "hub", "times", "crowded"])
 
     return task
 
 
 def _meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of each document with the first one of its signature; rows come sorted by signature."""
+    """Pairs of each document with the first one of its signature; rows come sorted by signature.
+
+    ``crowded`` tells that more than the two share it, so that others may be linked with each other.
+    """
     last_key, last_hub = None, None
     for batch in batches:
         paired = batch.column("hub").is_valid().to_numpy(zero_copy_only=False)
         ids, times = batch.column("doc_id").to_numpy(), batch.column("times").to_numpy()
+        crowded = batch.column("crowded").to_numpy(zero_copy_only=False)
         keys, docs = batch.column("key").to_numpy()[~paired], ids[~paired]
-        hubs = docs
+        hubs, many = docs, crowded[~paired]
         if len(keys):
             starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
-            firsts = docs[starts].copy()
+            lengths, firsts = np.diff([*starts, len(keys)]), docs[starts].copy()
+            many = (lengths > 2) | np.logical_or.reduceat(many, starts)
+            many[-1] = True  # may go on in the next batch
             if last_key is not None and keys[0] == last_key:
-                firsts[0] = last_hub
-            hubs = np.repeat(firsts, np.diff([*starts, len(keys)]))
+                firsts[0], many[0] = last_hub, True
+            hubs, many = np.repeat(firsts, lengths), np.repeat(many, lengths)
             last_key, last_hub = keys[-1], hubs[-1]
         apart = hubs != docs
         one = np.concatenate([hubs[apart], batch.column("hub").drop_null().to_numpy()])
         two = np.concatenate([docs[apart], ids[paired]])
         yield pa.RecordBatch.from_arrays(
             [pa.array(np.minimum(one, two)), pa.array(np.maximum(one, two)),
-             pa.array(np.concatenate([times[~paired][apart], times[paired]]))], ["a", "b", "times"])
+             pa.array(np.concatenate([times[~paired][apart], times[paired]]).astype(np.int64)),
+             pa.array(np.concatenate([many[apart], crowded[paired]]))], ["a", "b", "times", "crowded"])
 
 
 def _shingled(size: int):
@@ -175,35 +188,26 @@ def _apart(pairs: DataFrame, links: DataFrame) -> DataFrame:
     return pairs.filter(F.coalesce("root_a", "a") != F.coalesce("root_b", "b")).select("a", "b")
 
 
-def _rarest(percent: int, sketch_cells: np.ndarray):
+def _rarest(sets: DataFrame, percent: int) -> DataFrame:
     """The rarest shingles of each set, as many as a linked set of any size can't all lack.
 
-    The order of rarity may be any, as long as all sets use the same one: it comes from a sketch of
-    fixed size.  ``short`` marks those that suffice against sets of at least the same size.
+    ``short`` marks those that suffice against sets of at least the same size.
     """
-    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            docs, found, short, sizes = [], [], [], []
-            for doc_id, shingles in zip(batch.column("doc_id").to_pylist(), batch.column("shingles")):
-                codes = shingles.values.to_numpy()
-                count = len(codes)
-                least = -(-percent * count // 100)
-                equal = -(-2 * percent * count // (100 + percent))
-                order = np.lexsort((codes, sketch_cells[codes.view(_U) >> _U(64 - _RARITY_BITS)]))[: count - least + 1]
-                found.append(codes[order])
-                short.append(np.arange(len(order)) < count - equal + 1)
-                docs += [doc_id] * len(order)
-                sizes += [count] * len(order)
-            if docs:
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(docs, pa.int64()), pa.array(np.concatenate(found)), pa.array(np.concatenate(short)),
-                     pa.array(sizes, pa.int64())], ["doc_id", "shingle", "short", "size"])
-
-    return task
+    sets = sets.withColumn("text", F.xxhash64("shingles"))
+    tokens = sets.select("doc_id", "text", F.explode("shingles").alias("shingle"))
+    common = tokens.groupBy("shingle").agg(F.count(F.lit(1)).alias("times")).filter("times > 1")
+    times = F.coalesce("times", F.lit(1)).alias("times")
+    return (tokens.join(common, "shingle", "left").groupBy("doc_id", "text")
+            .agg(F.sort_array(F.collect_list(F.struct(times, "shingle"))).alias("ordered"))
+            .withColumn("size", F.size("ordered").cast("long"))
+            .select("doc_id", "size", F.posexplode(F.expr(f"slice(ordered, 1, size - ({percent} * size + 99) div 100 + 1)")))
+            .select("doc_id", "size", "col.shingle",
+                    F.expr(f"pos <= size - ({2 * percent} * size + {99 + percent}) div {100 + percent}").alias("short")))
 
 
 def _doubtful_pairs(pairs: DataFrame, links: DataFrame, sets: DataFrame, percent: int) -> DataFrame | None:
     """Pairs of unconnected documents that share a rare shingle, around all pairs that aren't linked."""
+    pairs = pairs.filter("crowded")
     apart = stored(_apart(pairs, links), "apart")
     if apart.isEmpty():
         return None
@@ -212,15 +216,7 @@ def _doubtful_pairs(pairs: DataFrame, links: DataFrame, sets: DataFrame, percent
     for _ in range(2):  # documents that share a signature are at most two hubs apart
         near = both.join(doubtful.select(F.col("doc_id").alias("a")), "a", "left_semi").select(F.col("b").alias("doc_id"))
         doubtful = stored(doubtful.unionByName(near).distinct(), "doubtful")
-    chosen = stored(sets.join(doubtful, "doc_id", "left_semi"), "doubtful-sets")
-
-    cell = F.shiftrightunsigned("shingle", 64 - _RARITY_BITS)
-    counts = (chosen.select(F.explode("shingles").alias("shingle")).groupBy(cell.alias("cell")).agg(F.count(F.lit(1)).alias("n"))
-              .select("cell", F.log2("n").cast("byte").alias("n")).toPandas())  # at most 2**_RARITY_BITS rows
-    cells = np.zeros(1 << _RARITY_BITS, np.uint8)
-    cells[counts["cell"]] = counts["n"]
-    rare = chosen.mapInArrow(_rarest(percent, cells), "doc_id long, shingle long, short boolean, size long")
-    roots = components(links)
+    rare, roots = _rarest(sets.join(doubtful, "doc_id", "left_semi"), percent), components(links)
     rare = stored(rare.join(roots, rare["doc_id"] == roots["node"], "left")
                   .select("doc_id", "shingle", "short", "size", F.coalesce("component", "doc_id").alias("root")), "rare")
     shared = rare.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low < high")
@@ -241,10 +237,10 @@ def join_by_shingles(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     profiles = stored(docs.mapInArrow(_profiles(shingle_words), "doc_id long, n_shingles long, set_key binary, twin long"), "profiles")
     pairs = stored(docs.filter("doc_id is not null")
-                   .mapInArrow(_signed(shingle_words, percent), "key long, doc_id long, hub long, times long")
+                   .mapInArrow(_signed(shingle_words, percent), "key long, doc_id long, hub long, times int, crowded boolean")
                    .repartition("key").sortWithinPartitions("key", "doc_id")
-                   .mapInArrow(_meetings, "a long, b long, times long")
-                   .groupBy("a", "b").agg(F.sum("times").alias("times")), "pairs")
+                   .mapInArrow(_meetings, "a long, b long, times long, crowded boolean")
+                   .groupBy("a", "b").agg(F.sum("times").alias("times"), F.max("crowded").alias("crowded")), "pairs")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     sets = stored(docs.join(wanted, "doc_id", "left_semi")
                   .mapInArrow(_shingled(shingle_words), "doc_id long, shingles array<long>"), "sets")
