@@ -7,8 +7,8 @@ band or in neighbours, and the space of all shingles is cut into cells.  With mo
 possible differences, some cells must hold the same shingles in both sets; a set has one signature
 for every group of cells and every choice of cells left out of it, so linked sets share one.
 
-Documents that share a signature meet its first document.  Where that leaves a doubt (some of them
-aren't linked), the documents around it are compared by their rarest shingles: the few that a pair
+Documents that share a signature meet its first document and their neighbours.  Where that leaves
+a doubt (many share it, and some that met aren't linked), the documents around it are compared by their rarest shingles: the few that a pair
 of linked sets can't both lack.  So no link between different components is lost, and no group
 is expanded into all of its pairs.
 
@@ -25,6 +25,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,6 +36,9 @@ from propflow.llm.textcodes import mix, shingle_set, word_codes
 _U = np.uint64
 _HALF = _U(32)
 _TWINS = 1 << 20  # sets that a task remembers to find equal ones
+NEAREST = 4  # earlier documents of a signature that each one meets
+RARITY_BITS = 22
+_SLICES = 64
 HOT = 8  # documents of one batch that share a signature
 
 
@@ -73,6 +77,11 @@ def signatures(shingles: np.ndarray, percent: int, tops: np.ndarray) -> np.ndarr
     return np.concatenate(found)
 
 
+def outline(shingles: np.ndarray) -> bytes:
+    """How many shingles fall in each of 256 cells (255 stands for more)."""
+    return np.minimum(np.bincount(shingles >> _U(56), minlength=256), 255).astype(np.uint8).tobytes()
+
+
 def _sets(batch: pa.RecordBatch, size: int) -> list[np.ndarray]:
     return [shingle_set(word_codes(text), size) for text in batch.column("text").cast(pa.binary()).to_pylist()]
 
@@ -82,17 +91,19 @@ def _profiles(size: int):
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = {}
         for batch in batches:
-            ids, counts, keys, twins = batch.column("doc_id").to_pylist(), [], [], []
+            ids, counts, outlines, keys, twins = batch.column("doc_id").to_pylist(), [], [], [], []
             for doc_id, shingles in zip(ids, _sets(batch, size)):
                 key = xxhash.xxh3_128_digest(shingles.tobytes()) if len(shingles) and doc_id is not None else None
                 twin = first.setdefault(key, doc_id) if key else None
                 counts.append(len(shingles))
+                outlines.append(outline(shingles))
                 keys.append(key if twin == doc_id else None)
                 twins.append(twin)
             if len(first) > _TWINS:
                 first.clear()
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(counts, pa.int64()), pa.array(keys, pa.binary()),
-                                              pa.array(twins, pa.int64())], ["doc_id", "n_shingles", "set_key", "twin"])
+                                              pa.array(twins, pa.int64()), pa.array(outlines, pa.binary())],
+                                             ["doc_id", "n_shingles", "set_key", "twin", "outline"])
 
     return task
 
@@ -133,33 +144,41 @@ def _signed(size: int, percent: int):
 
 
 def _meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of each document with the first one of its signature; rows come sorted by signature.
+    """Pairs of each document with the first one of its signature and its NEAREST before it.
 
-    ``crowded`` tells that more than the two share it, so that others may be linked with each other.
+    Rows come sorted by signature.  ``crowded`` tells that so many share it that some of them
+    don't meet, though they may be linked.
     """
-    last_key, last_hub = None, None
+    held = None
     for batch in batches:
         paired = batch.column("hub").is_valid().to_numpy(zero_copy_only=False)
-        ids, times = batch.column("doc_id").to_numpy(), batch.column("times").to_numpy()
-        crowded = batch.column("crowded").to_numpy(zero_copy_only=False)
-        keys, docs = batch.column("key").to_numpy()[~paired], ids[~paired]
-        hubs, many = docs, crowded[~paired]
+        columns = [batch.column(c).to_numpy(zero_copy_only=False) for c in ("key", "doc_id", "crowded", "times")]
+        ready = [batch.column("hub").drop_null().to_numpy(), *(c[paired] for c in columns[1:])]
+        keys, docs, hot, _ = (c[~paired] for c in columns)
+        met = [ready[:2]]
+        crowded, times = [ready[2]], [ready[3]]
         if len(keys):
+            old = 0
+            if held is not None:
+                old = len(held[0])
+                keys, docs, hot = (np.concatenate(both) for both in zip(held, (keys, docs, hot)))
             starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
-            lengths, firsts = np.diff([*starts, len(keys)]), docs[starts].copy()
-            many = (lengths > 2) | np.logical_or.reduceat(many, starts)
+            lengths = np.diff([*starts, len(keys)])
+            many = (lengths > NEAREST + 1) | np.logical_or.reduceat(hot, starts)
             many[-1] = True  # may go on in the next batch
-            if last_key is not None and keys[0] == last_key:
-                firsts[0], many[0] = last_hub, True
-            hubs, many = np.repeat(firsts, lengths), np.repeat(many, lengths)
-            last_key, last_hub = keys[-1], hubs[-1]
-        apart = hubs != docs
-        one = np.concatenate([hubs[apart], batch.column("hub").drop_null().to_numpy()])
-        two = np.concatenate([docs[apart], ids[paired]])
+            first, many, rows = np.repeat(starts, lengths), np.repeat(many, lengths), np.arange(old, len(keys))
+            for step in range(NEAREST + 1):
+                before = rows - step if step else first[rows]
+                new = (before >= first[rows]) & (docs[before] != docs[rows]) & ((step > 0) | (rows - before > NEAREST))
+                met.append((docs[before[new]], docs[rows[new]]))
+                crowded.append(many[rows[new]])
+                times.append(np.ones(new.sum(), np.int64))
+            last = np.unique(np.concatenate([starts[-1:], np.arange(max(starts[-1], len(keys) - NEAREST), len(keys))]))
+            held = keys[last], docs[last], np.ones(len(last), bool)
+        one, two = map(np.concatenate, zip(*met))
         yield pa.RecordBatch.from_arrays(
-            [pa.array(np.minimum(one, two)), pa.array(np.maximum(one, two)),
-             pa.array(np.concatenate([times[~paired][apart], times[paired]]).astype(np.int64)),
-             pa.array(np.concatenate([many[apart], crowded[paired]]))], ["a", "b", "times", "crowded"])
+            [pa.array(np.minimum(one, two)), pa.array(np.maximum(one, two)), pa.array(np.concatenate(times).astype(np.int64)),
+             pa.array(np.concatenate(crowded))], ["a", "b", "times", "crowded"])
 
 
 def _shingled(size: int):
@@ -172,11 +191,34 @@ def _shingled(size: int):
     return task
 
 
-def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _possible(percent: int):
+    """The pairs whose outlines don't already differ in more shingles than linked sets can."""
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            one, two = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, 256).astype(np.int64)
+                        for c in ("outline_a", "outline_b"))
+            sizes = batch.column("size_a").to_numpy() + batch.column("size_b").to_numpy()
+            near = (100 + percent) * np.abs(one - two).sum(1) <= (100 - percent) * sizes
+            yield batch.select(["a", "b", "times", "crowded"]).filter(pa.array(near))
+
+    return task
+
+
+def _near(pairs: DataFrame, profiles: DataFrame, percent: int) -> DataFrame:
+    for side in "ab":
+        pairs = pairs.join(profiles.select(F.col("doc_id").alias(side), F.col("n_shingles").alias(f"size_{side}"),
+                                           F.col("outline").alias(f"outline_{side}")), side)
+    return pairs.mapInArrow(_possible(percent), "a long, b long, times long, crowded boolean")
+
+
+def _linked(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose whole sets are similar enough."""
+    pairs = stored(pairs.select("a", "b"), "near-pairs")
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    sets = stored(docs.join(wanted, "doc_id", "left_semi").mapInArrow(_shingled(size), "doc_id long, shingles array<long>"), "sets")
     one, two = (sets.select(F.col("doc_id").alias(side), F.col("shingles").alias(f"set_{side}")) for side in "ab")
     common, sizes = F.size(F.array_intersect("set_a", "set_b")), F.size("set_a") + F.size("set_b")
-    return (pairs.select("a", "b").join(one, "a").join(two, "b")
+    return (pairs.join(one, "a").join(two, "b")
             .filter((100 + percent) * common.cast("long") >= percent * sizes).select("a", "b").distinct())
 
 
@@ -185,27 +227,53 @@ def _apart(pairs: DataFrame, links: DataFrame) -> DataFrame:
     roots = components(links)
     for side in "ab":
         pairs = pairs.join(roots.select(F.col("node").alias(side), F.col("component").alias(f"root_{side}")), side, "left")
-    return pairs.filter(F.coalesce("root_a", "a") != F.coalesce("root_b", "b")).select("a", "b")
+    return pairs.filter(F.coalesce("root_a", "a") != F.coalesce("root_b", "b")).select("a", "b", "times", "crowded")
 
 
-def _rarest(sets: DataFrame, percent: int) -> DataFrame:
+def _counted(size: int):
+    """How often shingles fall in each of 2**RARITY_BITS cells, in slices."""
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cells = np.zeros(1 << RARITY_BITS, np.uint32)
+        for batch in batches:
+            for shingles in _sets(batch, size):
+                cells[shingles >> _U(64 - RARITY_BITS)] += 1
+        rows = [zstandard.compress(part.tobytes(), 1) for part in np.split(cells, _SLICES)]
+        yield pa.RecordBatch.from_arrays([pa.array(range(_SLICES), pa.int32()), pa.array(rows, pa.binary())], ["slice", "cells"])
+
+    return task
+
+
+def _magnitudes(table: pa.Table) -> pa.Table:
+    """The merged counts of a slice, as powers of two."""
+    total = sum(np.frombuffer(zstandard.decompress(c), np.uint32).astype(np.uint64) for c in table["cells"].to_pylist())
+    return pa.table({"slice": table["slice"][:1], "cells": [np.ceil(np.log2(total + 1.0)).astype(np.uint8).tobytes()]})
+
+
+def _rarest(size: int, percent: int, cells: np.ndarray):
     """The rarest shingles of each set, as many as a linked set of any size can't all lack.
 
-    ``short`` marks those that suffice against sets of at least the same size.
+    Any order of rarity will do, as long as all sets use the same one.  ``short`` marks the
+    shingles that suffice against sets of at least the same size.
     """
-    sets = sets.withColumn("text", F.xxhash64("shingles"))
-    tokens = sets.select("doc_id", "text", F.explode("shingles").alias("shingle"))
-    common = tokens.groupBy("shingle").agg(F.count(F.lit(1)).alias("times")).filter("times > 1")
-    times = F.coalesce("times", F.lit(1)).alias("times")
-    return (tokens.join(common, "shingle", "left").groupBy("doc_id", "text")
-            .agg(F.sort_array(F.collect_list(F.struct(times, "shingle"))).alias("ordered"))
-            .withColumn("size", F.size("ordered").cast("long"))
-            .select("doc_id", "size", F.posexplode(F.expr(f"slice(ordered, 1, size - ({percent} * size + 99) div 100 + 1)")))
-            .select("doc_id", "size", "col.shingle",
-                    F.expr(f"pos <= size - ({2 * percent} * size + {99 + percent}) div {100 + percent}").alias("short")))
-
-
-def _doubtful_pairs(pairs: DataFrame, links: DataFrame, sets: DataFrame, percent: int) -> DataFrame | None:
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = _sets(batch, size)
+            found, short = [], []
+            for shingles in sets:
+                count = len(shingles)
+                order = np.lexsort((shingles, cells[shingles >> _U(64 - RARITY_BITS)]))[: count - -(-percent * count // 100) + 1]
+                found.append(shingles[order].view(np.int64))
+                short.append(np.arange(len(order)) <= count - -(-2 * percent * count // (100 + percent)))
+            lengths = [len(f) for f in found]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.repeat(batch.column("doc_id").to_numpy(), lengths)), pa.array(np.concatenate(found)),
+                 pa.array(np.concatenate(short)), pa.array(np.repeat([len(s) for s in sets], lengths))],
+                ["doc_id", "shingle", "short", "size"])
+
+    return task
+
+
+def _doubtful_pairs(pairs: DataFrame, links: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame | None:
     """Pairs of unconnected documents that share a rare shingle, around all pairs that aren't linked."""
     pairs = pairs.filter("crowded")
     apart = stored(_apart(pairs, links), "apart")
@@ -216,7 +284,11 @@ def _doubtful_pairs(pairs: DataFrame, links: DataFrame, sets: DataFrame, percent
     for _ in range(2):  # documents that share a signature are at most two hubs apart
         near = both.join(doubtful.select(F.col("doc_id").alias("a")), "a", "left_semi").select(F.col("b").alias("doc_id"))
         doubtful = stored(doubtful.unionByName(near).distinct(), "doubtful")
-    rare, roots = _rarest(sets.join(doubtful, "doc_id", "left_semi"), percent), components(links)
+    chosen, roots = docs.join(doubtful, "doc_id", "left_semi"), components(links)
+    slices = (chosen.mapInArrow(_counted(size), "slice int, cells binary").groupBy("slice")
+              .applyInArrow(_magnitudes, "slice int, cells binary").orderBy("slice").collect())  # 2**RARITY_BITS bytes
+    cells = np.frombuffer(b"".join(bytes(r["cells"]) for r in slices), np.uint8)
+    rare = chosen.mapInArrow(_rarest(size, percent, cells), "doc_id long, shingle long, short boolean, size long")
     rare = stored(rare.join(roots, rare["doc_id"] == roots["node"], "left")
                   .select("doc_id", "shingle", "short", "size", F.coalesce("component", "doc_id").alias("root")), "rare")
     shared = rare.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low < high")
@@ -226,7 +298,8 @@ def _doubtful_pairs(pairs: DataFrame, links: DataFrame, sets: DataFrame, percent
     return (small.join(large, "shingle")
             .filter((F.col("root_x") != F.col("root_y")) & (F.col("size_x") <= F.col("size_y"))
                     & (100 * F.col("size_x") >= percent * F.col("size_y")))
-            .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct())
+            .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
+            .select("a", "b", F.lit(0).cast("long").alias("times"), F.lit(True).alias("crowded")))
 
 
 def join_by_shingles(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -235,22 +308,21 @@ def join_by_shingles(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     ``component_id`` is the smallest doc_id reachable over links, itself included.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    profiles = stored(docs.mapInArrow(_profiles(shingle_words), "doc_id long, n_shingles long, set_key binary, twin long"), "profiles")
+    profiles = stored(docs.mapInArrow(_profiles(shingle_words), "doc_id long, n_shingles long, set_key binary, twin long, "
+                                                                "outline binary"), "profiles")
     pairs = stored(docs.filter("doc_id is not null")
                    .mapInArrow(_signed(shingle_words, percent), "key long, doc_id long, hub long, times int, crowded boolean")
                    .repartition("key").sortWithinPartitions("key", "doc_id")
                    .mapInArrow(_meetings, "a long, b long, times long, crowded boolean")
                    .groupBy("a", "b").agg(F.sum("times").alias("times"), F.max("crowded").alias("crowded")), "pairs")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = stored(docs.join(wanted, "doc_id", "left_semi")
-                  .mapInArrow(_shingled(shingle_words), "doc_id long, shingles array<long>"), "sets")
+    near = stored(_near(pairs, profiles, percent), "near")
     # The partner that shares most signatures comes first; other pairs count only while still apart.
-    likeliest = pairs.groupBy("b").agg(F.max(F.struct("times", "a")).alias("best")).select("best.a", "b")
-    links = stored(_linked(likeliest, sets, percent), "links")
-    links = stored(links.unionByName(_linked(_apart(pairs, links), sets, percent)), "links")
-    doubtful = _doubtful_pairs(pairs, links, sets, percent)
+    likeliest = near.groupBy("b").agg(F.max(F.struct("times", "a")).alias("best")).select("best.a", "b")
+    links = stored(_linked(likeliest, docs, shingle_words, percent), "links")
+    links = stored(links.unionByName(_linked(_apart(near, links), docs, shingle_words, percent)), "links")
+    doubtful = _doubtful_pairs(pairs, links, docs, shingle_words, percent)
     if doubtful is not None:
-        links = links.unionByName(_linked(doubtful, sets, percent))
+        links = links.unionByName(_linked(_near(doubtful, profiles, percent), docs, shingle_words, percent))
 
     firsts = profiles.filter("set_key is not null").groupBy("set_key").agg(F.min("doc_id").alias("b"))
     equal = profiles.select("set_key", F.col("doc_id").alias("a")).join(firsts, "set_key").select("a", "b").unionByName(
