@@ -31,12 +31,12 @@ CLEAN_DEAL_COLUMNS = [
 ]
 
 
-def clean_deals(stg_deals: DataFrame) -> DataFrame:
-    """Typed transaction lines: strict ids, lenient numbers and dates."""
-    return typed_deals(stg_deals).select(*CLEAN_DEAL_COLUMNS)
+def clean_deals(stg_deals: DataFrame, *keep: str) -> DataFrame:
+    """Typed transaction lines: strict ids, lenient numbers and dates; ``keep`` names staged columns to keep as well."""
+    return typed_deals(stg_deals, *keep).select(*CLEAN_DEAL_COLUMNS, *keep)
 
 
-def typed_deals(stg_deals: DataFrame) -> DataFrame:
+def typed_deals(stg_deals: DataFrame, *keep: str) -> DataFrame:
     """clean_deals columns plus ``_date_blank`` (raw date NULL or blank)."""
     return stg_deals.select(
         "stg_id",
@@ -53,6 +53,7 @@ def typed_deals(stg_deals: DataFrame) -> DataFrame:
         C.clean_payment_method("payment_method").alias("payment_method"),
         C.clean_code("country_code").alias("country_code"),
         C.is_blank("transaction_date").alias("_date_blank"),
+        *keep,
     )
 
 

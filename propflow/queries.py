@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from propflow import schemas
-from propflow.plans import checks, dimensions, facts, history, marts, reports, staging
+from propflow.plans import checks, dimensions, facts, history, market, marts, reports, staging
 from propflow.plans.warehouse import (
     LoadFailed, Warehouse, daily_refresh as _daily_refresh, dimension_for, load_staging as _load_staging,
     load_warehouse as _load_warehouse, warehouse_for,
@@ -476,3 +476,47 @@ def valuation_accuracy_by_country(spark: SparkSession, source_dir: str) -> DataF
     sales = valuation.training_sales(wh.fact(), wh.table("dim_property"), wh.table("dim_location"))
     train, test = valuation.holdout_split(sales)
     return valuation.accuracy_by_segment(valuation.fit(train), test)
+
+
+# ----------------------------------------------------------------- market
+
+
+def _latest_deals(wh: Warehouse) -> DataFrame:
+    return facts.latest_versions(wh.fact())
+
+
+def repeat_sales_index(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quarterly price index per country from properties sold more than once."""
+    wh = _wh(spark, source_dir)
+    return market.repeat_sales_index(_latest_deals(wh), wh.table("dim_property"))
+
+
+def monthly_totals_as_known(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each deal month's totals as known at every later month end."""
+    lines = _wh(spark, source_dir, "staging").table("stg_transactions")
+    return market.monthly_totals_as_known(facts.clean_deals(lines, "landed_at"))
+
+
+def unsold_share_curve(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of listed properties still without a deal after each number of days."""
+    wh = _wh(spark, source_dir)
+    return market.unsold_share_curve(_latest_deals(wh), wh.table("dim_property"))
+
+
+def comparable_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The five most recently sold comparable properties of every available one."""
+    wh = _wh(spark, source_dir)
+    return market.comparable_sales(history.property_scd1(wh.table("stg_listings")), _latest_deals(wh))
+
+
+def months_of_supply(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Available properties at each month end against that month's deals."""
+    wh = _wh(spark, source_dir)
+    return market.months_of_supply(_latest_deals(wh), wh.table("dim_property"),
+                                   history.listing_status_history(wh.table("stg_listings")))
+
+
+def daily_market_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The full calendar with each day's new listings and deals and their four-week totals."""
+    wh = _wh(spark, source_dir)
+    return market.daily_market_calendar(wh.table("dim_date"), wh.table("dim_property"), _latest_deals(wh))
