@@ -54,21 +54,40 @@ def stage_deals(deal_feed: DataFrame, load_ts) -> DataFrame:
     return stage_lines(deal_feed, schemas.DEAL_COLUMNS, load_ts, "stg_transactions")
 
 
-def split_agent_lines(agent_lines: DataFrame) -> DataFrame:
-    """Data lines of agent files: header dropped, one trailing CR removed, empties dropped.
+def split_lines(lines: DataFrame, separator: str) -> DataFrame:
+    """Data lines of delivered files: header dropped, one trailing CR removed, empties dropped.
 
-    Adds ``text`` (the cleaned line), ``fields`` (split on every '|') and
+    Adds ``text`` (the cleaned line), ``fields`` (split on every separator) and
     ``field_count``.
     """
     line = F.col("line")
     text = F.when(line.endswith("\r"), F.expr("substring(line, 1, length(line) - 1)")).otherwise(line)
-    lines = (agent_lines.filter(F.col("line_no") != 1)
+    lines = (lines.filter(F.col("line_no") != 1)
              .withColumn("text", text)
              .filter(F.col("text") != ""))
-    return (lines.withColumn("fields", F.split(F.col("text"), r"\|", -1))
+    return (lines.withColumn("fields", F.split(F.col("text"), f"\\Q{separator}\\E", -1))
             .withColumn("field_count", F.size("fields").cast("int")))
 
 
+def split_agent_lines(agent_lines: DataFrame) -> DataFrame:
+    return split_lines(agent_lines, "|")
+
+
+def feed_of_lines(lines: DataFrame, business: list[str]) -> DataFrame:
+    """Comma-separated lines with the right number of fields, in the shape of a feed table."""
+    whole = split_lines(lines, ",").filter(F.col("field_count") == len(business))
+    return whole.select(*(F.nullif(F.col("fields")[i], F.lit("")).alias(c) for i, c in enumerate(business)),
+                        "source_file", "line_no", "landed_at")
+
+
+def malformed_lines(lines: DataFrame, separator: str, width: int) -> DataFrame:
+    """Lines whose field count is not ``width``, with the reason."""
+    count = F.col("field_count")
+    return split_lines(lines, separator).filter(count != width).select(
+        "source_file", "line_no", F.col("text").alias("line"), "field_count",
+        F.when(count < width, F.lit("short_row")).otherwise(F.lit("long_row")).alias("reason"))
+
+
 def stage_agents(agent_lines: DataFrame, load_ts) -> DataFrame:
     """Well-formed agent lines (exactly ten fields) as ten string columns."""
     lines = split_agent_lines(agent_lines).filter(F.col("field_count") == 10)
@@ -88,11 +107,7 @@ def stage_agents(agent_lines: DataFrame, load_ts) -> DataFrame:
 
 def agent_line_quarantine(agent_lines: DataFrame) -> DataFrame:
     """Agent lines whose field count is not ten, with the reason."""
-    lines = split_agent_lines(agent_lines).filter(F.col("field_count") != 10)
-    return lines.select(
-        "source_file", "line_no", F.col("text").alias("line"), "field_count",
-        F.when(F.col("field_count") < 10, F.lit("short_row")).otherwise(F.lit("long_row")).alias("reason"),
-    )
+    return malformed_lines(agent_lines, "|", len(schemas.AGENT_COLUMNS))
 
 
 def agent_data_lines(agent_lines: DataFrame) -> DataFrame:

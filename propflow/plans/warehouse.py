@@ -14,6 +14,7 @@ import traceback
 from pathlib import Path
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +26,7 @@ from propflow.operators.quality import conform
 from propflow.operators.relational import hot_keys
 from propflow.plans import checks, dimensions, facts, staging
 from propflow.session import checkpoint_dir, tune_session
-from propflow.sources.feeds import read_feed
+from propflow.sources.feeds import read_delivered, read_feed
 from propflow.sources.tables import LoadLog, Store, now_ntz
 
 STAGING_TABLES = ["stg_listings", "stg_transactions", "stg_agents", "stg_currency"]
@@ -117,41 +118,78 @@ def ensure_warehouse_tables(spark: SparkSession, wh: Warehouse) -> None:
     wh.store.ensure_empty("fact_sales", FACT_SCHEMA)
 
 
+def _run_staging(wh: Warehouse, steps: dict[str, Callable[[], int]]) -> tuple[list[int], bool]:
+    """Run independent staging steps at once as one logged run; a failed one leaves the others in place."""
+    tune_session(wh.spark)
+    first = _first_log_id(wh)
+    ensure_staging_tables(wh)
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        results = list(pool.map(lambda step: _logged(wh, "load_staging", *step), steps.items()))
+    return list(range(first, _first_log_id(wh))), all(success for _, success, _ in results)
+
+
+def _stage_agents(wh: Warehouse, lines: DataFrame, run_ts) -> int:
+    path, rows = wh.store.write_version("stg_agents", staging.stage_agents(lines, run_ts))
+    wh.store.replace("stg_agent_quarantine", staging.agent_line_quarantine(lines))
+    wh.store.commit("stg_agents", path, rows)
+    return rows
+
+
 def load_staging(spark: SparkSession, source_dir: str, wh: Warehouse, run_ts=None) -> tuple[list[int], bool]:
     """Refresh the four staging tables from the feeds as one logged run.
 
     Returns the appended log ids and whether every table succeeded.
     """
-    tune_session(spark)
-    run_ts = run_ts or now_ntz()
-    first = _first_log_id(wh)
-    ensure_staging_tables(wh)
+    run_ts, store = run_ts or now_ntz(), wh.store
 
-    def listings() -> int:
-        return wh.store.replace("stg_listings",
-                                staging.stage_listings(read_feed(spark, source_dir, "listing_feed"), run_ts))
+    def feed(name: str) -> DataFrame:
+        return read_feed(spark, source_dir, name)
 
-    def deals() -> int:
-        return wh.store.replace("stg_transactions",
-                                staging.stage_deals(read_feed(spark, source_dir, "deal_feed"), run_ts))
+    return _run_staging(wh, {
+        "stg_listings": lambda: store.replace("stg_listings", staging.stage_listings(feed("listing_feed"), run_ts)),
+        "stg_transactions": lambda: store.replace("stg_transactions", staging.stage_deals(feed("deal_feed"), run_ts)),
+        "stg_agents": lambda: _stage_agents(wh, feed("agent_lines"), run_ts),
+        "stg_currency": lambda: store.replace("stg_currency", staging.stage_rates(feed("rate_feed")))})
 
-    def agents() -> int:
-        lines = read_feed(spark, source_dir, "agent_lines")
-        path, rows = wh.store.write_version("stg_agents", staging.stage_agents(lines, run_ts))
-        wh.store.replace("stg_agent_quarantine", staging.agent_line_quarantine(lines))
-        wh.store.commit("stg_agents", path, rows)
-        return rows
 
-    def rates() -> int:
-        return wh.store.replace("stg_currency", staging.stage_rates(read_feed(spark, source_dir, "rate_feed")))
+def load_delivered_files(spark: SparkSession, folder: str, wh: Warehouse, run_ts=None) -> tuple[list[int], bool]:
+    """Refresh the staging tables from the delivered files themselves, as one logged run.
 
-    # The four tables are independent: their Spark jobs run concurrently.
-    steps = [("stg_listings", listings), ("stg_transactions", deals),
-             ("stg_agents", agents), ("stg_currency", rates)]
-    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
-        results = list(pool.map(lambda step: _logged(wh, "load_staging", step[0], step[1]), steps))
-    ok = all(success for _, success, _ in results)
-    return list(range(first, _first_log_id(wh))), ok
+    Malformed listing and transaction lines go to ``stg_listing_quarantine`` and
+    ``stg_transaction_quarantine``, malformed agent lines to ``stg_agent_quarantine``.  A staged
+    field over 50 characters fails its table, which keeps its last version.
+    """
+    run_ts, store = run_ts or now_ntz(), wh.store
+
+    def stage(name: str, table: str, quarantine: str, columns: list[str], plan: Callable[..., DataFrame]) -> int:
+        lines = read_delivered(spark, folder, name)
+        path, rows = store.write_version(table, plan(staging.feed_of_lines(lines, columns), run_ts))
+        store.replace(quarantine, staging.malformed_lines(lines, ",", len(columns)))
+        store.commit(table, path, rows)
+        return rows
+
+    return _run_staging(wh, {
+        "stg_listings": lambda: stage("listing_feed", "stg_listings", "stg_listing_quarantine",
+                                      schemas.LISTING_COLUMNS, staging.stage_listings),
+        "stg_transactions": lambda: stage("deal_feed", "stg_transactions", "stg_transaction_quarantine",
+                                          schemas.DEAL_COLUMNS, staging.stage_deals),
+        "stg_agents": lambda: _stage_agents(wh, read_delivered(spark, folder, "agent_lines"), run_ts),
+        "stg_currency": lambda: store.replace("stg_currency", staging.stage_rates(read_delivered(spark, folder, "rate_feed")))})
+
+
+def delivered_lines(wh: Warehouse) -> DataFrame:
+    """Every delivered line as last staged: source_file, table_name, outcome and fields."""
+    out = []
+    for table, quarantine, columns, separator in (
+            ("stg_listings", "stg_listing_quarantine", schemas.LISTING_COLUMNS, ","),
+            ("stg_transactions", "stg_transaction_quarantine", schemas.DEAL_COLUMNS, ","),
+            ("stg_agents", "stg_agent_quarantine", schemas.AGENT_COLUMNS, "|")):
+        fields = F.transform(F.split("line", f"\\Q{separator}\\E", -1), lambda f: F.nullif(f, F.lit("")))
+        out += [wh.table(table).select("source_file", F.lit(table).alias("table_name"), F.lit("staged").alias("outcome"),
+                                       F.array(*columns).alias("fields")),
+                wh.table(quarantine).select("source_file", F.lit(table).alias("table_name"), F.col("reason").alias("outcome"),
+                                            fields.alias("fields"))]
+    return reduce(DataFrame.unionByName, out)
 
 
 def _dimension_steps(spark: SparkSession, source_dir: str, wh: Warehouse, run_ts) -> dict[str, Callable[[], int]]:

@@ -2,18 +2,17 @@
 
 Feeds arrive as tables of file lines (one row per data line of a
 delivered file, with ``source_file``, ``line_no`` and ``landed_at``), or as
-raw delimited files.  Both are read with declared all-string schemas.
+the delivered files themselves.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from propflow import schemas
+from propflow.operators.keys import assign_keys
 
 
 def read_feed(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -22,56 +21,33 @@ def read_feed(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
 
 
-def read_delimited(spark: SparkSession, path: str, columns: Sequence[str], sep: str = ",",
-                   encoding: str = "UTF-8", max_width: int | None = 50) -> DataFrame:
-    """Read delivered delimited files: header row, no quoting, all strings.
+#: The characters of code page 1252 that stand where ISO 8859-1 has control characters.
+_C1 = "".join(chr(b) for b in range(0x80, 0xA0) if bytes([b]).decode("cp1252", "ignore"))
+_CP1252 = _C1.encode("latin-1").decode("cp1252")
+
+
+def decode_line(raw: Column, encoding: str) -> Column:
+    """Text of raw bytes in UTF-8 or code page 1252."""
+    if encoding.lower() in ("cp1252", "windows-1252"):
+        return F.translate(F.decode(raw, "ISO-8859-1"), _C1, _CP1252)
+    return F.decode(raw, encoding)
+
 
-    An empty field is NULL.  Rows with too few or too many fields are kept
-    with the raw line in ``_corrupt_record``.  Each row gets ``source_file``
-    and ``landed_at`` (the file's modification time) from the file metadata,
-    and ``_row_in_file``, which increases with the line order inside a file.
-    A field wider than ``max_width`` fails the read.
+def read_lines(spark: SparkSession, path: str, encoding: str = "UTF-8") -> DataFrame:
+    """Every line of delivered text files: source_file, line_no (from 1), line and landed_at.
+
+    ``landed_at`` is the file's modification time.  Lines are numbered inside the blocks that
+    tasks read, plus the lines of earlier blocks, so a large file isn't sorted in one task.
     """
-    schema = T.StructType([T.StructField(c, T.StringType(), True) for c in columns]
-                          + [T.StructField("_corrupt_record", T.StringType(), True)])
-    df = (spark.read.schema(schema)
-          .options(header=True, sep=sep, quote="", escape="", encoding=encoding,
-                   mode="PERMISSIVE", columnNameOfCorruptRecord="_corrupt_record",
-                   nullValue="", emptyValue=None)
-          .csv(path))
-    df = df.select(
-        "*",
+    lines = spark.read.option("lineSep", "\n").text(path).select(
         F.col("_metadata.file_name").alias("source_file"),
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"),
-        F.col("_metadata.file_block_start").alias("_block_start"),
-        F.monotonically_increasing_id().alias("_row_in_file"),
-    )
-    if max_width is not None:
-        too_long = F.lit(False)
-        for c in columns:
-            too_long = too_long | F.coalesce(F.length(c) > max_width, F.lit(False))
-        df = df.withColumn(
-            "source_file",
-            F.when(too_long, F.raise_error(F.lit(f"a field is longer than {max_width} characters")))
-            .otherwise(F.col("source_file")))
-    return df
-
-
-def feed_from_delimited(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Shape rows from ``read_delimited`` like a feed table: columns, source_file, line_no, landed_at.
-
-    ``line_no`` counts the file's lines with the header as line 1.  Rows
-    are numbered in file order (block start, then position in the block)
-    with consecutive keys, and each file's numbers start from its first row.
-    """
-    from propflow.operators.keys import assign_keys
-
-    order = [F.col("source_file"), F.col("_block_start"), F.col("_row_in_file")]
-    numbered = assign_keys(df, "_n", order, [F.col("source_file"), F.col("_block_start")])
+        F.col("_metadata.file_block_start").alias("_block"), F.monotonically_increasing_id().alias("_row"),
+        decode_line(F.col("value").cast("binary"), encoding).alias("line"))
+    numbered = assign_keys(lines, "_n", ["source_file", "_block", "_row"], [F.col("source_file"), F.col("_block")])
     first = numbered.groupBy("source_file").agg(F.min("_n").alias("_first"))
-    j = numbered.join(first, "source_file")
-    return j.select(*columns, "source_file",
-                    (F.col("_n") - F.col("_first") + 2).alias("line_no"), "landed_at")
+    return numbered.join(first, "source_file").select(
+        "source_file", (F.col("_n") - F.col("_first") + 1).alias("line_no"), "line", "landed_at")
 
 
 def read_rates_json(spark: SparkSession, path: str) -> DataFrame:
@@ -91,3 +67,19 @@ def read_rates_json(spark: SparkSession, path: str) -> DataFrame:
         F.coalesce(F.col("fetched_at"),
                    F.col("_metadata.file_modification_time").cast("timestamp_ntz")).alias("fetched_at"),
         F.col("_metadata.file_name").alias("source_file"))
+
+
+#: The delivered files of each feed, by name.
+DELIVERED = {"listing_feed": "listings_*.csv", "deal_feed": "transactions_*.csv", "agent_lines": "agents_*.txt",
+             "rate_feed": "rates_*.jsonl"}
+
+
+def read_delivered(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """The delivered files of a feed: rates as fetches, other files as lines, header included.
+
+    Listing and transaction files are in code page 1252, agent files in UTF-8.
+    """
+    path = f"{folder.rstrip('/')}/{DELIVERED[name]}"
+    if name == "rate_feed":
+        return read_rates_json(spark, path)
+    return read_lines(spark, path, "UTF-8" if name == "agent_lines" else "cp1252")

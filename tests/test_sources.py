@@ -2,55 +2,62 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
+from pathlib import Path
 
 import pytest
-from pyspark.errors import PySparkException
 
 from propflow import schemas
-from propflow.plans import staging
-from propflow.sources.feeds import feed_from_delimited, read_delimited
+from propflow.plans.warehouse import Warehouse, delivered_lines, load_delivered_files
 from propflow.sources.tables import LoadLog, Store, now_ntz
 
 
-def write(folder, name, text):
-    path = os.path.join(folder, name)
-    with open(path, "w", encoding="utf-8", newline="") as f:
-        f.write(text)
-    return path
+# The delivered lines below are made up for the tests.
+LISTING = "1001,Villa,{},UAE,AED,100,50,2,1,3,2010,Pool|Gym,2024-01-01,Available,1"
+DEAL = "7,1001,1,Sale,100,AED,2,2,2024-01-02,French,Cash,UAE"
 
 
-def test_delimited_listing_files_become_staged_lines(spark):
+def deliver(**files: bytes) -> str:
     folder = tempfile.mkdtemp(prefix="run-")
+    for name, content in files.items():
+        Path(folder, name.replace("__", ".")).write_bytes(content)
+    return folder
+
+
+def delivery(listings: list[str], agents: str = "", deals: str = DEAL) -> str:
     header = ",".join(schemas.LISTING_COLUMNS)
-    # Invented listing lines, one file with CRLF endings and an empty field.
-    write(folder, "listings_20240101_000.csv",
-          header + "\r\n1001,Villa,Al Ain,UAE,AED,100,50,2,1,3,2010,Pool|Gym,2024-01-01,Available,1\r\n"
-          "1002,Studio,,UAE,AED,90,30,0,1,1,2015,,2024/01/02,SOLD,2\r\n")
-    write(folder, "listings_20240102_000.csv",
-          header + "\n1003,Duplex,Dubai,UAE,AED,80,70,3,2,4,2000,Gym,2024-01-03,Rented,3\n")
-    raw = read_delimited(spark, folder, schemas.LISTING_COLUMNS)
-    feed = feed_from_delimited(raw, schemas.LISTING_COLUMNS)
-    rows = {(r.source_file, r.line_no): r for r in feed.collect()}
-    assert sorted(rows) == [("listings_20240101_000.csv", 2), ("listings_20240101_000.csv", 3),
-                            ("listings_20240102_000.csv", 2)]
-    assert rows[("listings_20240101_000.csv", 3)].city is None
-    assert rows[("listings_20240101_000.csv", 2)].agent_id == "1"
-    staged = staging.stage_listings(feed, now_ntz()).orderBy("stg_id").collect()
-    assert [r.stg_id for r in staged] == [1, 2, 3]
-
-
-def test_delimited_reader_keeps_malformed_rows_and_fails_on_wide_fields(spark):
-    folder = tempfile.mkdtemp(prefix="run-")
-    write(folder, "agents_1.txt", "a|b|c\n1|x|y\n2|short\n3|x|y|extra\n")
-    rows = read_delimited(spark, folder, ["a", "b", "c"], sep="|").collect()
-    corrupt = sorted(r.a for r in rows if r._corrupt_record is not None)
-    assert corrupt == ["2", "3"]
-    wide = tempfile.mkdtemp(prefix="run-")
-    write(wide, "w.csv", "a,b\n1," + "x" * 51 + "\n")
-    with pytest.raises(PySparkException):
-        read_delimited(spark, wide, ["a", "b"]).collect()
+    return deliver(listings_20240101_000__csv="\r\n".join([header, *listings]).encode("cp1252"),
+                   transactions_20240101_000__csv=f"{','.join(schemas.DEAL_COLUMNS)}\n{deals}\n".encode(),
+                   agents_20240101_000__txt=f"{'|'.join(schemas.AGENT_COLUMNS)}\n{agents}\n".encode(),
+                   rates_202401__jsonl=b'{"base": "USD", "date": "2024-01-01", "rates": {"AED": 3.67, "EGP": null}}\n')
+
+
+def test_delivered_files_are_staged_and_malformed_lines_kept_apart(spark):
+    listings = [LISTING.format("Orl\u00e9ans \u20ac\u2019"), "", LISTING.format(""), LISTING.format("x").rsplit(",", 1)[0],
+                LISTING.format(" \u0160al\u00e9 ") + ",x", LISTING.format("x").replace("Villa", '"Villa"')]
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="run-"))
+    ids, ok = load_delivered_files(spark, delivery(listings, "1|Zo\u00e9|A & B||EG|||2020-01-01|Y|3\r\n\n2|short\r"), wh)
+    assert ok and [r.status for r in wh.log.rows(ids).collect()].count("SUCCESS") == 4
+    found = {(r.table_name, r.outcome, tuple(r.fields)) for r in delivered_lines(wh).collect()}
+
+    def fields(line: str, separator: str = ",") -> tuple:
+        return tuple(f or None for f in line.split(separator))
+
+    assert found == {("stg_listings", "staged", fields(listings[0])), ("stg_listings", "staged", fields(listings[2])),
+                     ("stg_listings", "short_row", fields(listings[3])), ("stg_listings", "long_row", fields(listings[4])),
+                     ("stg_listings", "staged", fields(listings[5])), ("stg_transactions", "staged", fields(DEAL)),
+                     ("stg_agents", "staged", fields("1|Zo\u00e9|A & B||EG|||2020-01-01|Y|3", "|")), ("stg_agents", "short_row", ("2", "short"))}
+    staged = wh.table("stg_listings").orderBy("stg_id").collect()
+    assert [(r.stg_id, r.line_no) for r in staged] == [(1, 2), (2, 4), (3, 7)]
+    assert {r.target_currency: r.rate_to_base for r in wh.table("stg_currency").collect()} == {"AED": 3.67, "EGP": None}
+
+
+def test_a_field_too_long_fails_only_its_table(spark):
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="run-"))
+    ids, ok = load_delivered_files(spark, delivery([LISTING.format("x" * 51)]), wh)
+    failed = [r for r in wh.log.rows(ids).collect() if r.status == "FAILED"]
+    assert not ok and [r.table_name for r in failed] == ["stg_listings"] and "longer than 50" in failed[0].error_message
+    assert wh.table("stg_listings").count() == 0 and wh.table("stg_transactions").count() == 1
 
 
 def test_store_switches_versions_only_on_commit(spark):
