@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -82,14 +82,19 @@ def check_foreign_key(child: DataFrame, column: str, parent: DataFrame, parent_k
     return missing.agg(F.count(F.lit(1)).cast("long").alias("violations"))
 
 
-def conform(df: DataFrame, schema, what: str) -> DataFrame:
+def conform(df: DataFrame, schema, what: str, defaults: Mapping[str, object] | None = None) -> DataFrame:
     """Select ``schema``'s columns in order, cast to their types, NOT NULL enforced.
 
-    A NULL in a non-nullable column fails the write that evaluates it.
+    A column that ``df`` lacks, or a NULL, takes its value in ``defaults``.  A NULL left in a
+    non-nullable column fails the write that evaluates it.
     """
     cols = []
     for field in schema.fields:
-        c = F.col(field.name).cast(field.dataType)
+        filled = defaults or {}
+        c = F.col(field.name) if field.name in df.columns or field.name not in filled else F.lit(None)
+        c = c.cast(field.dataType)
+        if field.name in filled:
+            c = F.coalesce(c, F.lit(filled[field.name]).cast(field.dataType))
         if not field.nullable:
             c = F.coalesce(c, F.raise_error(F.lit(f"{what}: {field.name} is NULL")))
         cols.append(c.alias(field.name))

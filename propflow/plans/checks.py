@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from propflow import schemas
 
 
 def check_warehouse_keys(dim_date: DataFrame, dim_property: DataFrame, dim_agent: DataFrame,
@@ -62,3 +63,18 @@ def reconcile(flow: str, staged: DataFrame, loaded: DataFrame, rejected: DataFra
         F.count(F.when(kind == "r", 1)).alias("rejected"))
     return counts.select(F.lit(flow).alias("flow"), "staged", "loaded", "rejected",
                          (F.col("staged") == F.col("loaded") + F.col("rejected")).alias("balanced"))
+
+
+def schema_misfits(table: DataFrame, name: str) -> DataFrame:
+    """Values of warehouse table ``name`` that its declared columns can't hold, found in one pass.
+
+    table_name, column_name, value, problem ('too_long', or 'missing' with a NULL value) and rows.
+    """
+    def misfit(column: str, wrong: Column, problem: str) -> Column:
+        return F.when(wrong, F.struct(F.lit(column).alias("column_name"), F.col(column).cast("string").alias("value"),
+                                      F.lit(problem).alias("problem")))
+
+    found = [misfit(c, F.length(c) > width, "too_long") for c, width in schemas.TARGET_WIDTHS.get(name, {}).items()]
+    found += [misfit(c, F.col(c).isNull(), "missing") for c in schemas.TARGET_REQUIRED.get(name, [])]
+    return (table.select(F.explode(F.filter(F.array(*found), lambda m: m.isNotNull())).alias("m"))
+            .groupBy(F.lit(name).alias("table_name"), "m.column_name", "m.value", "m.problem").agg(F.count(F.lit(1)).alias("rows")))

@@ -161,8 +161,13 @@ def load_delivered_files(spark: SparkSession, folder: str, wh: Warehouse, run_ts
     """
     run_ts, store = run_ts or now_ntz(), wh.store
 
+    def landed(name: str) -> DataFrame:
+        """The feed's lines as one table, so that its many small files are opened once."""
+        store.replace(f"landed_{name}", read_delivered(spark, folder, name))
+        return wh.table(f"landed_{name}")
+
     def stage(name: str, table: str, quarantine: str, columns: list[str], plan: Callable[..., DataFrame]) -> int:
-        lines = read_delivered(spark, folder, name)
+        lines = landed(name)
         path, rows = store.write_version(table, plan(staging.feed_of_lines(lines, columns), run_ts))
         store.replace(quarantine, staging.malformed_lines(lines, ",", len(columns)))
         store.commit(table, path, rows)
@@ -173,7 +178,7 @@ def load_delivered_files(spark: SparkSession, folder: str, wh: Warehouse, run_ts
                                       schemas.LISTING_COLUMNS, staging.stage_listings),
         "stg_transactions": lambda: stage("deal_feed", "stg_transactions", "stg_transaction_quarantine",
                                           schemas.DEAL_COLUMNS, staging.stage_deals),
-        "stg_agents": lambda: _stage_agents(wh, read_delivered(spark, folder, "agent_lines"), run_ts),
+        "stg_agents": lambda: _stage_agents(wh, landed("agent_lines"), run_ts),
         "stg_currency": lambda: store.replace("stg_currency", staging.stage_rates(read_delivered(spark, folder, "rate_feed")))})
 
 
@@ -195,6 +200,7 @@ def delivered_lines(wh: Warehouse) -> DataFrame:
 def _dimension_steps(spark: SparkSession, source_dir: str, wh: Warehouse, run_ts) -> dict[str, Callable[[], int]]:
     """The work that builds and stores each dimension from the staging tables."""
     store = wh.store
+    defaults = {"is_active": True, "dwh_insert_date": run_ts, "dwh_update_date": run_ts}
 
     def dim_date() -> int:
         return store.replace("dim_date", dimensions.build_dim_date(spark))
@@ -202,7 +208,7 @@ def _dimension_steps(spark: SparkSession, source_dir: str, wh: Warehouse, run_ts
     def dim_property() -> int:
         tagged = dimensions.tag_listing_lines(wh.table("stg_listings")).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            dim = conform(dimensions.build_dim_property(tagged, run_ts), schemas.DIM_PROPERTY, "dim_property")
+            dim = conform(dimensions.build_dim_property(tagged, run_ts), schemas.DIM_PROPERTY, "dim_property", defaults)
             path, rows = store.write_version("dim_property", dim)
             store.replace("property_rejects", dimensions.property_rejects(tagged))
             store.commit("dim_property", path, rows)
@@ -212,16 +218,16 @@ def _dimension_steps(spark: SparkSession, source_dir: str, wh: Warehouse, run_ts
 
     def dim_agent() -> int:
         dim = dimensions.build_dim_agent(wh.table("stg_agents"), run_ts)
-        return store.replace("dim_agent", conform(dim, schemas.DIM_AGENT, "dim_agent"))
+        return store.replace("dim_agent", conform(dim, schemas.DIM_AGENT, "dim_agent", defaults))
 
     def dim_location() -> int:
         dim = dimensions.build_dim_location(wh.table("stg_listings"), run_ts)
-        return store.replace("dim_location", conform(dim, schemas.DIM_LOCATION, "dim_location"))
+        return store.replace("dim_location", conform(dim, schemas.DIM_LOCATION, "dim_location", defaults))
 
     def dim_currency() -> int:
         currency_ref = read_feed(spark, source_dir, "currency_ref")
         dim = dimensions.build_dim_currency(wh.table("stg_currency"), currency_ref, run_ts)
-        return store.replace("dim_currency", conform(dim, schemas.DIM_CURRENCY, "dim_currency"))
+        return store.replace("dim_currency", conform(dim, schemas.DIM_CURRENCY, "dim_currency", defaults))
 
     return {"dim_date": dim_date, "dim_property": dim_property, "dim_agent": dim_agent,
             "dim_location": dim_location, "dim_currency": dim_currency}

@@ -9,6 +9,8 @@ queries run their job and return the load-log rows it appended.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -164,6 +166,12 @@ def check_warehouse_keys(spark: SparkSession, source_dir: str) -> DataFrame:
         wh.table("dim_location"), wh.table("dim_currency"), wh.fact())
 
 
+def target_schema_misfits(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Warehouse values that the declared target columns can't hold: too long, or missing where required."""
+    wh = _wh(spark, source_dir)
+    return reduce(DataFrame.unionByName, (checks.schema_misfits(wh.table(name), name) for name in schemas.TARGET_WIDTHS))
+
+
 def reconcile_loads(spark: SparkSession, source_dir: str) -> DataFrame:
     """Staged = loaded + rejected, per flow."""
     wh = _wh(spark, source_dir)

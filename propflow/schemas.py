@@ -119,3 +119,14 @@ DIM_CURRENCY = _table([
     ("country_name", S, True), ("rate_to_usd", D, False), ("effective_date", DT, False),
     ("dwh_insert_date", TS, True),
 ])
+
+#: Greatest lengths, in characters, that the warehouse's text columns are declared with.
+TARGET_WIDTHS = {
+    "dim_property": {"property_type": 50, "city": 100, "country_code": 2, "amenities": 500, "status": 30},
+    "dim_agent": {"agent_name": 200, "agency": 200, "specialization": 100, "country": 2, "phone": 50, "email": 200},
+    "dim_location": {"city": 100, "country_code": 2, "country_name": 100, "region": 100},
+    "dim_currency": {"currency_code": 3, "currency_name": 100, "country_name": 100},
+    "fact_sales": {"transaction_type": 20, "payment_method": 50, "buyer_nationality": 100, "country_code": 2, "currency_code": 3},
+}
+#: Columns that are declared as required, beyond those that a load enforces.
+TARGET_REQUIRED = {"dim_property": ["country_code"], "fact_sales": ["currency_key"]}

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -19,7 +20,14 @@ JOB_DEFAULTS = {
 
 
 def tune_session(spark: SparkSession) -> None:
-    """Apply JOB_DEFAULTS for keys the session leaves unset."""
+    """Apply JOB_DEFAULTS for keys the session leaves unset.
+
+    Python workers on the same machine look for this library where the calling process has it.
+    """
+    root, environment = str(Path(__file__).resolve().parents[1]), spark.sparkContext.environment
+    known = [p for p in environment.get("PYTHONPATH", "").split(os.pathsep) if p]
+    if root not in known:
+        environment["PYTHONPATH"] = os.pathsep.join([*known, root])
     for key, value in JOB_DEFAULTS.items():
         if spark.conf.get(key, None) in (None, ""):
             spark.conf.set(key, value)

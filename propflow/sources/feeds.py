@@ -7,12 +7,11 @@ the delivered files themselves.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from propflow import schemas
-from propflow.operators.keys import assign_keys
 
 
 def read_feed(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -44,10 +43,12 @@ def read_lines(spark: SparkSession, path: str, encoding: str = "UTF-8") -> DataF
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"),
         F.col("_metadata.file_block_start").alias("_block"), F.monotonically_increasing_id().alias("_row"),
         decode_line(F.col("value").cast("binary"), encoding).alias("line"))
-    numbered = assign_keys(lines, "_n", ["source_file", "_block", "_row"], [F.col("source_file"), F.col("_block")])
-    first = numbered.groupBy("source_file").agg(F.min("_n").alias("_first"))
-    return numbered.join(first, "source_file").select(
-        "source_file", (F.col("_n") - F.col("_first") + 1).alias("line_no"), "line", "landed_at")
+    block = Window.partitionBy("source_file", "_block")
+    earlier = Window.partitionBy("source_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (lines.groupBy("source_file", "_block").agg(F.count(F.lit(1)).alias("_lines"))
+               .select("source_file", "_block", F.coalesce(F.sum("_lines").over(earlier), F.lit(0)).alias("_before")))
+    return (lines.withColumn("_n", F.row_number().over(block.orderBy("_row"))).join(offsets, ["source_file", "_block"])
+            .select("source_file", (F.col("_n") + F.col("_before")).alias("line_no"), "line", "landed_at"))
 
 
 def read_rates_json(spark: SparkSession, path: str) -> DataFrame:
