@@ -86,7 +86,10 @@ def _feature_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def learn_quality(docs: DataFrame, good_ids: DataFrame, sample: int = SAMPLE) -> QualityModel:
-    """Fit on at most ``sample`` of ``good_ids`` (doc_id) and as many of all ``docs``."""
+    """Fit on at most ``sample`` of ``good_ids`` (doc_id) and as many of all ``docs``.
+
+    Without any good document nothing can be told apart: the model then scores every text 0.5.
+    """
     def chosen(ids: DataFrame, good: bool) -> DataFrame:
         ids = ids.select("doc_id").filter("doc_id is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
         return ids.withColumn("good", F.lit(good))
@@ -94,12 +97,11 @@ def learn_quality(docs: DataFrame, good_ids: DataFrame, sample: int = SAMPLE) ->
     wanted = F.broadcast(chosen(good_ids, True).unionByName(chosen(docs, False)))  # at most 2 * sample ids
     rows = docs.select("doc_id", "text").join(wanted, "doc_id").mapInArrow(
         _feature_rows, "good boolean, features array<double>").toArrow()
-    if not rows.num_rows:
-        raise ValueError("there are no documents to learn quality from")
-    table = np.array(rows.column("features").to_pylist())
     is_good = rows.column("good").to_numpy(zero_copy_only=False).astype(bool)
     if not is_good.any():
-        raise ValueError("there are no good documents to learn quality from")
+        width = len(features(None))
+        return QualityModel(np.zeros(width), np.ones(width), np.zeros(width), 0.0, 0.5)
+    table = np.array(rows.column("features").to_pylist())
     centre, scale = table.mean(0), table.std(0) + 1e-3
     table = np.clip((table - centre) / scale, -8, 8)
     good, mixed = table[is_good], table[~is_good]
