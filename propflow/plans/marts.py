@@ -1,153 +1,90 @@
-"""The six reporting marts and their publication as named views.
+"""The six reporting marts, published as lasting catalog views.
 
-Each mart is a star join of the fact to one to four dimensions followed by
-a grouped aggregate (or, for the dashboard, a wide select).  The location,
-date and agent dimensions are small enough for Spark to broadcast by its
-own size check; the property dimension grows with the data and is joined
-by shuffle, except for the few properties the load found holding a large
-share of the fact, which are joined by broadcast.  All aggregates are
-partial-then-final, so hot groups are pre-aggregated in every task before
-the shuffle.
+Each mart is a star join of the fact to one to four dimensions followed by a grouped aggregate
+(or, for the dashboard, a wide select).  A view names the exact table versions it reads, and the
+warehouse load renews all six with every new fact.  So a load that stops halfway never mixes new
+dimensions with an old fact, and every session that shares the catalog sees the same rows.
+
+Small dimensions are broadcast by Spark's own size check; adaptive execution splits properties
+that hold a large share of the fact.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from propflow.functions.aggregates import avg_int, count_where
-from propflow.operators.relational import join_with_hot_keys
-
-MART_NAMES = ["sales_by_location", "sales_by_property_type", "agent_performance",
-              "monthly_trends", "buyer_analysis", "full_dashboard"]
-
-
-def sales_by_location(fact: DataFrame, dim_location: DataFrame) -> DataFrame:
-    loc = dim_location.select("location_key", "city", "country_name", "region")
-    j = fact.join(loc, "location_key")
-    return j.groupBy("city", "country_name", "region", "transaction_type").agg(
-        F.count(F.lit(1)).alias("total_transactions"),
-        F.avg("sale_price_local").alias("avg_price"),
-        F.min("sale_price_local").alias("min_price"),
-        F.max("sale_price_local").alias("max_price"),
-        F.avg("size_sqm").alias("avg_size_sqm"),
-        F.avg("price_per_sqm_local").alias("avg_price_per_sqm"),
-        avg_int("days_on_market").alias("avg_days_on_market"),
-    )
-
-
-def sales_by_property_type(fact: DataFrame, dim_property: DataFrame, dim_location: DataFrame,
-                           hot: list = ()) -> DataFrame:
-    prop = dim_property.select("property_key", "property_type", F.col("bedrooms").alias("_bedrooms"))
-    loc = dim_location.select("location_key", "country_name")
-    j = join_with_hot_keys(fact, prop, "property_key", list(hot)).join(loc, "location_key")
-    return j.groupBy("property_type", "country_name", "transaction_type").agg(
-        F.count(F.lit(1)).alias("total_transactions"),
-        F.avg("sale_price_local").alias("avg_price"),
-        F.avg("size_sqm").alias("avg_size_sqm"),
-        F.avg("price_per_sqm_local").alias("avg_price_per_sqm"),
-        F.avg(F.col("_bedrooms").cast("double")).alias("avg_bedrooms"),
-        avg_int("days_on_market").alias("avg_days_on_market"),
-        F.sum("commission_amount").alias("total_commission"),
-    )
-
-
-def agent_performance(fact: DataFrame, dim_agent: DataFrame) -> DataFrame:
-    agent = dim_agent.select("agent_key", F.col("agent_id").alias("_agent_id"), "agent_name", "agency",
-                             "specialization", "country", "experience_years")
-    j = fact.join(agent, "agent_key")
-    t = F.col("transaction_type")
-    return j.groupBy(F.col("_agent_id").alias("agent_id"), "agent_name", "agency", "specialization",
-                     "country", "experience_years").agg(
-        F.count(F.lit(1)).alias("total_deals"),
-        F.sum("sale_price_local").alias("total_sales_value"),
-        F.avg("sale_price_local").alias("avg_deal_value"),
-        F.sum("commission_amount").alias("total_commission_earned"),
-        F.avg("commission_pct").alias("avg_commission_pct"),
-        avg_int("days_on_market").alias("avg_days_on_market"),
-        count_where(t == "Sale").alias("total_sales"),
-        count_where(t == "Rent").alias("total_rentals"),
-    )
-
-
-def monthly_trends(fact: DataFrame, dim_date: DataFrame, dim_location: DataFrame) -> DataFrame:
-    cal = dim_date.select("date_key", "year_number", "month_number", "month_name", "quarter_name")
-    loc = dim_location.select("location_key", "country_name", "region")
-    j = fact.join(cal, "date_key").join(loc, "location_key")
-    return j.groupBy("year_number", "month_number", "month_name", "quarter_name", "country_name",
-                     "region", "transaction_type").agg(
-        F.count(F.lit(1)).alias("total_transactions"),
-        F.avg("sale_price_local").alias("avg_price"),
-        F.sum("sale_price_local").alias("total_sales_value"),
-        F.sum("commission_amount").alias("total_commission"),
-        avg_int("days_on_market").alias("avg_days_on_market"),
-        F.avg("size_sqm").alias("avg_size_sqm"),
-    )
-
-
-def buyer_analysis(fact: DataFrame, dim_location: DataFrame, dim_property: DataFrame,
-                   hot: list = ()) -> DataFrame:
-    known = fact.filter(F.col("buyer_nationality").isNotNull() & (F.trim("buyer_nationality") != ""))
-    loc = dim_location.select("location_key", "country_name", "region")
-    prop = dim_property.select("property_key", "property_type")
-    j = join_with_hot_keys(known.join(loc, "location_key"), prop, "property_key", list(hot))
-    return j.groupBy("buyer_nationality", "payment_method", "country_name", "region",
-                     "property_type", "transaction_type").agg(
-        F.count(F.lit(1)).alias("total_transactions"),
-        F.avg("sale_price_local").alias("avg_price"),
-        F.sum("sale_price_local").alias("total_value"),
-        avg_int("days_on_market").alias("avg_days_on_market"),
-    )
-
-
-def full_dashboard(fact: DataFrame, dim_property: DataFrame, dim_agent: DataFrame,
-                   dim_date: DataFrame, dim_location: DataFrame, hot: list = ()) -> DataFrame:
-    prop = dim_property.select("property_key", F.col("property_id").alias("_pid"), "property_type",
-                               "bedrooms", "bathrooms", F.col("size_sqm").alias("_size"),
-                               "year_built", "status")
-    agent = dim_agent.select("agent_key", "agent_name", "agency", "specialization")
-    cal = dim_date.select("date_key", F.col("full_date").alias("transaction_date"), "year_number",
-                          "month_name", "quarter_name", "is_weekend")
-    loc = dim_location.select("location_key", "city", F.col("country_code").alias("_cc"),
-                              "country_name", "region")
-    j = (join_with_hot_keys(fact, prop, "property_key", list(hot)).join(agent, "agent_key")
-         .join(cal, "date_key").join(loc, "location_key"))
-    return j.select(
-        "fact_id", "transaction_id", "transaction_type", "payment_method", "buyer_nationality",
-        F.col("_pid").alias("property_id"), "property_type", "bedrooms", "bathrooms",
-        F.col("_size").alias("size_sqm"), "year_built", "status", "city",
-        F.col("_cc").alias("country_code"), "country_name", "region", "agent_name", "agency",
-        "specialization", "transaction_date", "year_number", "month_name", "quarter_name",
-        "is_weekend", "sale_price_local", "commission_pct", "commission_amount", "days_on_market",
-        "price_per_sqm_local", "currency_code",
-    )
-
-
-def mart_frames(wh) -> dict[str, DataFrame]:
-    """The six marts over the warehouse's current tables."""
-    fact = wh.fact()
-    dp, da, dd, dl = (wh.table("dim_property"), wh.table("dim_agent"), wh.table("dim_date"),
-                      wh.table("dim_location"))
-    hot = wh.hot_property_keys()
-    return {
-        "sales_by_location": sales_by_location(fact, dl),
-        "sales_by_property_type": sales_by_property_type(fact, dp, dl, hot),
-        "agent_performance": agent_performance(fact, da),
-        "monthly_trends": monthly_trends(fact, dd, dl),
-        "buyer_analysis": buyer_analysis(fact, dl, dp, hot),
-        "full_dashboard": full_dashboard(fact, dp, da, dd, dl, hot),
-    }
-
-
-def publish_marts(spark: SparkSession, wh) -> DataFrame:
-    """Register the six marts as replaceable temporary views.
-
-    Returns one row per view with the number of rows it returns.
-    """
-    counts = None
-    for name, df in mart_frames(wh).items():
-        df.createOrReplaceTempView(name)
-        part = spark.table(name).agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(name).alias("view_name"), "row_count")
-        counts = part if counts is None else counts.unionByName(part)
-    return counts
+_DAYS = "CAST(sum(f.days_on_market) div nullif(count(f.days_on_market), 0) AS int) AS avg_days_on_market"
+
+# The tables stand in braces; publishing fills in the folders of their current versions.
+MARTS = {
+    "sales_by_location": f"""
+SELECT l.city, l.country_name, l.region, f.transaction_type, count(*) AS total_transactions,
+       avg(f.sale_price_local) AS avg_price, min(f.sale_price_local) AS min_price, max(f.sale_price_local) AS max_price,
+       avg(f.size_sqm) AS avg_size_sqm, avg(f.price_per_sqm_local) AS avg_price_per_sqm, {_DAYS}
+FROM {{fact_sales}} f JOIN {{dim_location}} l ON f.location_key = l.location_key
+GROUP BY l.city, l.country_name, l.region, f.transaction_type""",
+    "sales_by_property_type": f"""
+SELECT p.property_type, l.country_name, f.transaction_type, count(*) AS total_transactions,
+       avg(f.sale_price_local) AS avg_price, avg(f.size_sqm) AS avg_size_sqm,
+       avg(f.price_per_sqm_local) AS avg_price_per_sqm, avg(CAST(p.bedrooms AS double)) AS avg_bedrooms, {_DAYS},
+       sum(f.commission_amount) AS total_commission
+FROM {{fact_sales}} f JOIN {{dim_property}} p ON f.property_key = p.property_key
+JOIN {{dim_location}} l ON f.location_key = l.location_key
+GROUP BY p.property_type, l.country_name, f.transaction_type""",
+    "agent_performance": f"""
+SELECT a.agent_id, a.agent_name, a.agency, a.specialization, a.country, a.experience_years, count(*) AS total_deals,
+       sum(f.sale_price_local) AS total_sales_value, avg(f.sale_price_local) AS avg_deal_value,
+       sum(f.commission_amount) AS total_commission_earned, avg(f.commission_pct) AS avg_commission_pct, {_DAYS},
+       count_if(f.transaction_type = 'Sale') AS total_sales, count_if(f.transaction_type = 'Rent') AS total_rentals
+FROM {{fact_sales}} f JOIN {{dim_agent}} a ON f.agent_key = a.agent_key
+GROUP BY a.agent_id, a.agent_name, a.agency, a.specialization, a.country, a.experience_years""",
+    "monthly_trends": f"""
+SELECT d.year_number, d.month_number, d.month_name, d.quarter_name, l.country_name, l.region, f.transaction_type,
+       count(*) AS total_transactions, avg(f.sale_price_local) AS avg_price, sum(f.sale_price_local) AS total_sales_value,
+       sum(f.commission_amount) AS total_commission, {_DAYS}, avg(f.size_sqm) AS avg_size_sqm
+FROM {{fact_sales}} f JOIN {{dim_date}} d ON f.date_key = d.date_key
+JOIN {{dim_location}} l ON f.location_key = l.location_key
+GROUP BY d.year_number, d.month_number, d.month_name, d.quarter_name, l.country_name, l.region, f.transaction_type""",
+    "buyer_analysis": f"""
+SELECT f.buyer_nationality, f.payment_method, l.country_name, l.region, p.property_type, f.transaction_type,
+       count(*) AS total_transactions, avg(f.sale_price_local) AS avg_price, sum(f.sale_price_local) AS total_value, {_DAYS}
+FROM {{fact_sales}} f JOIN {{dim_location}} l ON f.location_key = l.location_key
+JOIN {{dim_property}} p ON f.property_key = p.property_key
+WHERE trim(f.buyer_nationality) <> ''
+GROUP BY f.buyer_nationality, f.payment_method, l.country_name, l.region, p.property_type, f.transaction_type""",
+    "full_dashboard": """
+SELECT f.fact_id, f.transaction_id, f.transaction_type, f.payment_method, f.buyer_nationality, p.property_id,
+       p.property_type, p.bedrooms, p.bathrooms, p.size_sqm, p.year_built, p.status, l.city, l.country_code,
+       l.country_name, l.region, a.agent_name, a.agency, a.specialization, d.full_date AS transaction_date,
+       d.year_number, d.month_name, d.quarter_name, d.is_weekend, f.sale_price_local, f.commission_pct,
+       f.commission_amount, f.days_on_market, f.price_per_sqm_local, f.currency_code
+FROM {fact_sales} f JOIN {dim_property} p ON f.property_key = p.property_key
+JOIN {dim_agent} a ON f.agent_key = a.agent_key
+JOIN {dim_date} d ON f.date_key = d.date_key
+JOIN {dim_location} l ON f.location_key = l.location_key""",
+}
+
+
+def publish(spark: SparkSession, store, names=tuple(MARTS)) -> None:
+    """Create or renew the views ``names`` over the current table versions of ``store``."""
+    tables = {t: f"parquet.`{store.current_path(t)}`"
+              for t in ("fact_sales", "dim_property", "dim_agent", "dim_date", "dim_location")}
+    for name in names:
+        spark.sql(f"CREATE OR REPLACE VIEW {name} AS {MARTS[name].format_map(tables)}")
+
+
+def mart(spark: SparkSession, store, name: str) -> DataFrame:
+    """The mart ``name`` over the current table versions, through its renewed view."""
+    publish(spark, store, [name])
+    return spark.table(name)
+
+
+def publish_marts(spark: SparkSession, store) -> DataFrame:
+    """Publish all six; one row per view with the number of rows it returns."""
+    publish(spark, store)
+    return reduce(DataFrame.unionByName, (
+        spark.table(name).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("view_name"), "row_count")
+        for name in MARTS))

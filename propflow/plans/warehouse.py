@@ -23,8 +23,7 @@ from pyspark.sql import types as T
 
 from propflow import schemas
 from propflow.operators.quality import conform
-from propflow.operators.relational import hot_keys
-from propflow.plans import checks, dimensions, facts, staging
+from propflow.plans import checks, dimensions, facts, marts, staging
 from propflow.session import checkpoint_dir, tune_session
 from propflow.sources.feeds import read_delivered, read_feed
 from propflow.sources.tables import LoadLog, Store, now_ntz
@@ -67,12 +66,6 @@ class Warehouse:
             return self.store.read(name, FACT_SCHEMA)
         return self.store.read(name)
 
-    def hot_property_keys(self) -> list:
-        """Property keys holding a large share of the fact's rows (stored by the load)."""
-        if not self.store.exists("hot_property_keys"):
-            return []
-        return [r[0] for r in self.store.read("hot_property_keys").collect()]
-
     def fact(self) -> DataFrame:
         """The fact with its declared columns plus the ``stg_id`` lineage column."""
         return self.table("fact_sales").select(*schemas.FACT_COLUMNS, "stg_id")
@@ -234,7 +227,10 @@ def _dimension_steps(spark: SparkSession, source_dir: str, wh: Warehouse, run_ts
 
 
 def load_warehouse(spark: SparkSession, source_dir: str, wh: Warehouse, run_ts=None) -> tuple[list[int], bool, str | None]:
-    """Load the dimensions, the converted fact and its checks; stop at the first failure."""
+    """Load the dimensions, the converted fact and its checks; stop at the first failure.
+
+    The mart views are renewed with the fact.
+    """
     tune_session(spark)
     run_ts = run_ts or now_ntz()
     first = _first_log_id(wh)
@@ -270,9 +266,7 @@ def load_warehouse(spark: SparkSession, source_dir: str, wh: Warehouse, run_ts=N
             raise LoadFailed(f"fact_sales failed key checks: {bad}")
         store.commit("fact_rejects", rej_path, rej_rows)
         store.commit("fact_sales", path, rows)
-        # At most a thousand keys: the properties that marts join by broadcast.
-        hot = hot_keys(new_fact, "property_key")
-        store.replace("hot_property_keys", spark.createDataFrame([(k,) for k in hot], "property_key long"))
+        marts.publish(spark, store)
         return rows
 
     steps = [*_dimension_steps(spark, source_dir, wh, run_ts).items(), ("fact_sales", fact_sales)]
@@ -284,13 +278,11 @@ def load_warehouse(spark: SparkSession, source_dir: str, wh: Warehouse, run_ts=N
 
 
 def daily_refresh(spark: SparkSession, source_dir: str, wh: Warehouse) -> tuple[list[int], bool]:
-    """Staging, then the warehouse, then the marts; later steps skipped after a failure.
+    """Staging, then the warehouse with its marts; later steps skipped after a failure.
 
     Every step rewrites whole tables as new versions, so a stopped run is
     repaired by running again from the start.
     """
-    from propflow.plans import marts
-
     start = now_ntz()
     first = _first_log_id(wh)
     _, ok = load_staging(spark, source_dir, wh)
@@ -300,11 +292,6 @@ def daily_refresh(spark: SparkSession, source_dir: str, wh: Warehouse) -> tuple[
     if ok:
         _, ok, err = load_warehouse(spark, source_dir, wh)
         error = None if ok else f"load_warehouse failed ({err})"
-    if ok:
-        try:
-            marts.publish_marts(spark, wh)
-        except Exception as exc:  # recorded in the final log row
-            ok, error = False, f"publish_marts failed ({_error_text(exc)})"
     wh.log.append("daily_refresh", "all", start, now_ntz(), None,
                   "SUCCESS" if ok else "FAILED", error)
     if ok:

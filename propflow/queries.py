@@ -203,47 +203,37 @@ def daily_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def sales_by_location(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sales and rentals per city, country, region and transaction type."""
-    wh = _wh(spark, source_dir)
-    return marts.sales_by_location(wh.fact(), wh.table("dim_location"))
+    return marts.mart(spark, _wh(spark, source_dir).store, "sales_by_location")
 
 
 def sales_by_property_type(spark: SparkSession, source_dir: str) -> DataFrame:
     """Deals per property type, country and transaction type."""
-    wh = _wh(spark, source_dir)
-    return marts.sales_by_property_type(wh.fact(), wh.table("dim_property"), wh.table("dim_location"),
-                                        wh.hot_property_keys())
+    return marts.mart(spark, _wh(spark, source_dir).store, "sales_by_property_type")
 
 
 def agent_performance(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per agent: deals, value, commission, rate and time on market."""
-    wh = _wh(spark, source_dir)
-    return marts.agent_performance(wh.fact(), wh.table("dim_agent"))
+    return marts.mart(spark, _wh(spark, source_dir).store, "agent_performance")
 
 
 def monthly_trends(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly deal statistics per country, region and transaction type."""
-    wh = _wh(spark, source_dir)
-    return marts.monthly_trends(wh.fact(), wh.table("dim_date"), wh.table("dim_location"))
+    return marts.mart(spark, _wh(spark, source_dir).store, "monthly_trends")
 
 
 def buyer_analysis(spark: SparkSession, source_dir: str) -> DataFrame:
     """Deals by buyer nationality, payment method, location and property type."""
-    wh = _wh(spark, source_dir)
-    return marts.buyer_analysis(wh.fact(), wh.table("dim_location"), wh.table("dim_property"),
-                                wh.hot_property_keys())
+    return marts.mart(spark, _wh(spark, source_dir).store, "buyer_analysis")
 
 
 def full_dashboard(spark: SparkSession, source_dir: str) -> DataFrame:
     """One wide row per fact for dashboards."""
-    wh = _wh(spark, source_dir)
-    return marts.full_dashboard(wh.fact(), wh.table("dim_property"), wh.table("dim_agent"),
-                                wh.table("dim_date"), wh.table("dim_location"), wh.hot_property_keys())
+    return marts.mart(spark, _wh(spark, source_dir).store, "full_dashboard")
 
 
 def publish_marts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Register the six marts as named views; one row per view with its row count."""
-    return marts.publish_marts(spark, _wh(spark, source_dir))
-
+    """Publish the six marts as catalog views; one row per view with its row count."""
+    return marts.publish_marts(spark, _wh(spark, source_dir).store)
 
 
 # ---------------------------------------------------------------- reports
@@ -404,12 +394,12 @@ def rental_yield_by_city(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def upsert_dim_property_scd1(spark: SparkSession, source_dir: str) -> DataFrame:
     """The Type 1 property dimension after applying each day's listing lines."""
-    return history.property_scd1(_wh(spark, source_dir, "staging").table("stg_listings"))
+    return history.current_properties(_wh(spark, source_dir, "staging"))
 
 
 def upsert_dim_agent_scd1(spark: SparkSession, source_dir: str) -> DataFrame:
     """The Type 1 agent dimension (one row per agent) after every roster."""
-    return history.agent_scd1(_wh(spark, source_dir, "staging").table("stg_agents"))
+    return history.current_agents(_wh(spark, source_dir, "staging"))
 
 
 def listing_inventory_by_status(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -448,7 +438,7 @@ def sale_price_valuation(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = _wh(spark, source_dir)
     train = valuation.training_sales(wh.fact(), wh.table("dim_property"), wh.table("dim_location"))
     model = valuation.fit(train)
-    listed = valuation.listed_properties(history.property_scd1(wh.table("stg_listings")))
+    listed = valuation.listed_properties(history.current_properties(wh))
     return valuation.estimate(model, listed)
 
 
@@ -514,7 +504,7 @@ def unsold_share_curve(spark: SparkSession, source_dir: str) -> DataFrame:
 def comparable_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """The five most recently sold comparable properties of every available one."""
     wh = _wh(spark, source_dir)
-    return market.comparable_sales(history.property_scd1(wh.table("stg_listings")), _latest_deals(wh))
+    return market.comparable_sales(history.current_properties(wh), _latest_deals(wh))
 
 
 def months_of_supply(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -154,7 +154,10 @@ class Store:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-        return path, int(obs.get["rows"])
+        rows = int(obs.get["rows"])
+        if partition_by and not rows:  # no partition was written, so keep at least the columns
+            self.spark.createDataFrame([], df.schema).write.mode("append").parquet(path)
+        return path, rows
 
     def commit(self, name: str, path: str, rows: int, append: bool = False) -> None:
         """Make ``path`` the current version of ``name``, or add it to the current one.
@@ -184,6 +187,30 @@ class Store:
         self.commit(name, path, rows, append=True)
         return rows
 
+    def version(self, name: str) -> tuple[int, dict]:
+        """The number and contents of the last commit; (0, {}) when there is none."""
+        commits = self._commits(name)
+        return (commits[-1], self._current(name, commits)) if commits else (0, {})
+
+    def read_parts(self, version: dict, parts: Sequence[int]) -> DataFrame | None:
+        """The rows of some parts of a table that ``replace_parts`` writes, or None."""
+        paths = [version["parts"][str(p)] for p in parts if str(p) in version.get("parts", {})]
+        return self.spark.read.parquet(*paths) if paths else None
+
+    def replace_parts(self, name: str, path: str, part: str, state: dict, base: tuple[int, dict]) -> None:
+        """Switch to the parts written to ``path`` (by column ``part``); other parts stay as they are.
+
+        ``state`` is kept in the same commit, so it always tells what the table holds.  Raises when
+        the table changed since ``base``.
+        """
+        number, before = base
+        new = {n.split("=", 1)[1]: f"{path}/{n}" for n in self.fs.list_names(path) if n.startswith(f"{part}=")}
+        parts = {**before.get("parts", {}), **new}
+        body = json.dumps({"path": path, "paths": list(parts.values()), "parts": parts, "state": state,
+                           "committed_at": now_ntz().isoformat()})
+        if not self.fs.create_text(f"{self._table(name)}/_commits/{number + 1:010d}.json", body):
+            raise RuntimeError(f"table {name} changed while a batch was merged; run the merge again")
+
     def ensure_empty(self, name: str, schema, recreate: bool = False) -> None:
         """Create ``name`` as an empty table of ``schema`` when absent (or always, to recreate)."""
         if recreate or not self.exists(name):
