@@ -6,7 +6,8 @@ equal sets form one class, represented by its smallest doc_id, so a group of cop
 costs one entry.  Every class has a MinHash signature, read in TREES different orders
 of DEPTH values.  Sorting an order brings the longest common prefixes together; each
 class is compared with its next REACH neighbours for as long as they share at least
-SHALLOW values; of those that share the whole order, the nearest comes first.  That links
+SHALLOW values; of those that share the whole order, the nearest comes first.  A small sketch of both
+sets rules out most pairs that can't be linked before any set is fetched.  That links
 most copies.  Regions (classes that share SHALLOW values of an order) in which it left pairs
 out are then searched in full, except for pairs that are already connected.  A pair of
 similarity 0.8 shares a region in at least one of the orders with probability 0.999997.
@@ -36,21 +37,34 @@ ROW_COST = 500
 _COMMON = 32  # shingles that more rows hold are counted by matrix products
 LIKELY = 0.6  # estimated similarity below which a pair is not fetched: 4.5 standard errors under 0.8
 _HASHES = TREES * DEPTH
-_ORDER_BYTES, _SKETCH_BYTES = 2 * DEPTH, _HASHES // 8
+_BIT_BYTES, _PARITY_BYTES = _HASHES // 8, 32
+_ORDER_BYTES, _SKETCH_BYTES = 2 * DEPTH, _BIT_BYTES + _PARITY_BYTES + 4
 _REGION_BYTES = 1 + 2 * SHALLOW
 _FACTORS = np.random.default_rng(20).integers(0, 1 << 63, _HASHES, np.uint64) * np.uint64(2) + np.uint64(1)
 _ONES = np.array([bin(b).count("1") for b in range(256)], np.uint16)
 
 
 def signature(shingles: np.ndarray) -> bytes:
-    """MinHash values cut to 16 bits in the forest's orders, then one bit of each."""
+    """MinHash values cut to 16 bits in the forest's orders, then a sketch of the whole set.
+
+    The sketch has one more bit of each value, whether 256 cells hold an odd number of shingles, and the set's size.
+    """
     low = np.full(_HASHES, ~np.uint64(0))
     for at in range(0, len(shingles), 1024):
         hashed = shingles[at : at + 1024, None] * _FACTORS
         low = np.minimum(low, hashed.min(0))
     # The minimum itself is small, so its top bits are nearly constant: spread it again.
     spread = (low * np.uint64(0xD6E8FEB86659FD93)) >> np.uint64(40)
-    return spread.astype(">u2").tobytes() + np.packbits((spread >> np.uint64(16)) & np.uint64(1)).tobytes()
+    odd = np.bincount(shingles >> np.uint64(56), minlength=8 * _PARITY_BYTES) & 1
+    return (spread.astype(">u2").tobytes() + np.packbits((spread >> np.uint64(16)) & np.uint64(1)).tobytes()
+            + np.packbits(odd.astype(bool)).tobytes() + len(shingles).to_bytes(4, "big"))
+
+
+def _possible(one: np.ndarray, two: np.ndarray, percent: int) -> np.ndarray:
+    """Whether sets with these sketches can be linked: each cell that is odd in one only holds a differing shingle."""
+    parity = slice(_BIT_BYTES, _BIT_BYTES + _PARITY_BYTES)
+    sizes = sum(np.ascontiguousarray(s[:, parity.stop :]).view(">u4")[:, 0].astype(np.int64) for s in (one, two))
+    return (100 + percent) * _ONES[one[:, parity] ^ two[:, parity]].sum(1, dtype=np.int64) <= (100 - percent) * sizes
 
 
 def _profiles(size: int):
@@ -69,53 +83,57 @@ def _profiles(size: int):
     return task
 
 
-def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _neighbours(percent: int):
     """Pairs of neighbours in sorted (place, doc_id) rows, and the regions where pairs were left out.
 
     Each batch overlaps the one before.
     """
-    held = None
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        ids = batch.column("doc_id").to_numpy()
-        width = 1 + _ORDER_BYTES + _SKETCH_BYTES
-        rows = np.frombuffer(b"".join(batch.column("place").to_pylist()), np.uint8).reshape(-1, width)
-        old = 0
-        if held is not None:
-            old, ids, rows = len(held[0]), np.concatenate([held[0], ids]), np.concatenate([held[1], rows])
-        orders, sketches = np.ascontiguousarray(rows[:, : 1 + _ORDER_BYTES]), rows[:, 1 + _ORDER_BYTES :]
-        open_ = np.arange(len(ids))
-        met = np.zeros(len(ids), bool)  # whether a neighbour that shares the whole order was found
-        found, crowded = [], np.zeros(len(ids), bool)
-        for step in range(1, REACH + 1):
-            open_ = open_[open_ + step < len(ids)]
-            after = open_ + step
-            near = (orders[open_, :_REGION_BYTES] == orders[after, :_REGION_BYTES]).all(1)
-            open_, after = open_[near], after[near]
-            if not len(open_):
-                break
-            whole = (orders[open_] == orders[after]).all(1)
-            passed = whole & met[open_]
-            crowded[open_[passed]] = True
-            new = (after >= old) & ~passed
-            met[open_] |= whole
-            left, right = open_[new], after[new]
-            differing = _ONES[sketches[left] ^ sketches[right]].sum(1)
-            alike = 1 - 2 * differing / _HASHES
-            good = (alike >= LIKELY) & (ids[left] != ids[right])
-            found.append((np.minimum(ids[left], ids[right])[good], np.maximum(ids[left], ids[right])[good], alike[good]))
-        crowded[open_] = True
-        held = ids[-REACH:], rows[-REACH:]
-        if found:
-            a, b, alike = map(np.concatenate, zip(*found))
-            regions = sorted({row.tobytes() for row in orders[crowded, :_REGION_BYTES]})
-            none = pa.nulls(len(regions), pa.int64())
-            yield pa.RecordBatch.from_arrays(
-                [pa.concat_arrays([pa.array(a), none]), pa.concat_arrays([pa.array(b), none]),
-                 pa.concat_arrays([pa.array(alike), pa.nulls(len(regions), pa.float64())]),
-                 pa.concat_arrays([pa.nulls(len(a), pa.binary()), pa.array(regions, pa.binary())])],
-                ["a", "b", "alike", "region"])
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = None
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            ids = batch.column("doc_id").to_numpy()
+            width = 1 + _ORDER_BYTES + _SKETCH_BYTES
+            rows = np.frombuffer(b"".join(batch.column("place").to_pylist()), np.uint8).reshape(-1, width)
+            old = 0
+            if held is not None:
+                old, ids, rows = len(held[0]), np.concatenate([held[0], ids]), np.concatenate([held[1], rows])
+            orders, sketches = np.ascontiguousarray(rows[:, : 1 + _ORDER_BYTES]), rows[:, 1 + _ORDER_BYTES :]
+            open_ = np.arange(len(ids))
+            met = np.zeros(len(ids), bool)  # whether a neighbour that shares the whole order was found
+            found, crowded = [], np.zeros(len(ids), bool)
+            for step in range(1, REACH + 1):
+                open_ = open_[open_ + step < len(ids)]
+                after = open_ + step
+                near = (orders[open_, :_REGION_BYTES] == orders[after, :_REGION_BYTES]).all(1)
+                open_, after = open_[near], after[near]
+                if not len(open_):
+                    break
+                whole = (orders[open_] == orders[after]).all(1)
+                passed = whole & met[open_]
+                crowded[open_[passed]] = True
+                new = (after >= old) & ~passed
+                met[open_] |= whole
+                left, right = open_[new], after[new]
+                one, two = sketches[left], sketches[right]
+                differing = _ONES[one[:, :_BIT_BYTES] ^ two[:, :_BIT_BYTES]].sum(1)
+                alike = 1 - 2 * differing / _HASHES
+                good = (alike >= LIKELY) & (ids[left] != ids[right]) & _possible(one, two, percent)
+                found.append((np.minimum(ids[left], ids[right])[good], np.maximum(ids[left], ids[right])[good], alike[good]))
+            crowded[open_] = True
+            held = ids[-REACH:], rows[-REACH:]
+            if found:
+                a, b, alike = map(np.concatenate, zip(*found))
+                regions = sorted({row.tobytes() for row in orders[crowded, :_REGION_BYTES]})
+                none = pa.nulls(len(regions), pa.int64())
+                yield pa.RecordBatch.from_arrays(
+                    [pa.concat_arrays([pa.array(a), none]), pa.concat_arrays([pa.array(b), none]),
+                     pa.concat_arrays([pa.array(alike), pa.nulls(len(regions), pa.float64())]),
+                     pa.concat_arrays([pa.nulls(len(a), pa.binary()), pa.array(regions, pa.binary())])],
+                    ["a", "b", "alike", "region"])
+
+    return task
 
 
 def _shingle_arrays(size: int):
@@ -139,6 +157,16 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .select("a", "b"))
 
 
+def _apart(pairs: DataFrame, links: DataFrame) -> DataFrame:
+    """The pairs whose documents ``links`` don't connect, with both components (low, high)."""
+    roots = components(links)
+    one, two = F.coalesce("root_a", "a"), F.coalesce("root_b", "b")
+    return (pairs.select("a", "b", "alike")
+            .join(roots.select(F.col("node").alias("a"), F.col("component").alias("root_a")), "a", "left")
+            .join(roots.select(F.col("node").alias("b"), F.col("component").alias("root_b")), "b", "left")
+            .filter(one != two).select("a", "b", "alike", F.least(one, two).alias("low"), F.greatest(one, two).alias("high")))
+
+
 def _common_shingles(sets: pa.ListArray, left: np.ndarray) -> np.ndarray:
     """How many shingles each set of the left side shares with each one of the right side."""
     sizes = sets.value_lengths().to_numpy()
@@ -244,22 +272,22 @@ def near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> D
                      F.expr(f"substring(signature, {2 * _HASHES + 1}, {_SKETCH_BYTES})"))
     found = stored(orders.select(place.alias("place"), "doc_id").repartitionByRange("place", "doc_id")
                    .sortWithinPartitions("place", "doc_id")
-                   .mapInArrow(_neighbours, "a long, b long, alike double, region binary")
+                   .mapInArrow(_neighbours(percent), "a long, b long, alike double, region binary")
                    .groupBy("a", "b", "region").agg(F.max("alike").alias("alike")), "pairs")
     pairs = found.filter("region is null").drop("region")
 
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     sets = stored(docs.join(wanted, "doc_id", "left_semi")
                   .mapInArrow(_shingle_arrays(shingle_words), "doc_id long, shingles array<long>"), "sets")
-    # The likeliest partner of each document comes first; then only pairs that still
-    # lie in different components need their sets.
+    # The likeliest partner of each document comes first, then the likeliest pair between any two
+    # components, then all pairs that still lie in different ones.
     likeliest = pairs.groupBy("b").agg(F.max(F.struct("alike", "a")).alias("best")).select("best.a", "b")
     links = stored(_confirmed(likeliest, sets, percent), "links")
-    roots = components(links)
-    apart = (pairs.select("a", "b")
-             .join(roots.select(F.col("node").alias("a"), F.col("component").alias("root_a")), "a", "left")
-             .join(roots.select(F.col("node").alias("b"), F.col("component").alias("root_b")), "b", "left")
-             .filter(F.coalesce("root_a", "a") != F.coalesce("root_b", "b")))
+    apart = stored(_apart(pairs, links), "apart")
+    bridges = stored(apart.groupBy("low", "high").agg(F.max(F.struct("alike", "a", "b")).alias("best")).select("best.a", "best.b"),
+                     "bridges")
+    links = stored(links.unionByName(_confirmed(bridges, sets, percent)), "links")
+    apart = _apart(apart.join(bridges, ["a", "b"], "left_anti"), links)
     links = stored(links.unionByName(_confirmed(apart, sets, percent)), "links")
     crowded = _search_crowds(docs, classes, found.filter("region is not null").select("region"), links,
                              shingle_words, percent)
