@@ -1,8 +1,9 @@
 """Segmentations of text into the pieces of a SentencePiece vocabulary.
 
 The text gets a space in front and is cut into pre-tokens: a space with the characters up
-to the next one; a line feed stands alone.  Pre-tokens of over LONGEST bytes are cut there.
-No piece crosses a cut.  The distinct pre-tokens of a batch form a trie, and every node of
+to the next one; a line feed stands alone.  Pre-tokens of over LONGEST bytes (text without
+spaces) are cut further, but only where no piece of the vocabulary could cross, so cutting
+never changes a segmentation.  The distinct pre-tokens of a batch form a trie, and every node of
 it (a prefix that several may share) is scored once.
 
 A piece's probability falls with its place in the vocabulary file (Zipf's law); a byte
@@ -100,7 +101,22 @@ class Pretokens:
     texts: np.ndarray  # the first pre-token of each text, and the count of all
 
 
-def pretokens(texts: list[bytes | None]) -> Pretokens:
+def _free_places(data: np.ndarray, vocabulary: Vocabulary) -> np.ndarray:
+    """The places in ``data`` that no piece can cross, at most one in every LONGEST bytes."""
+    begins, state, length = np.arange(len(data)), np.ones(len(data), np.int64), 0
+    reach = begins + 1  # where the longest piece from each byte ends
+    while len(begins):
+        state = vocabulary.step[state, data[begins + length]]
+        begins, state, length = begins[state > 0], state[state > 0], length + 1
+        full = begins[vocabulary.piece[state] >= 0]
+        reach[full] = full + length
+        inside = begins + length < len(data)
+        begins, state = begins[inside], state[inside]
+    free = np.flatnonzero(np.maximum.accumulate(reach)[:-1] == np.arange(1, len(data))) + 1
+    return free[np.unique(free // LONGEST, return_index=True)[1]]
+
+
+def pretokens(texts: list[bytes | None], vocabulary: Vocabulary) -> Pretokens:
     texts = [b" " + (t or b"") for t in texts]
     data = np.frombuffer(b"".join(texts), np.uint8)
     begins = np.cumsum([0, *map(len, texts)])
@@ -110,9 +126,9 @@ def pretokens(texts: list[bytes | None]) -> Pretokens:
     starts = np.flatnonzero(first)
     lengths = np.diff(starts, append=len(data))
     if len(lengths) and lengths.max() > LONGEST:
-        parts = -(-lengths // LONGEST)
-        within = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
-        starts = np.repeat(starts, parts) + within * LONGEST
+        more = [starts[k] + _free_places(data[starts[k] : starts[k] + lengths[k]], vocabulary)
+                for k in np.flatnonzero(lengths > LONGEST)]
+        starts = np.sort(np.concatenate([starts, *more]))
         lengths = np.diff(starts, append=len(data))
     codes = span_codes(data.astype(np.uint64), starts, starts + lengths)
     _, where, kind = np.unique(codes, return_index=True, return_inverse=True)
@@ -145,11 +161,12 @@ def build_lattice(words: Pretokens, vocabulary: Vocabulary, edges: bool = True)
     """Score every shared prefix once; ``edges`` keeps what sampling needs."""
     at = np.zeros(len(words.starts), np.int64)  # each pre-token's node so far, within its level
     ends = np.zeros(len(words.starts), np.int64)
-    best, total, tokens = np.zeros(1), np.zeros(1), np.zeros(1, np.int64)
+    room = int(words.lengths.sum()) + 1
+    best, total, tokens, size = np.zeros(room), np.zeros(room if edges else 1), np.zeros(room, np.int64), 1
     # Pieces that may still grow: (row per node of the level) where they began, and their vocabulary node.
     open_from, open_state = np.zeros(1, np.int64), np.ones(1, np.int64)
     open_first, open_count = np.zeros(1, np.int64), np.ones(1, np.int64)
-    active, level_first, kept = np.arange(len(at)), 0, []
+    active, kept = np.arange(len(at)), []
     for depth in range(int(words.lengths.max(initial=0))):
         active = active[words.lengths[active] > depth]
         keys, at_new = np.unique(at[active] * 256 + words.data[words.starts[active] + depth], return_inverse=True)
@@ -171,13 +188,13 @@ def build_lattice(words: Pretokens, vocabulary: Vocabulary, edges: bool = True)
         winner = np.flatnonzero(value == top[edge_node])[::-1]
         length = np.zeros(len(keys), np.int64)
         length[edge_node[winner]] = tokens[edge_before[winner]] + 1
-        best, tokens = np.concatenate([best, top]), np.concatenate([tokens, length])
-        level_first = len(best) - len(keys)
+        level_first, size = size, size + len(keys)
+        best[level_first:size], tokens[level_first:size] = top, length
         if edges:
             value = total[edge_before] + weight
             top = np.maximum.reduceat(value, first)
             sums = top + np.log(np.add.reduceat(np.exp(value - top[edge_node]), first))
-            total = np.concatenate([total, sums])
+            total[level_first:size] = sums
             kept.append((edge_node + level_first, edge_before, edge_piece, value - sums[edge_node]))
 
         at[active] = at_new
@@ -190,4 +207,4 @@ def build_lattice(words: Pretokens, vocabulary: Vocabulary, edges: bool = True)
         open_count = np.bincount(node, minlength=len(keys)) + 1
         open_first = np.cumsum(open_count) - open_count
     columns = [np.concatenate(c) for c in zip(*kept)] if kept else [np.empty(0, np.int64)] * 4
-    return Lattice(ends, total, tokens, *columns)
+    return Lattice(ends, total[:size], tokens[:size], *columns)

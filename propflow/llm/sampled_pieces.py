@@ -153,7 +153,7 @@ def sample_pieces(docs: DataFrame, samples: int = 2, seed: int = 0, model_path:
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = load_vocabulary(SparkFiles.get(file))
         for batch in portions(batches):
-            words = pretokens(batch.column("text").cast(pa.binary()).to_pylist())
+            words = pretokens(batch.column("text").cast(pa.binary()).to_pylist(), vocabulary)
             lattice = build_lattice(words, vocabulary)
             ids = batch.column("doc_id").to_pylist()
             rows = mix(np.array([(k or 0) & (1 << 64) - 1 for k in ids], _U) * _ROW + _U(seed))

@@ -28,7 +28,7 @@ def token_counts(docs: DataFrame, model_path: str | None = None) -> DataFrame:
         vocabulary = load_vocabulary(SparkFiles.get(file))
         for batch in portions(batches):
             texts = batch.column("text").cast(pa.binary()).to_pylist()
-            words = pretokens(texts)
+            words = pretokens(texts, vocabulary)
             lattice = build_lattice(words, vocabulary, edges=False)
             sums = np.concatenate([[0], np.cumsum(lattice.tokens[lattice.ends][words.kind])])
             filled = np.array([bool(t) for t in texts], np.int64)
