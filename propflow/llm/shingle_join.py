@@ -169,7 +169,8 @@ def _meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             first, many, rows = np.repeat(starts, lengths), np.repeat(many, lengths), np.arange(old, len(keys))
             for step in range(NEAREST + 1):
                 before = rows - step if step else first[rows]
-                new = (before >= first[rows]) & (docs[before] != docs[rows]) & ((step > 0) | (rows - before > NEAREST))
+                # Rows before the first one held, or before their signature's first, have nobody there to meet.
+                new = (before >= first[rows]) & (docs[np.maximum(before, 0)] != docs[rows]) & ((step > 0) | (rows - before > NEAREST))
                 met.append((docs[before[new]], docs[rows[new]]))
                 crowded.append(many[rows[new]])
                 times.append(np.ones(new.sum(), np.int64))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from propflow.llm import shingle_join as J
@@ -85,6 +86,12 @@ def test_one_large_family_of_filled_in_forms(spark):
     assert found == {i: i - 5000 if i >= 5000 else i for i, _ in rows}
 
 
+def test_few_rows_of_a_task_meet():
+    batch = pa.table({"key": [7, 7], "doc_id": [1, 2], "hub": pa.nulls(2, pa.int64()), "times": pa.array([1, 1], pa.int32()),
+                      "crowded": [False, False]}).to_batches()[0]
+    assert [(r["a"], r["b"], r["times"]) for out in J._meetings(iter([batch])) for r in out.to_pylist()] == [(1, 2, 1)]
+
+
 def test_odd_rows(spark):
     rows = [(5, None), (6, ""), (7, " \t\n"), (8, "One"), (9, "one"), (3, "one two"), (11, "é ñ"), (12, "É ñ"), (13, "Er " * 3000),
             (14, "er " * 10), (15, " ".join(_words(np.random.default_rng(1), 30_000))), (16, "x" * 70_000)]
