@@ -66,3 +66,9 @@ def test_approximate_reports_stay_within_their_bounds(spark, sf001):
     for r in Q.approx_distinct_properties_per_agent(spark, sf001).collect():
         n = counts[(r.agent_id, r.year_number)]
         assert abs(r.approx_properties - n) <= 0.05 * n and r.approx_properties <= r.deals
+
+
+def test_incremental_load_needs_only_its_own_feeds(spark, sf0001, tmp_path):
+    for feed in ("listing_feed", "deal_feed", "agent_lines"):  # no exchange rates
+        (tmp_path / f"{feed}.parquet").symlink_to(f"{sf0001}/{feed}.parquet")
+    assert Q.incremental_deal_load(spark, str(tmp_path)).count() == Q.build_fact_sales(spark, sf0001).count()
