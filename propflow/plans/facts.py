@@ -171,7 +171,7 @@ def convert_fact_to_usd(fact: DataFrame, dim_currency: DataFrame) -> DataFrame:
         F.col("currency_code").alias("_rc"), F.col("date_key").alias("_rd"),
         F.col("currency_key").alias("_rk"), "rate_to_usd")
     code = C.upper_code("currency_code")
-    j = fact.join(rates, (code == rates["_rc"]) & (fact["date_key"] == rates["_rd"]), "left")
+    j = fact.join(F.broadcast(rates), (code == rates["_rc"]) & (fact["date_key"] == rates["_rd"]), "left")
     usd = F.col("sale_price_local") / F.col("rate_to_usd")
     filled = {
         "currency_key": F.col("_rk"),

@@ -155,3 +155,14 @@ def test_split_hot_join_equals_the_plain_join(spark):
     got = sorted(map(tuple, split_hot_join(big, small, "k", "left", 0.01).collect()), key=str)
     want = sorted(map(tuple, big.join(small, "k", "left").collect()), key=str)
     assert got == want
+
+
+def test_assign_keys_moves_rows_without_their_bucket_columns(spark):
+    from propflow.operators.keys import assign_keys, range_bucket
+    rows = spark.createDataFrame([(k, f"s{k}") for k in [*range(0, 900, 7), None]], "k long, s string")
+    keyed = assign_keys(rows, "n", ["k"], [range_bucket("k", 100)])
+    plan = keyed._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(_kb") == 2  # the counts per bucket and their offsets, not the rows
+    ordered = [r.k for r in keyed.orderBy("n").collect()]
+    assert ordered == [None, *range(0, 900, 7)]
+    assert sorted(r.n for r in keyed.collect()) == list(range(1, len(ordered) + 1))
