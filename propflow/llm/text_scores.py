@@ -8,10 +8,12 @@ get a chance.  Texts repeat themselves, so a word also gets likelier each time i
 words are drawn from an urn that holds MEMORY balls in the model's shares and gains one ball
 of each word drawn.
 
-The vocabulary stays distributed and grows with the corpus.  At most FREQUENT words can
-make up 1/FREQUENT of all tokens each; their scores go to every task, so no key of the
-join that scores the others holds many rows.  Likewise, at most PAIRS pairs of such words
-make up 1/PAIRS of all tokens each, and the trie of letters has at most 2**25 n-grams,
+The vocabulary and the pairs of words stay distributed and grow with the corpus.  At most
+FREQUENT words can make up 1/FREQUENT of all tokens each; their scores go to every task, so
+no key of the join that scores the others holds many rows.  Likewise, at most PAIRS pairs of
+such words make up 1/PAIRS of all tokens each.  Every other pair, however rare, is counted
+where its uses meet: what the frequent pairs leave of a context is shared out by these
+counts, with TRUST and more for single words.  The trie of letters has at most 2**25 n-grams,
 whatever the corpus.  A null text counts as empty; rows that repeat a doc_id count as one
 text.
 """
@@ -24,7 +26,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast, SparkFiles
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from propflow.llm.ngram_trie import ORDER, SYMBOL_BITS, NgramTrie, build_trie
@@ -36,9 +38,16 @@ WORD_BITS = 17
 FREQUENT = 1 << WORD_BITS
 PAIRS = 1 << 21
 MEMORY = 1000.0
+TRUST = 20.0  # uses that single words count for after a word, next to those of its pairs
+TRUST_SHARE = 3.0  # and, after a frequent word, for each use of its rarer pairs
 DISCOUNT = 0.5
 _HELD = 1 << 21  # words or n-grams that a task gathers before it passes them on
 _SCORED = 1 << 19  # words whose texts a task scores at once
+_TEXT, _PAIR, _WORD = range(3)  # what a row of _postings stands for
+# Columns that differ from row to row come first, side by side: rows are compressed well on their way.
+_POSTINGS = ("context long, code long, lower float, place int, before int, followed boolean, kind int, train boolean, "
+             "doc_id long, n_tokens long, n_known long, base double, score double")
+_POSTING_NAMES = [column.split()[0] for column in _POSTINGS.split(", ")]
 # Symbols: 0 ends a word, 1-26 are letters, then digits, three kinds of marks and two of UTF-8 bytes.
 _SYMBOL = np.array([0 if b == 32 else b - 96 if 97 <= b <= 122 else 27 if 48 <= b <= 57 else 28 if b in b".,;:!?"
                     else 31 if b >= 192 else 30 if b >= 128 else 29 for b in range(256)], np.int64)
@@ -169,8 +178,8 @@ def _count_pairs(frequent_words: Broadcast):
 
 
 def _postings(frequent_words: Broadcast, pairs_file: str):
-    """Per text, a row that sums up all that is known here, and one for each other word."""
-    def scored(ids: list, texts: list[np.ndarray], table: dict, pairs: WordPairs) -> pa.RecordBatch:
+    """Per text, a row that sums up all that is known here, and one for each use of another word or pair."""
+    def scored(ids: list, trained: list, texts: list[np.ndarray], table: dict, pairs: WordPairs) -> pa.RecordBatch:
         sizes = np.array([len(t) for t in texts])
         codes, text = np.concatenate(texts), np.repeat(np.arange(len(texts)), sizes)
         place = np.arange(len(codes)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
@@ -179,48 +188,65 @@ def _postings(frequent_words: Broadcast, pairs_file: str):
         own = codes ^ mix(text.astype(np.uint64) + np.uint64(1))
         order = np.argsort(own, kind="stable")
         begins = np.flatnonzero(np.diff(own[order], prepend=~own[order[:1]]))
-        times = np.diff(begins, append=len(own))
         before = np.empty(len(own), np.int64)
-        before[order] = np.arange(len(own)) - np.repeat(begins, times)
+        before[order] = np.arange(len(own)) - np.repeat(begins, np.diff(begins, append=len(own)))
 
-        frequent = words >= 0
-        chance = np.where(frequent, table["weight"][words] + before, 1.0) if frequent.any() else np.ones(len(own))
-        chance /= MEMORY + place
-        after = np.flatnonzero((place[1:] > 0) & frequent[:-1]) + 1
+        frequent, first = words >= 0, place == 0
+        single = (table["weight"][words] + before) / (MEMORY + place)  # of frequent words only
+        after = np.flatnonzero(~first[1:] & frequent[:-1]) + 1
         given, left = pairs.chances(words[after - 1], words[after])
-        chance[after] = given + left * chance[after]
-        base = np.where(frequent, table["base"][words], 0.0) if frequent.any() else np.zeros(len(own))
-
-        kinds = order[begins]
-        rare = ~frequent[kinds]
-        kinds, times = kinds[rare], times[rare]
+        trust = np.full(len(own), TRUST)
+        trust[after] = table["trust"][words[after - 1]]
+        known = np.where(frequent & first, single, 1.0)
+        known[after] = left / (table["rest"][words[after - 1]] + trust[after])
+        listed = after[given > 0]
+        known[listed] = given[given > 0] + known[listed] * trust[listed] * single[listed]
+
+        unlisted = frequent & ~first
+        unlisted[listed] = False
+        sent = np.concatenate([np.flatnonzero(unlisted), np.flatnonzero(~frequent)])
+        rare = ~frequent[sent]
+        previous = np.where(first[sent], np.uint64(0), codes[sent - 1])
+        # Two frequent words are known by their numbers, other pairs by a code.
+        numbers = np.where(words[sent - 1] >= 0, words[sent - 1] << WORD_BITS | words[sent],
+                           mix(mix(previous) + codes[sent]).view(np.int64))
         # A text's own row has a code of its own that no word is likely to share.
         keys = np.random.default_rng(len(codes)).integers(-(1 << 63), (1 << 63) - 1, len(texts))
-        number = np.concatenate([np.arange(len(texts)), text[kinds]])
+        number = np.concatenate([np.arange(len(texts)), text[sent]])
+
+        def column(of_texts: np.ndarray | int, of_words: np.ndarray | int, kind: type) -> pa.Array:
+            return pa.array(np.concatenate([np.broadcast_to(of_texts, len(texts)), np.broadcast_to(of_words, len(sent))]).astype(kind))
 
         def summed(values: np.ndarray, kind: type) -> pa.Array:
-            sums = np.bincount(text, values, len(texts)).astype(kind)
-            return pa.array(np.concatenate([sums, np.zeros(len(kinds), kind)]))
+            return column(np.bincount(text, values, len(texts)), 0, kind)
 
         return pa.RecordBatch.from_arrays(
-            [pa.array(np.concatenate([keys, codes[kinds].view(np.int64)])), pa.array(ids, pa.int64()).take(pa.array(number)),
-             pa.array(np.concatenate([np.zeros(len(texts), np.int64), times])), summed(np.ones(len(own)), np.int64),
-             summed(frequent, np.int64), summed(base, float), summed(np.log10(chance), float)],
-            ["code", "doc_id", "times", "n_tokens", "n_known", "base", "score"])
+            [column(0, np.where(rare, previous, np.uint64(0)).view(np.int64), np.int64),
+             column(keys, np.where(rare, codes[sent].view(np.int64), numbers), np.int64),
+             column(0, trust[sent] * np.where(rare, 1, single[sent]), np.float32),
+             column(0, np.where(rare, place[sent], 0), np.int32), column(0, np.where(rare, before[sent], 0), np.int32),
+             column(False, rare & (place[sent] + 1 < sizes[text[sent]]), bool),
+             column(_TEXT, np.where(rare, _WORD, _PAIR), np.int32),
+             pa.array(np.array(trained, bool)[number]), pa.array(ids, pa.int64()).take(pa.array(number)),
+             summed(np.ones(len(own)), np.int64),
+             summed(frequent, np.int64), summed(table["base"][words], float), summed(np.log10(known), float)],
+            _POSTING_NAMES)
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table, pairs = frequent_words.value, _pairs(SparkFiles.get(pairs_file))
-        ids, texts, size = [], [], 0
+        ids, trained, texts, size = [], [], [], 0
         for batch in batches:
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").cast(pa.binary()).to_pylist()):
+            for doc_id, text, train in zip(batch.column("doc_id").to_pylist(), batch.column("text").cast(pa.binary()).to_pylist(),
+                                           batch.column("train").to_pylist()):
                 ids.append(doc_id)
+                trained.append(train)
                 texts.append(word_codes(text))
                 size += len(texts[-1])
                 if size >= _SCORED:
-                    yield scored(ids, texts, table, pairs)
-                    ids, texts, size = [], [], 0
+                    yield scored(ids, trained, texts, table, pairs)
+                    ids, trained, texts, size = [], [], [], 0
         if ids:
-            yield scored(ids, texts, table, pairs)
+            yield scored(ids, trained, texts, table, pairs)
 
     return task
 
@@ -262,29 +288,39 @@ def score_texts(docs: DataFrame, train: Column) -> DataFrame:
     frequent = words.filter(F.col("times") * FREQUENT >= max(tokens, 1)).toArrow()  # at most FREQUENT rows
     codes = frequent.column("code").to_numpy().view(np.uint64)
     order = np.argsort(codes)
-    table = spark.sparkContext.broadcast({"codes": codes[order], "base": frequent.column("word_base").to_numpy()[order],
-                                          "weight": frequent.column("weight").to_numpy()[order]})
-    pairs = (docs.filter("train").select("text").mapInArrow(_count_pairs(table), "pair long, times long")
+    codes, uses = codes[order], frequent.column("times").to_numpy()[order]
+    pairs = (docs.filter("train").select("text")
+             .mapInArrow(_count_pairs(spark.sparkContext.broadcast({"codes": codes})), "pair long, times long")
              .groupBy("pair").agg(F.sum("times").alias("times"))
-             .filter(F.col("times") * PAIRS >= running).toArrow())  # at most PAIRS rows
+             .filter(F.col("times") * PAIRS >= running).toArrow())  # at most PAIRS rows; the others are counted below
     pair, times = pairs.column("pair").to_numpy(), pairs.column("times").to_numpy()
-    pairs_file = shared_file(spark, "words.trie", build_pairs(
-        pair >> WORD_BITS, pair & (FREQUENT - 1), times, frequent.column("times").to_numpy()[order]))
-
-    rows = docs.select("doc_id", "text").mapInArrow(
-        _postings(table, pairs_file), "code long, doc_id long, times long, n_tokens long, n_known long, base double, score double")
-    again = F.when(F.col("times") > 1, F.aggregate(F.sequence(F.lit(1).cast("long"), F.col("times") - 1), F.lit(0.0),
-                                                   lambda sums, k: sums + F.log10(F.col("weight") + k))).otherwise(0.0)
-    drawn = F.coalesce(F.log10("weight") + again, F.lit(0.0))
+    pairs_file = shared_file(spark, "words.trie", build_pairs(pair >> WORD_BITS, pair & ((1 << WORD_BITS) - 1), times, uses))
+    rest = uses - np.bincount(pair >> WORD_BITS, times, len(uses))  # uses before anything but a frequent pair's second word
+    # The last entry is for words that aren't frequent.
+    table = spark.sparkContext.broadcast(
+        {"codes": codes, "base": np.append(frequent.column("word_base").to_numpy()[order], 0.0),
+         "weight": np.append(frequent.column("weight").to_numpy()[order], 0.0),
+         "rest": rest, "trust": TRUST + TRUST_SHARE * rest})
+
+    # All uses of a pair meet here, next to those of its second word.
+    together = F.count_if("train").over(Window.partitionBy("code", "context"))
+    rows = (docs.mapInArrow(_postings(table, pairs_file), _POSTINGS)
+            .repartition("code").withColumn("together", together).join(words, "code", "left"))
+    is_word = F.col("kind") == _WORD
+    single = (F.col("weight") + F.col("before")) / (F.col("place") + MEMORY)
+    lower = F.col("lower") * F.when(is_word, single).otherwise(1.0)
+    drawn = (F.when(F.col("kind") == _TEXT, 0.0).when(is_word & (F.col("place") == 0), F.log10(single))
+             .otherwise(F.log10(F.col("together") + lower))
+             - F.when(F.col("followed"), F.log10(F.col("times") + TRUST)).otherwise(0.0))
 
     def total(own: str, word: str) -> Column:
-        return F.sum(F.col(own) + F.col("times") * F.coalesce(word, F.lit(0)))
+        return F.sum(F.col(own) + F.when(is_word, F.col(word)).otherwise(0))
 
     end_base, end_score = np.log10(ends + 0.5), np.log10((ends + 0.5) / (tokens + 1))
     goes_on = float(np.log10((totals[0] + 0.5) / (tokens + 1)))  # a text that doesn't end has another word
-    texts = F.count_if(F.col("times") == 0)  # each text has one end
+    texts = F.count_if(F.col("kind") == _TEXT)  # each text has one end
     smoothed = float(np.log10(tokens + 0.5 * (kinds + 1)))
-    return (rows.join(words.drop("times"), "code", "left").groupBy("doc_id")
+    return (rows.groupBy("doc_id")
             .agg((F.sum("n_tokens") + texts).alias("n_tokens"),
                  (total("n_known", "word_known") + texts * int(ends > 0)).alias("n_known"),
                  (total("base", "word_base") + texts * float(end_base)).alias("base"),

@@ -257,6 +257,24 @@ def test_word_order_makes_texts_likelier(spark):
     assert math.isclose(got[0].base_score, got[100].base_score)
 
 
+@pytest.mark.parametrize("frequent, pairs", [(1 << 17, 1 << 21), (1 << 17, 1), (1, 1)])
+def test_rare_pairs_count_like_frequent_ones(spark, monkeypatch, frequent, pairs):
+    """Texts of a word order that was learned stay likelier when no pair, or no word, is frequent."""
+    prepare(spark)
+    monkeypatch.setattr(text_scores, "FREQUENT", frequent)
+    monkeypatch.setattr(text_scores, "PAIRS", pairs)
+    words = sorted(set(_prose(11, 60).split()))
+    rng = np.random.default_rng(12)
+    rows = [(k, " ".join(words[(at + j) % len(words)] for at in rng.integers(0, len(words), 8) for j in range(20))) for k in range(60)]
+    rows.append((100, " ".join(rng.permutation(rows[0][1].split()))))
+    rows += [(200, words[3])] + [(201 + k, f"{words[3]} {word}") for k, word in enumerate(words)]
+    got = {r.doc_id: r.score for r in text_scores.score_texts(spark.createDataFrame(rows, "doc_id long, text string"),
+                                                              F.col("doc_id").between(1, 59)).collect()}
+    assert got[0] > got[100] / 2
+    after = {word: 10 ** (got[201 + k] - got[200]) for k, word in enumerate(words)}
+    assert after[words[4]] > 0.2 and 0.95 < sum(after.values()) <= 1
+
+
 def test_monotone_sequences_round_trip():
     values = np.sort(np.random.default_rng(1).integers(0, 10**6, 3000))
     assert (ngram_trie.Monotone(ngram_trie.Monotone.encode(values, "v"), "v")[np.arange(3000)] == values).all()
