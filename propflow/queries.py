@@ -471,7 +471,7 @@ def valuation_accuracy_by_country(spark: SparkSession, source_dir: str) -> DataF
     from propflow.plans import valuation
 
     wh = _wh(spark, source_dir)
-    sales = valuation.training_sales(wh.fact(), wh.table("dim_property"), wh.table("dim_location"))
+    sales = valuation.stored_sales(wh.fact(), wh.table("dim_property"), wh.table("dim_location"))
     train, test = valuation.holdout_split(sales)
     return valuation.accuracy_by_segment(valuation.fit(train), test)
 
