@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from propflow.operators.keys import assign_keys, range_bucket
 from propflow.operators.quality import check_foreign_key, check_primary_key, first_failure
 from propflow.operators.ranking import exact_percentiles
-from propflow.plans.reports import commission_mismatch_audit
+from propflow.plans.reports import commission_mismatch_audit, price_outlier_flags
 from propflow.operators.scd import upsert_scd1
 from propflow.operators.sequence import run_numbers
 
@@ -166,3 +166,25 @@ def test_assign_keys_moves_rows_without_their_bucket_columns(spark):
     ordered = [r.k for r in keyed.orderBy("n").collect()]
     assert ordered == [None, *range(0, 900, 7)]
     assert sorted(r.n for r in keyed.collect()) == list(range(1, len(ordered) + 1))
+
+
+def test_percentiles_order_negative_zero_and_infinite_values(spark):
+    values = [-1e300, -5.0, -0.25, 0.0, 1e-300, 0.25, 5.0, float("inf"), float("nan")]
+    df = spark.createDataFrame([("g", v) for v in values] + [(None, 2.0)], "g string, v double")
+    probs = {f"p{k}": k / 8 for k in range(7)}
+    got = {r.g: list(r)[1:] for r in exact_percentiles(df, ["g"], "v", probs).collect()}
+    assert got == {"g": values[:7], None: [2.0] * 7}
+
+
+def test_price_fences_come_to_the_sales_instead_of_moving_them(spark):
+    fact = spark.range(5).selectExpr("id AS fact_id", "id AS property_key", "'AE' AS country_code", "'Sale' AS transaction_type",
+                                     "100D AS size_sqm", "double(if(id = 4, 1000000, id)) AS price_per_sqm_local")
+    prop = spark.range(5).selectExpr("id AS property_key", "'Villa' AS property_type")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        out = price_outlier_flags(fact, prop)
+        assert "hashpartitioning(coalesce(country_code" not in out._jdf.queryExecution().executedPlan().toString()
+        assert [r.fact_id for r in out.collect()] == [4]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
