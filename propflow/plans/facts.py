@@ -11,6 +11,8 @@ the deal side; the listing side holds one row per property.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
@@ -57,35 +59,38 @@ def typed_deals(stg_deals: DataFrame, *keep: str) -> DataFrame:
     )
 
 
-def first_listing_lines(stg_listings: DataFrame, dedupe: bool = True) -> DataFrame:
+#: What deals can take from a listing line: its staged column and how that is read.
+LISTING_VALUES = {
+    "listing_stg_id": ("stg_id", F.col),
+    "listing_city": ("city", F.col),
+    "listing_country": ("country_code", C.clean_code),
+    "listing_size": ("size_sqm", C.lenient_number),
+    "listing_date": ("listing_date", C.parse_date_lenient),
+    "list_price": ("price_local", C.lenient_number),
+}
+
+
+def first_listing_lines(stg_listings: DataFrame, dedupe: bool = True, values: Sequence[str] = tuple(LISTING_VALUES)) -> DataFrame:
     """The first-arriving staged line of each numeric property_id.
 
-    Columns: property_id, listing_stg_id, listing_city, listing_country,
-    listing_size (lenient), listing_date (lenient), list_price (lenient).
+    Columns: property_id and ``values``, names of LISTING_VALUES.  Only these are shuffled.
     With ``dedupe=False`` every line is kept, so a deal matches every
     listing line of its property (one fact row per pair).
     """
     lines = (stg_listings.withColumn("_lpid", C.whole_number_or_null("property_id"))
              .filter(F.col("_lpid").isNotNull()))
-    values = ["stg_id", "city", "country_code", "size_sqm", "listing_date", "price_local"]
-    first = (first_per_key(lines, ["_lpid"], F.col("stg_id"), values) if dedupe
-             else lines.select("_lpid", *values))
-    return first.select(
-        F.col("_lpid").alias("property_id"),
-        F.col("stg_id").alias("listing_stg_id"),
-        F.col("city").alias("listing_city"),
-        C.clean_code("country_code").alias("listing_country"),
-        C.lenient_number("size_sqm").alias("listing_size"),
-        C.parse_date_lenient("listing_date").alias("listing_date"),
-        C.lenient_number("price_local").alias("list_price"),
-    )
+    staged = [LISTING_VALUES[v][0] for v in values]
+    first = (first_per_key(lines, ["_lpid"], F.col("stg_id"), staged) if dedupe
+             else lines.select("_lpid", *staged))
+    return first.select(F.col("_lpid").alias("property_id"),
+                        *(read(column).alias(v) for v in values for column, read in [LISTING_VALUES[v]]))
 
 
 def tag_deals(stg_deals: DataFrame, stg_listings: DataFrame, dim_property: DataFrame,
               dim_location: DataFrame, dedupe: bool = True) -> DataFrame:
     """clean_deals rows with listing, property and location matches and ``reject_reason``."""
     deals = typed_deals(stg_deals)
-    listing_side = first_listing_lines(stg_listings, dedupe).join(
+    listing_side = first_listing_lines(stg_listings, dedupe, ["listing_city", "listing_size", "listing_date"]).join(
         dim_property.select("property_id", "property_key"), "property_id", "left")
     listing_side = listing_side.withColumn("_has_listing", F.lit(True))
     if dedupe:

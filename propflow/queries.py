@@ -265,7 +265,7 @@ def approx_median_price_per_sqm(spark: SparkSession, source_dir: str) -> DataFra
 def sale_to_list_ratio(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sale price over asking price per country, property type and year."""
     wh, fact = _fact_dims(spark, source_dir)
-    return reports.sale_to_list_ratio(fact, facts.first_listing_lines(wh.table("stg_listings")),
+    return reports.sale_to_list_ratio(fact, facts.first_listing_lines(wh.table("stg_listings"), values=["list_price"]),
                                       wh.table("dim_property"))
 
 
@@ -345,7 +345,7 @@ def country_mismatch_deals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Transaction lines whose country differs from the listing's."""
     wh = _wh(spark, source_dir, "staging")
     return reports.country_mismatch_deals(facts.clean_deals(wh.table("stg_transactions")),
-                                          facts.first_listing_lines(wh.table("stg_listings")))
+                                          facts.first_listing_lines(wh.table("stg_listings"), values=["listing_country"]))
 
 
 def sales_before_listing(spark: SparkSession, source_dir: str) -> DataFrame:

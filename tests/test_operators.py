@@ -177,7 +177,7 @@ def test_percentiles_order_negative_zero_and_infinite_values(spark):
 
 
 def test_price_fences_come_to_the_sales_instead_of_moving_them(spark):
-    fact = spark.range(5).selectExpr("id AS fact_id", "id AS property_key", "'AE' AS country_code", "'Sale' AS transaction_type",
+    fact = spark.range(5).selectExpr("id AS fact_id", "id AS property_key", "if(id < 9, 'AE', 'SA') AS country_code", "'Sale' AS transaction_type",
                                      "100D AS size_sqm", "double(if(id = 4, 1000000, id)) AS price_per_sqm_local")
     prop = spark.range(5).selectExpr("id AS property_key", "'Villa' AS property_type")
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
@@ -188,3 +188,13 @@ def test_price_fences_come_to_the_sales_instead_of_moving_them(spark):
         assert [r.fact_id for r in out.collect()] == [4]
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_first_listing_lines_shuffle_only_the_wanted_values(spark):
+    from propflow.plans.facts import first_listing_lines
+
+    lines = spark.createDataFrame([(2, "7", "Cairo", " eg", "1"), (1, "7", "Giza", "AE ", "2"), (3, "x", "Giza", "AE", "3")],
+                                  "stg_id long, property_id string, city string, country_code string, price_local string")
+    first = first_listing_lines(lines, values=["listing_country"])
+    assert [tuple(r) for r in first.collect()] == [(7, "AE")]
+    assert "city" not in first._jdf.queryExecution().optimizedPlan().toString().split("Aggregate")[1].split("\n")[0]
