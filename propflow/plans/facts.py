@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
@@ -116,19 +116,40 @@ def fact_rejects(tagged: DataFrame) -> DataFrame:
             .select("stg_id", "transaction_id", "property_id", "reject_reason"))
 
 
-def build_fact_sales(tagged: DataFrame, dim_agent: DataFrame, run_ts) -> DataFrame:
+def build_fact_sales(tagged: DataFrame, dim_agent: DataFrame, run_ts, partitions: dict[str, Column] | None = None) -> DataFrame:
     """Loaded deal lines as fact rows, ``fact_id`` 1..n by (transaction_id, stg_id).
 
+    With ``partitions`` (columns to add), rows lie together by them.  Derived columns are
+    added after that, so they aren't shuffled.
+    """
+    numbered = number_loaded_deals(tagged)
+    if partitions:
+        numbered = numbered.withColumns(partitions).hint("rebalance", *partitions)
+    return fact_rows(numbered, dim_agent, run_ts, *(partitions or ()))
+
+
+def number_loaded_deals(tagged: DataFrame) -> DataFrame:
+    """Loaded deal lines with their ``fact_id`` and only the columns that the fact is made from."""
+    loaded = tagged.filter(F.col("reject_reason").isNull()).select(
+        "transaction_id", "stg_id", "property_key", "location_key", "property_id", "agent_id", "sale_price_local",
+        "commission_pct", "commission_amount", "transaction_date", "listing_date", "listing_size",
+        "transaction_type", "payment_method", "buyer_nationality", "country_code", "currency_code")
+    return assign_keys(loaded, "fact_id", [F.col("transaction_id"), F.col("stg_id")], [range_bucket("transaction_id")])
+
+
+def fact_rows(numbered: DataFrame, dim_agent: DataFrame, run_ts, *keep: str) -> DataFrame:
+    """Fact rows of numbered deal lines; ``keep`` names further columns to keep.
+
     An unknown agent or a date outside the calendar fails the load from
     inside the written keys.  ``stg_id`` is kept as the lineage column.
     """
-    loaded = tagged.filter(F.col("reject_reason").isNull())
     agents = lowest_key_per_natural_key(dim_agent, ["agent_id"], "agent_key")
-    j = lookup(loaded, agents, ["agent_id"], ["agent_key"])
+    j = lookup(numbered, agents, ["agent_id"], ["agent_key"])
     tdate = F.col("transaction_date")
     in_calendar = (tdate >= F.lit(CALENDAR_START)) & (tdate <= F.lit(CALENDAR_END))
     ldate = F.col("listing_date")
     rows = j.select(
+        "fact_id",
         F.coalesce(F.col("property_key"), C.fail("fact_sales: property key missing")).alias("property_key"),
         F.coalesce(F.col("agent_key"), C.fail("fact_sales: agent not in the agent dimension"))
         .alias("agent_key"),
@@ -145,11 +166,9 @@ def build_fact_sales(tagged: DataFrame, dim_agent: DataFrame, run_ts) -> DataFra
         F.lit(None).cast("double").alias("price_per_sqm_usd"),
         "transaction_type", "payment_method", "buyer_nationality", "country_code", "currency_code",
         F.lit(run_ts).cast("timestamp_ntz").alias("dwh_insert_date"),
-        "stg_id",
+        "stg_id", *keep,
     )
-    keyed = assign_keys(rows, "fact_id", [F.col("transaction_id"), F.col("stg_id")],
-                        [range_bucket("transaction_id")])
-    return keyed.select(*schemas.FACT_COLUMNS, "stg_id")
+    return rows.select(*schemas.FACT_COLUMNS, "stg_id", *keep)
 
 
 def usd_rate_days(dim_currency: DataFrame) -> DataFrame:

@@ -198,3 +198,16 @@ def test_first_listing_lines_shuffle_only_the_wanted_values(spark):
     first = first_listing_lines(lines, values=["listing_country"])
     assert [tuple(r) for r in first.collect()] == [(7, "AE")]
     assert "city" not in first._jdf.queryExecution().optimizedPlan().toString().split("Aggregate")[1].split("\n")[0]
+
+
+def test_deals_are_numbered_before_derived_columns_are_added(spark):
+    from propflow.plans.facts import number_loaded_deals
+
+    columns = ("transaction_id long, stg_id long, property_key long, location_key long, property_id long, agent_id long, "
+               "sale_price_local double, commission_pct double, commission_amount double, transaction_date date, "
+               "listing_date date, listing_size double, transaction_type string, payment_method string, "
+               "buyer_nationality string, country_code string, currency_code string, reject_reason string")
+    rows = [(t, s, *[None] * 15, reason) for t, s, reason in ((9, 1, None), (4, 3, None), (4, 2, None), (1, 4, "orphan"))]
+    numbered = number_loaded_deals(spark.createDataFrame(rows, columns))
+    assert sorted((r.fact_id, r.transaction_id, r.stg_id) for r in numbered.collect()) == [(1, 4, 2), (2, 4, 3), (3, 9, 1)]
+    assert not {"price_per_sqm_local", "days_on_market", "agent_key"} & set(numbered.columns)
