@@ -8,10 +8,10 @@ get a chance.  Texts repeat themselves, so a word also gets likelier each time i
 words are drawn from an urn that holds MEMORY balls in the model's shares and gains one ball
 of each word drawn.
 
-The vocabulary and the pairs of words stay distributed and grow with the corpus.  At most
-FREQUENT words can make up 1/FREQUENT of all tokens each; their scores go to every task, so
-no key of the join that scores the others holds many rows.  Likewise, at most PAIRS pairs of
-such words make up 1/PAIRS of all tokens each.  Every other pair, however rare, is counted
+The vocabulary and the pairs of words stay distributed and grow with the corpus.  The scores of
+the FREQUENT most used words go to every task.  Any other word makes up less than 1/FREQUENT of
+all tokens, so no key of the join that scores these holds many rows.  Likewise, the PAIRS most
+used pairs of frequent words go to every task.  Every other pair, however rare, is counted
 where its uses meet: what the frequent pairs leave of a context is shared out by these
 counts, with TRUST and more for single words.  The trie of letters has at most 2**25 n-grams,
 whatever the corpus.  A null text counts as empty; rows that repeat a doc_id count as one
@@ -36,18 +36,19 @@ from propflow.llm.word_pairs import WordPairs, build_pairs
 
 WORD_BITS = 17
 FREQUENT = 1 << WORD_BITS
-PAIRS = 1 << 21
+PAIRS = 1 << 22
 MEMORY = 1000.0
 TRUST = 20.0  # uses that single words count for after a word, next to those of its pairs
 TRUST_SHARE = 3.0  # and, after a frequent word, for each use of its rarer pairs
 DISCOUNT = 0.5
 _HELD = 1 << 21  # words or n-grams that a task gathers before it passes them on
 _SCORED = 1 << 19  # words whose texts a task scores at once
-_TEXT, _PAIR, _WORD = range(3)  # what a row of _postings stands for
-# Columns that differ from row to row come first, side by side: rows are compressed well on their way.
-_POSTINGS = ("context long, code long, lower float, place int, before int, followed boolean, kind int, train boolean, "
-             "doc_id long, n_tokens long, n_known long, base double, score double")
-_POSTING_NAMES = [column.split()[0] for column in _POSTINGS.split(", ")]
+# Many rows travel, so they are narrow.  Only a text's own row has totals.  A use of a word or pair has marks:
+# three flags, how often the text had the word before (30 bits) and the word's place in it.
+_POSTINGS = ("context long, code long, lower float, marks long, doc_id long, "
+             "totals struct<n_tokens: long, n_known: long, base: double, score: double>")
+_IS_WORD, _TRAIN, _FOLLOWED = 1, 2, 4
+_BEFORE, _PLACE = 3, 33  # where these begin in the marks
 # Symbols: 0 ends a word, 1-26 are letters, then digits, three kinds of marks and two of UTF-8 bytes.
 _SYMBOL = np.array([0 if b == 32 else b - 96 if 97 <= b <= 122 else 27 if 48 <= b <= 57 else 28 if b in b".,;:!?"
                     else 31 if b >= 192 else 30 if b >= 128 else 29 for b in range(256)], np.int64)
@@ -59,11 +60,13 @@ def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     def gathered():
         all_codes = np.concatenate(codes)
-        unique, first, kind = np.unique(all_codes, return_index=True, return_inverse=True)
+        unique, kind = np.unique(all_codes, return_inverse=True)
+        place = np.empty(len(unique), np.int64)  # of any of a word's uses
+        place[kind] = np.arange(len(all_codes))
         times = np.bincount(kind, np.concatenate(trained), len(unique)).astype(np.int64)
         flat = [w for own in words for w in own]
         return pa.RecordBatch.from_arrays(
-            [pa.array(unique.view(np.int64)), pa.array([flat[k] for k in first.tolist()], pa.binary()), pa.array(times)],
+            [pa.array(unique.view(np.int64)), pa.array([flat[k] for k in place.tolist()], pa.binary()), pa.array(times)],
             ["code", "word", "times"])
 
     for batch in batches:
@@ -163,10 +166,13 @@ def _count_pairs(frequent_words: Broadcast):
             return pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(times)], ["pair", "times"])
 
         for batch in batches:
-            for text in batch.column("text").cast(pa.binary()).to_pylist():
-                words = _numbers(known, word_codes(text))
-                both = (words[:-1] >= 0) & (words[1:] >= 0)
-                held.append(words[:-1][both] << WORD_BITS | words[1:][both])
+            texts = [word_codes(text) for text in batch.column("text").cast(pa.binary()).to_pylist()]
+            distinct, which = np.unique(np.concatenate(texts), return_inverse=True)
+            words, end = _numbers(known, distinct)[which], 0
+            for text in texts:
+                own, end = words[end : end + len(text)], end + len(text)
+                both = (own[:-1] >= 0) & (own[1:] >= 0)
+                held.append(own[:-1][both] << WORD_BITS | own[1:][both])
                 size += len(held[-1])
                 if size >= _HELD:
                     yield gathered()
@@ -183,19 +189,21 @@ def _postings(frequent_words: Broadcast, pairs_file: str):
         sizes = np.array([len(t) for t in texts])
         codes, text = np.concatenate(texts), np.repeat(np.arange(len(texts)), sizes)
         place = np.arange(len(codes)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-        words = _numbers(table["codes"], codes)
+        distinct, which = np.unique(codes, return_inverse=True)
+        words = _numbers(table["codes"], distinct)[which]
         # Equal words of one text side by side, in their order in the text.
-        own = codes ^ mix(text.astype(np.uint64) + np.uint64(1))
-        order = np.argsort(own, kind="stable")
-        begins = np.flatnonzero(np.diff(own[order], prepend=~own[order[:1]]))
-        before = np.empty(len(own), np.int64)
-        before[order] = np.arange(len(own)) - np.repeat(begins, np.diff(begins, append=len(own)))
+        order = np.sort(which << 31 | np.arange(len(codes))) & ((1 << 31) - 1)
+        begins = np.flatnonzero((np.diff(which[order], prepend=-1) != 0) | (np.diff(text[order], prepend=-1) != 0))
+        before = np.empty(len(codes), np.int64)
+        before[order] = np.arange(len(codes)) - np.repeat(begins, np.diff(begins, append=len(codes)))
 
         frequent, first = words >= 0, place == 0
         single = (table["weight"][words] + before) / (MEMORY + place)  # of frequent words only
         after = np.flatnonzero(~first[1:] & frequent[:-1]) + 1
-        given, left = pairs.chances(words[after - 1], words[after])
-        trust = np.full(len(own), TRUST)
+        distinct, which = np.unique(words[after - 1] << WORD_BITS | np.maximum(words[after], 0), return_inverse=True)
+        given, left = (chance[which] for chance in pairs.chances(distinct >> WORD_BITS, distinct & ((1 << WORD_BITS) - 1)))
+        given[words[after] < 0] = 0
+        trust = np.full(len(codes), TRUST)
         trust[after] = table["trust"][words[after - 1]]
         known = np.where(frequent & first, single, 1.0)
         known[after] = left / (table["rest"][words[after - 1]] + trust[after])
@@ -213,24 +221,26 @@ def _postings(frequent_words: Broadcast, pairs_file: str):
         # A text's own row has a code of its own that no word is likely to share.
         keys = np.random.default_rng(len(codes)).integers(-(1 << 63), (1 << 63) - 1, len(texts))
         number = np.concatenate([np.arange(len(texts)), text[sent]])
+        train = np.array(trained, bool)[text[sent]]
+        followed = rare & (place[sent] + 1 < sizes[text[sent]])
+        marks = train * _TRAIN | rare * (_IS_WORD | before[sent] << _BEFORE | place[sent] << _PLACE) | followed * _FOLLOWED
 
-        def column(of_texts: np.ndarray | int, of_words: np.ndarray | int, kind: type) -> pa.Array:
-            return pa.array(np.concatenate([np.broadcast_to(of_texts, len(texts)), np.broadcast_to(of_words, len(sent))]).astype(kind))
+        def column(of_texts: np.ndarray | int, of_words: np.ndarray, kind: type) -> pa.Array:
+            return pa.array(np.concatenate([np.broadcast_to(of_texts, len(texts)), of_words]).astype(kind, copy=False))
 
         def summed(values: np.ndarray, kind: type) -> pa.Array:
-            return column(np.bincount(text, values, len(texts)), 0, kind)
+            return pa.array(np.bincount(text, values, len(texts)).astype(kind))
 
+        totals = pa.StructArray.from_arrays(
+            [pa.array(sizes), summed(frequent, np.int64), summed(table["base"][words], float), summed(np.log10(known), float)],
+            ["n_tokens", "n_known", "base", "score"])
         return pa.RecordBatch.from_arrays(
             [column(0, np.where(rare, previous, np.uint64(0)).view(np.int64), np.int64),
              column(keys, np.where(rare, codes[sent].view(np.int64), numbers), np.int64),
              column(0, trust[sent] * np.where(rare, 1, single[sent]), np.float32),
-             column(0, np.where(rare, place[sent], 0), np.int32), column(0, np.where(rare, before[sent], 0), np.int32),
-             column(False, rare & (place[sent] + 1 < sizes[text[sent]]), bool),
-             column(_TEXT, np.where(rare, _WORD, _PAIR), np.int32),
-             pa.array(np.array(trained, bool)[number]), pa.array(ids, pa.int64()).take(pa.array(number)),
-             summed(np.ones(len(own)), np.int64),
-             summed(frequent, np.int64), summed(table["base"][words], float), summed(np.log10(known), float)],
-            _POSTING_NAMES)
+             column(0, marks, np.int64), pa.array(ids, pa.int64()).take(pa.array(number)),
+             pa.concat_arrays([totals, pa.nulls(len(sent), totals.type)])],
+            ["context", "code", "lower", "marks", "doc_id", "totals"])
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table, pairs = frequent_words.value, _pairs(SparkFiles.get(pairs_file))
@@ -251,6 +261,15 @@ def _postings(frequent_words: Broadcast, pairs_file: str):
     return task
 
 
+def _most_used(counted: DataFrame, most: int) -> DataFrame:
+    """The rows with the highest ``times``, ``most`` at most; rows used equally often stay or go together."""
+    used = counted.filter("times > 0")
+    # Few different counts exist: n of them take n * n / 2 uses at least.
+    sizes = used.groupBy("times").agg(F.count(F.lit(1)).alias("rows")).toArrow().sort_by([("times", "descending")])
+    times, fits = sizes.column("times").to_numpy(), np.cumsum(sizes.column("rows").to_numpy()) <= most
+    return used.filter(F.col("times") >= int(times[fits][-1])) if fits.any() else used.limit(0)
+
+
 def score_texts(docs: DataFrame, train: Column) -> DataFrame:
     """(doc_id, n_tokens, n_known, train_tokens, base_score, score) of every text in ``docs``.
 
@@ -285,14 +304,14 @@ def score_texts(docs: DataFrame, train: Column) -> DataFrame:
     weight = MEMORY * (F.greatest(F.col("times") - DISCOUNT, F.lit(0.0)) / running + new * spelled)
     words = stored(vocabulary.mapInArrow(_spell(file, letters), "code long, times long, spelled double")
                    .select("code", seen.cast("long").alias("word_known"), "times", base.alias("word_base"), weight.alias("weight")), "words")
-    frequent = words.filter(F.col("times") * FREQUENT >= max(tokens, 1)).toArrow()  # at most FREQUENT rows
+    frequent = _most_used(words, FREQUENT).toArrow()
     codes = frequent.column("code").to_numpy().view(np.uint64)
     order = np.argsort(codes)
     codes, uses = codes[order], frequent.column("times").to_numpy()[order]
-    pairs = (docs.filter("train").select("text")
-             .mapInArrow(_count_pairs(spark.sparkContext.broadcast({"codes": codes})), "pair long, times long")
-             .groupBy("pair").agg(F.sum("times").alias("times"))
-             .filter(F.col("times") * PAIRS >= running).toArrow())  # at most PAIRS rows; the others are counted below
+    counted = stored(docs.filter("train").select("text")
+                     .mapInArrow(_count_pairs(spark.sparkContext.broadcast({"codes": codes})), "pair long, times long")
+                     .groupBy("pair").agg(F.sum("times").alias("times")), "word-pairs")
+    pairs = _most_used(counted, PAIRS).toArrow()  # the others are counted below
     pair, times = pairs.column("pair").to_numpy(), pairs.column("times").to_numpy()
     pairs_file = shared_file(spark, "words.trie", build_pairs(pair >> WORD_BITS, pair & ((1 << WORD_BITS) - 1), times, uses))
     rest = uses - np.bincount(pair >> WORD_BITS, times, len(uses))  # uses before anything but a frequent pair's second word
@@ -302,29 +321,32 @@ def score_texts(docs: DataFrame, train: Column) -> DataFrame:
          "weight": np.append(frequent.column("weight").to_numpy()[order], 0.0),
          "rest": rest, "trust": TRUST + TRUST_SHARE * rest})
 
+    def marked(flag: int) -> Column:
+        return F.col("marks").bitwiseAND(F.lit(flag)) != 0
+
     # All uses of a pair meet here, next to those of its second word.
-    together = F.count_if("train").over(Window.partitionBy("code", "context"))
+    together = F.count_if(marked(_TRAIN)).over(Window.partitionBy("code", "context"))
     rows = (docs.mapInArrow(_postings(table, pairs_file), _POSTINGS)
             .repartition("code").withColumn("together", together).join(words, "code", "left"))
-    is_word = F.col("kind") == _WORD
-    single = (F.col("weight") + F.col("before")) / (F.col("place") + MEMORY)
+    is_word, place = marked(_IS_WORD), F.shiftright("marks", _PLACE)
+    before = F.shiftright("marks", _BEFORE).bitwiseAND(F.lit((1 << (_PLACE - _BEFORE)) - 1))
+    single = (F.col("weight") + before) / (place + MEMORY)
     lower = F.col("lower") * F.when(is_word, single).otherwise(1.0)
-    drawn = (F.when(F.col("kind") == _TEXT, 0.0).when(is_word & (F.col("place") == 0), F.log10(single))
-             .otherwise(F.log10(F.col("together") + lower))
-             - F.when(F.col("followed"), F.log10(F.col("times") + TRUST)).otherwise(0.0))
+    drawn = (F.when(is_word & (place == 0), F.log10(single)).otherwise(F.log10(F.col("together") + lower))
+             - F.when(marked(_FOLLOWED), F.log10(F.col("times") + TRUST)).otherwise(0.0))
 
     def total(own: str, word: str) -> Column:
-        return F.sum(F.col(own) + F.when(is_word, F.col(word)).otherwise(0))
+        return F.sum(F.coalesce(F.col(f"totals.{own}"), F.when(is_word, F.col(word)).otherwise(0)))
 
     end_base, end_score = np.log10(ends + 0.5), np.log10((ends + 0.5) / (tokens + 1))
     goes_on = float(np.log10((totals[0] + 0.5) / (tokens + 1)))  # a text that doesn't end has another word
-    texts = F.count_if(F.col("kind") == _TEXT)  # each text has one end
+    texts = F.count("totals")  # each text has one end
     smoothed = float(np.log10(tokens + 0.5 * (kinds + 1)))
     return (rows.groupBy("doc_id")
-            .agg((F.sum("n_tokens") + texts).alias("n_tokens"),
+            .agg((F.sum("totals.n_tokens") + texts).alias("n_tokens"),
                  (total("n_known", "word_known") + texts * int(ends > 0)).alias("n_known"),
                  (total("base", "word_base") + texts * float(end_base)).alias("base"),
-                 (F.sum(F.col("score") + drawn) + texts * float(end_score)).alias("score"))
+                 (F.sum(F.coalesce("totals.score", drawn)) + texts * float(end_score)).alias("score"))
             .select("doc_id", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"),
                     (F.col("base") - F.col("n_tokens") * smoothed).alias("base_score"),
                     (F.col("score") + (F.col("n_tokens") - 1) * goes_on).alias("score")))

@@ -40,15 +40,11 @@ class WordPairs:
 
     def __init__(self, path: str):
         self.parts = map_arrays(path)
-        self.begins = Monotone(self.parts, "begins")
+        self.begins = Monotone(self.parts, "begins")[np.arange(len(self.parts["left"]) + 1)]
         self.steps = int(self.parts["longest"][0]).bit_length()
 
     def chances(self, first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """What each context gives to the pair itself, and what it leaves for single words."""
-        wanted = np.zeros(len(self.parts["left"]) + 1, bool)
-        wanted[first] = wanted[first + 1] = True
-        begins = np.zeros(len(wanted), np.int64)
-        begins[wanted] = self.begins[np.flatnonzero(wanted)]
-        place = successor(self.parts["words"], begins[first], begins[first + 1], second, self.steps)
+        place = successor(self.parts["words"], self.begins[first], self.begins[first + 1], second, self.steps)
         own = np.where(place >= 0, 10 ** (self.parts["logs"][place] / -_SCALE), 0.0)
         return own, 10 ** (self.parts["left"][first] / -_SCALE)

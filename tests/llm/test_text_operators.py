@@ -275,6 +275,13 @@ def test_rare_pairs_count_like_frequent_ones(spark, monkeypatch, frequent, pairs
     assert after[words[4]] > 0.2 and 0.95 < sum(after.values()) <= 1
 
 
+def test_as_many_frequent_words_as_fit(spark):
+    """Words used equally often stay or go together."""
+    counted = spark.createDataFrame([(k, times) for k, times in enumerate([9, 5, 5, 2, 2, 2, 0])], "code long, times long")
+    got = {most: sorted(r.times for r in text_scores._most_used(counted, most).collect()) for most in (0, 1, 2, 4, 6, 9)}
+    assert got == {0: [], 1: [9], 2: [9], 4: [5, 5, 9], 6: [2, 2, 2, 5, 5, 9], 9: [2, 2, 2, 5, 5, 9]}
+
+
 def test_monotone_sequences_round_trip():
     values = np.sort(np.random.default_rng(1).integers(0, 10**6, 3000))
     assert (ngram_trie.Monotone(ngram_trie.Monotone.encode(values, "v"), "v")[np.arange(3000)] == values).all()
