@@ -18,7 +18,6 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -54,10 +53,13 @@ def _unpack(packed: bytes) -> np.ndarray:
     return np.cumsum(np.ascontiguousarray(planes.T).view(np.uint32).ravel(), dtype=np.uint32)
 
 
-def _partial_sketch(held: list[np.ndarray]) -> pa.RecordBatch:
-    windows, slices, packed = np.concatenate(held), [], []
+def _partial_sketch(held: list[list[np.ndarray]]) -> pa.RecordBatch:
+    """The cells of many texts' windows, by slice; ``held`` has a list for each row of the sketch."""
+    slices, packed = [], []
     for row in range(_ROWS):
-        cells = np.sort(_cells(windows, row))
+        cells = np.concatenate(held[row])
+        held[row].clear()
+        cells.sort()
         borders = np.searchsorted(cells, np.arange(_SLICES + 1, dtype=np.uint64) << np.uint64(SLICE_BITS))
         for k in np.flatnonzero(np.diff(borders)):
             slices.append(row * _SLICES + int(k))
@@ -67,14 +69,16 @@ def _partial_sketch(held: list[np.ndarray]) -> pa.RecordBatch:
 
 def _sketch(length: int):
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, count = [], 0
+        held, count = [[] for _ in range(_ROWS)], 0
         for batch in batches:
             for text in batch.column("text").cast(pa.binary()).to_pylist():
-                held.append(run_codes(word_codes(text, lower=False), length))
-                count += len(held[-1])
+                windows = run_codes(word_codes(text, lower=False), length)
+                for row in range(_ROWS):
+                    held[row].append(_cells(windows, row))
+                count += len(windows)
                 if count >= _FLUSH:
                     yield _partial_sketch(held)
-                    held, count = [], 0
+                    count = 0
         if count:
             yield _partial_sketch(held)
 
@@ -104,9 +108,11 @@ def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield done()
 
 
-@lru_cache(maxsize=1)
 def _bits(slices: Broadcast) -> np.ndarray:
-    """The merged sketch as one bit array per row; a worker unpacks it once."""
+    """The merged sketch as one bit array per row.
+
+    Each task unpacks its own, as idle workers would hold on to a kept one.
+    """
     bits = np.zeros((_ROWS * _SLICES, 1 << (SLICE_BITS - 3)), np.uint8)
     for k, packed in slices.value:
         bits[k] = np.frombuffer(zstandard.decompress(packed), np.uint8)

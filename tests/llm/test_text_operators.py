@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import math
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -120,6 +121,19 @@ def test_repeated_passages(docs, texts):
     assert got == expected
 
 
+def test_tasks_keep_no_sketch_of_windows():
+    """An idle worker would hold on to it."""
+    class Slices:
+        value = []
+
+    tracemalloc.start()
+    try:
+        assert list(repeated_passages._candidates(13, Slices())(iter([]))) == []
+        assert tracemalloc.get_traced_memory()[0] < 1 << 20
+    finally:
+        tracemalloc.stop()
+
+
 def test_benchmark_leaks(spark):
     prepare(spark)
     item = _prose(7, 40)
